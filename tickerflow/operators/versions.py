@@ -40,41 +40,53 @@ def smallest_first(column: str) -> Column:
     return F.col(column).asc_nulls_first()
 
 
-BAR_ORDER = [
-    latest_first("ingested_at"),
-    *[largest_first(c) for c in ("close", "adj_close", "open", "high", "low")],
-    F.col("volume").desc_nulls_last(),
-]
-
-INCOME_ORDER = [
-    latest_first("accepted_date"),
-    *[
-        F.col(c).desc_nulls_last()
-        for c in ("revenue", "net_income", "operating_income", "cost_of_revenue")
-    ],
-    largest_first("eps"),
-    smallest_first("link"),
-]
-
-REPORT_ORDER = [
-    latest_first("fetched_at"),
-    *[
-        F.col(c).desc_nulls_last()
-        for c in (
-            "open_interest_all",
-            "noncomm_positions_long_all",
-            "noncomm_positions_short_all",
-            "noncomm_positions_spread_all",
-            "comm_positions_long_all",
-            "comm_positions_short_all",
-            "nonrept_positions_long_all",
-            "nonrept_positions_short_all",
-        )
-    ],
-    smallest_first("report_date"),
-]
-
-NEWS_FIRST_FETCHED = [
-    F.col("fetched_at").asc_nulls_first(),
-    *[smallest_first(c) for c in ("published_at", "symbol", "site", "title", "text", "url")],
-]
+def bar_order() -> list[Column]:
+    """Daily bars: latest ingested, then larger close, adj_close, open, high, low, volume."""
+    return [
+        latest_first("ingested_at"),
+        *[largest_first(c) for c in ("close", "adj_close", "open", "high", "low")],
+        F.col("volume").desc_nulls_last(),
+    ]
+
+
+def income_order() -> list[Column]:
+    """Statements: latest accepted, then larger figures (NULL and NaN last), then link."""
+    return [
+        latest_first("accepted_date"),
+        *[
+            F.col(c).desc_nulls_last()
+            for c in ("revenue", "net_income", "operating_income", "cost_of_revenue")
+        ],
+        largest_first("eps"),
+        smallest_first("link"),
+    ]
+
+
+# Position columns of a report in the order used to break ties between revisions.
+REPORT_TIE_COLUMNS = (
+    "open_interest_all",
+    "noncomm_positions_long_all",
+    "noncomm_positions_short_all",
+    "noncomm_positions_spread_all",
+    "comm_positions_long_all",
+    "comm_positions_short_all",
+    "nonrept_positions_long_all",
+    "nonrept_positions_short_all",
+)
+
+
+def report_order() -> list[Column]:
+    """Report revisions: latest fetched, then larger positions, then report_date text."""
+    return [
+        latest_first("fetched_at"),
+        *[F.col(c).desc_nulls_last() for c in REPORT_TIE_COLUMNS],
+        smallest_first("report_date"),
+    ]
+
+
+def first_fetched_order() -> list[Column]:
+    """Repeated articles: earliest fetched, then every other column ascending, NULL first."""
+    return [
+        F.col("fetched_at").asc_nulls_first(),
+        *[smallest_first(c) for c in ("published_at", "symbol", "site", "title", "text", "url")],
+    ]
