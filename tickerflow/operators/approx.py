@@ -15,12 +15,12 @@ from pyspark.sql import functions as F
 from tickerflow.functions.missing import is_missing
 
 
-def approx_distinct(df: DataFrame, group: str, column: str, rsd: float = 0.005) -> DataFrame:
+def approx_distinct(df: DataFrame, group: str, column: str, rsd: float = 0.01) -> DataFrame:
     """Estimated distinct non-NULL ``column`` values per ``group`` (HyperLogLog++).
 
-    At ``rsd`` 0.005 the sketch has 2^16 registers: the standard error is 0.5%, and
-    below a few hundred values the estimate falls back to linear counting, which
-    is exact unless two values share a register.
+    At ``rsd`` 0.01 the sketch has 2^14 registers: the standard error is 1%, and
+    below a few hundred values the estimate switches to linear counting, whose
+    error there is well under one value.
     """
     return df.groupBy(group).agg(
         F.approx_count_distinct(column, rsd).cast("double").alias(f"{column}s_est")

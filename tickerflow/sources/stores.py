@@ -334,3 +334,45 @@ class LoadManifest:
                 target = urllib.parse.unquote(name[: -len(".json")])
                 done[target] = json.loads(fs.read_text(self.spark, f"{folder}/{name}"))["rows"]
         return done
+
+
+@dataclass
+class VersionedTable:
+    """A keyed Parquet table updated in place by merges, one version per merge.
+
+    A merge writes the next version — the winners of the current rows plus the
+    batch — to its own folder; Spark's commit marker (``_SUCCESS``) makes a
+    version visible, so a merge cut off half-way is never read. Readers see the
+    newest committed version. Merging the same rows again changes nothing, and
+    the result does not depend on how rows are split into batches.
+    """
+
+    spark: SparkSession
+    path: str
+
+    def _versions(self) -> list[int]:
+        done = []
+        for name in fs.list_names(self.spark, self.path):
+            if name.startswith("v=") and fs.exists(self.spark, f"{self.path}/{name}/_SUCCESS"):
+                done.append(int(name[2:]))
+        return sorted(done)
+
+    def _version_path(self, v: int) -> str:
+        return f"{self.path}/v={v:06d}"
+
+    def current(self, schema: StructType | None = None) -> DataFrame | None:
+        versions = self._versions()
+        if not versions:
+            return None
+        reader = self.spark.read
+        if schema is not None:
+            reader = reader.schema(schema)
+        return reader.parquet(self._version_path(versions[-1]))
+
+    def merge(self, batch: DataFrame, select_winners: Callable[[DataFrame], DataFrame]) -> None:
+        """Replace the table by ``select_winners(current rows + batch)`` as a new version."""
+        versions = self._versions()
+        current = self.current(batch.schema)
+        rows = batch if current is None else current.unionByName(batch)
+        nxt = (versions[-1] + 1) if versions else 1
+        select_winners(rows).write.mode("overwrite").parquet(self._version_path(nxt))
