@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tickerflow.functions.missing import normalize_nans
+from tickerflow.sources.extracts import JSON_OPTIONS
 from tickerflow.session import fresh_path
 from tickerflow.sources import fs
 
@@ -85,7 +86,9 @@ def quote_table(url: str, name: str) -> str:
     """``name`` as a quoted SQL identifier in the dialect of the JDBC ``url``.
 
     Table names are passed to the database verbatim, so keys such as 'ON' (a
-    keyword) or 'BRK.B' (a dot) must be quoted to name a table at all.
+    keyword) or 'BRK.B' (a dot) must be quoted to name a table at all. Column
+    names in hand-written queries are quoted the same way, as Spark quotes them
+    when it creates a table.
     """
     if url.startswith(("jdbc:mysql:", "jdbc:mariadb:")):
         return "`" + name.replace("`", "``") + "`"
@@ -161,21 +164,23 @@ class JdbcStore:
         """
         reader = self._reader()
         if partition_column is not None:
+            column = quote_table(self.url, partition_column)
             bounds = (
                 self._reader()
                 .option(
                     "query",
-                    f"SELECT MIN({partition_column}) AS lo, MAX({partition_column}) AS hi "
+                    f"SELECT MIN({column}) AS lo, MAX({column}) AS hi "
                     f"FROM {self._qualified(name)}",
                 )
                 .load()
                 .first()
             )
-            if bounds is not None and bounds["lo"] is not None and bounds["hi"] != bounds["lo"]:
+            lo, hi = (bounds[0], bounds[1]) if bounds is not None else (None, None)
+            if lo is not None and hi != lo:
                 reader = (
                     reader.option("partitionColumn", partition_column)
-                    .option("lowerBound", str(bounds["lo"]))
-                    .option("upperBound", str(bounds["hi"]))
+                    .option("lowerBound", str(lo))
+                    .option("upperBound", str(hi))
                     .option("numPartitions", str(self.read_partitions))
                 )
         df = reader.option("dbtable", self._qualified(name)).load()
@@ -191,7 +196,7 @@ class JdbcStore:
 
     def count(self, name: str) -> int:
         row = self._reader().option("query", f"SELECT COUNT(*) AS n FROM {self._qualified(name)}").load().first()
-        return int(row["n"])
+        return int(row[0])
 
 
 def embedded_database_url(name: str) -> str:
@@ -203,6 +208,31 @@ def embedded_database_url(name: str) -> str:
     return f"jdbc:derby:memory:{name};create=true"
 
 
+JDBC_URL_CONF = "tickerflow.jdbc.{role}.url"
+
+
+def sql_store(spark: SparkSession, role: str) -> JdbcStore:
+    """The SQL store configured for ``role`` (e.g. 'staging', 'warehouse', 'prices').
+
+    The URL comes from the session setting ``tickerflow.jdbc.<role>.url``;
+    credentials, if any, from ``tickerflow.jdbc.<role>.user`` and ``.password``.
+    A local session without the setting gets a fresh embedded database.
+    """
+    url = spark.conf.get(JDBC_URL_CONF.format(role=role), None)
+    if not url:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(f"set {JDBC_URL_CONF.format(role=role)} to the {role} database")
+        import uuid
+
+        url = embedded_database_url(f"{role}_{uuid.uuid4().hex[:12]}")
+    props = {}
+    for item in ("user", "password", "driver"):
+        value = spark.conf.get(f"tickerflow.jdbc.{role}.{item}", None)
+        if value:
+            props[item] = value
+    return JdbcStore(spark, url, props)
+
+
 @dataclass
 class DocumentStore:
     """Document collections as folders of JSON lines, one document per row.
@@ -214,11 +244,7 @@ class DocumentStore:
     spark: SparkSession
     root: str
 
-    _OPTIONS = {
-        "ignoreNullFields": "false",
-        "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
-        "dateFormat": "yyyy-MM-dd",
-    }
+    _OPTIONS = JSON_OPTIONS
 
     def path(self, name: str) -> str:
         return f"{self.root.rstrip('/')}/{urllib.parse.quote(name, safe='')}"
