@@ -3,14 +3,15 @@
 The options make the formats round-trip exactly: quoted fields may hold commas,
 quotes and line breaks; an empty quoted field is an empty string while an empty
 unquoted field is NULL; surrounding spaces are kept; timestamps keep
-microseconds. :data:`CSV_OPTIONS` and :data:`JSON_OPTIONS` are the options
-writers of these extracts use, too.
+microseconds. :data:`CSV_WRITE_OPTIONS` and :data:`JSON_OPTIONS` are the options writers of
+these extracts use.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructType
 
 CSV_OPTIONS = {
     "header": "true",
@@ -18,13 +19,14 @@ CSV_OPTIONS = {
     "quote": '"',
     "escape": '"',
     "nullValue": "",
-    "emptyValue": '""',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
     "dateFormat": "yyyy-MM-dd",
     "encoding": "UTF-8",
 }
+# Writers quote empty strings so they stay distinct from NULL (an empty unquoted field).
+CSV_WRITE_OPTIONS = {**CSV_OPTIONS, "emptyValue": '""', "quoteAll": "false"}
 
 JSON_OPTIONS = {
     "ignoreNullFields": "false",
@@ -34,9 +36,30 @@ JSON_OPTIONS = {
 }
 
 
+# Spark reads a quoted empty field as its ``emptyValue`` and then turns any value
+# equal to ``nullValue`` into NULL; with both empty, "" would become NULL. Quoted
+# empties are therefore read as this marker (private-use code points) and mapped
+# back to "" afterwards.
+_EMPTY_MARKER = "\ue000\ue001"
+
+
 def read_csv_extract(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """CSV files with a header line, read with ``schema``; malformed rows fail the scan."""
-    return spark.read.options(**CSV_OPTIONS).option("mode", "FAILFAST").schema(schema).csv(path)
+    raw = (
+        spark.read.options(**CSV_OPTIONS)
+        .option("emptyValue", _EMPTY_MARKER)
+        .option("mode", "FAILFAST")
+        .schema(schema)
+        .csv(path)
+    )
+    return raw.select(
+        *[
+            F.when(F.col(f.name) == _EMPTY_MARKER, F.lit("")).otherwise(F.col(f.name)).alias(f.name)
+            if isinstance(f.dataType, StringType)
+            else F.col(f.name)
+            for f in schema.fields
+        ]
+    )
 
 
 def read_json_extract(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
