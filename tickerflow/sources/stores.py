@@ -395,6 +395,12 @@ class VersionedTable:
             reader = reader.schema(schema)
         return reader.parquet(self._version_path(versions[-1]))
 
+    def publish(self, rows: DataFrame) -> None:
+        """Replace the whole table by ``rows`` as a new version (readers switch atomically)."""
+        versions = self._versions()
+        nxt = (versions[-1] + 1) if versions else 1
+        rows.write.mode("overwrite").parquet(self._version_path(nxt))
+
     def merge(self, batch: DataFrame, select_winners: Callable[[DataFrame], DataFrame]) -> None:
         """Replace the table by ``select_winners(current rows + batch)`` as a new version."""
         versions = self._versions()
