@@ -7,9 +7,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType
 
 
+def column(name: str) -> Column:
+    """A reference to the column called ``name`` exactly, dots and backticks included."""
+    return F.col("`" + name.replace("`", "``") + "`")
+
+
 def nan_to_null(c: Column | str) -> Column:
     """The value, or NULL where it is NaN."""
-    col = F.col(c) if isinstance(c, str) else c
+    col = column(c) if isinstance(c, str) else c
     return F.nanvl(col, F.lit(None).cast("double"))
 
 
@@ -31,5 +36,5 @@ def normalize_nans(df: DataFrame, columns: list[str] | None = None) -> DataFrame
         ]
     wanted = set(columns)
     return df.select(
-        *[nan_to_null(name).alias(name) if name in wanted else F.col(name) for name in df.columns]
+        *[nan_to_null(name).alias(name) if name in wanted else column(name) for name in df.columns]
     )

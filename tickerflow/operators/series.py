@@ -28,7 +28,7 @@ def filter_date_range(df: DataFrame, start: dt.date, end: dt.date, column: str =
 
 
 def quoted(name: str) -> str:
-    """A column reference that resolves any name, dots and spaces included."""
+    """A column reference string that resolves any name, dots and spaces included."""
     return "`" + name.replace("`", "``") + "`"
 
 
