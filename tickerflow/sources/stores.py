@@ -18,7 +18,7 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from tickerflow.functions.missing import normalize_nans
 from tickerflow.sources.extracts import JSON_OPTIONS
@@ -33,19 +33,32 @@ class TargetExists(Exception):
     """Raised when a create would overwrite an existing target."""
 
 
+# Characters Spark percent-encodes in partition folder names (as %XX), so a
+# target folder written by a partitioned write has exactly the name computed here.
+_PATH_ESCAPES = {chr(c) for c in range(1, 32)} | set('"#%\'*/:=?\\\x7f{[]^')
+
+
+def escape_path_name(value: str) -> str:
+    return "".join(f"%{ord(c):02X}" if c in _PATH_ESCAPES else c for c in value)
+
+
 @dataclass
 class FileStore:
-    """Tables as Parquet folders under ``root``, one folder per table name.
+    """Tables as Parquet folders under ``root``, one ``target=<name>`` folder each.
 
-    Names are percent-encoded into folder names, so any symbol ('ON', 'BRK.B',
-    'abc ') names its own table.
+    The folders use Spark's partition layout, so many targets can be written by
+    one partitioned job (:meth:`create_many`) while each stays a table of its own
+    that reads, counts and replaces independently. Any name works as a target:
+    'ON', 'BRK.B', 'abc '.
     """
 
     spark: SparkSession
     root: str
 
+    PARTITION = "target"
+
     def path(self, name: str) -> str:
-        return f"{self.root.rstrip('/')}/{urllib.parse.quote(name, safe='')}"
+        return f"{self.root.rstrip('/')}/{self.PARTITION}={escape_path_name(name)}"
 
     def exists(self, name: str) -> bool:
         return fs.exists(self.spark, self.path(name))
@@ -58,6 +71,46 @@ class FileStore:
     def replace(self, df: DataFrame, name: str) -> None:
         df.write.mode("overwrite").parquet(self.path(name))
 
+    def create_many(
+        self, df: DataFrame, key: str, names: list[str], replace: set[str] = frozenset()
+    ) -> dict[str, int | None]:
+        """Fill one target per name from the rows whose ``key`` equals it, in one job.
+
+        Existing targets not in ``replace`` are left unchanged and reported as
+        None; the others get their rows (an empty table when there are none).
+        Dynamic partition overwrite replaces only the targets being written.
+        Returns rows written per name.
+        """
+        present = set(self.names())
+        todo = [n for n in names if n not in present or n in replace]
+        result: dict[str, int | None] = {n: None for n in names if n not in todo}
+        if not todo:
+            return result
+        wanted = self.spark.createDataFrame([(n,) for n in todo], f"{self.PARTITION} string")
+        rows = df.withColumn(self.PARTITION, F.col(key)).join(wanted, self.PARTITION, "left_semi")
+        (
+            rows.write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy(self.PARTITION)
+            .parquet(self.root)
+        )
+        counts = self._counts(df.schema, todo)
+        for name in todo:
+            if name not in counts:
+                self.replace(self.spark.createDataFrame([], df.schema), name)
+            result[name] = counts.get(name, 0)
+        return result
+
+    def _counts(self, schema: StructType, names: list[str]) -> dict[str, int]:
+        layout = StructType(schema.fields + [StructField(self.PARTITION, StringType())])
+        written = self.spark.read.schema(layout).parquet(self.root)
+        per_target = (
+            written.filter(F.col(self.PARTITION).isin(names))
+            .groupBy(self.PARTITION)
+            .agg(F.count(F.lit(1)).alias("n"))
+        )
+        return {r[0]: int(r[1]) for r in per_target.collect()}
+
     def read(self, name: str, schema: StructType | None = None) -> DataFrame:
         reader = self.spark.read
         if schema is not None:
@@ -75,10 +128,11 @@ class FileStore:
         return self.read(name).count()
 
     def names(self) -> list[str]:
+        prefix = f"{self.PARTITION}="
         return [
-            urllib.parse.unquote(n)
+            urllib.parse.unquote(n[len(prefix):])
             for n in fs.list_names(self.spark, self.root)
-            if not n.startswith(("_", "."))
+            if n.startswith(prefix)
         ]
 
 
@@ -289,9 +343,10 @@ def write_per_key(
 ) -> DataFrame:
     """Write one target per requested key, named after the key, from one long table.
 
-    The input is scanned once and staged as Parquet partitioned by ``key``; each
-    target is then filled from its own partition only (partition pruning), several
-    at a time. Every requested key gets a target, empty when it has no rows; rows
+    A store with ``create_many`` (the file warehouse) writes every target in one
+    partitioned job. For other stores the input is scanned once and staged as
+    Parquet partitioned by ``key``; each target is then filled from its own
+    partition only (partition pruning), several at a time. Every requested key gets a target, empty when it has no rows; rows
     of other keys are not written. A target that already exists fails and is left
     unchanged unless its key is in ``replace``. ``shape`` turns a key's rows into
     the target's columns (e.g. naming a column after the key).
@@ -302,6 +357,19 @@ def write_per_key(
     spark = df.sparkSession
     keys = list(dict.fromkeys(keys))
     replace = set(replace)
+    if shape is None and hasattr(store, "create_many"):
+        # Stores that can write many targets in one partitioned job skip staging.
+        written = store.create_many(df, key, keys, replace)
+        statuses = []
+        for k in keys:
+            n = written.get(k)
+            if n is None:
+                statuses.append((k, 0, "failed"))
+                continue
+            if on_written is not None:
+                on_written(k, n)
+            statuses.append((k, n, "ok"))
+        return spark.createDataFrame(statuses, STATUS_SCHEMA)
     stage = fresh_path(spark, "fan-out")
     df.write.partitionBy(key).parquet(stage)
     staged = spark.read.schema(df.schema).parquet(stage)
