@@ -20,9 +20,9 @@ def _col(c: Column | str) -> Column:
 
 
 def _strict(text: Column, parsed: Column, what: str) -> Column:
-    return F.when(text.isNull(), F.lit(None)).when(
-        parsed.isNotNull(), parsed
-    ).otherwise(F.raise_error(F.concat(F.lit(f"not a {what}: '"), text, F.lit("'"))))
+    """``parsed``, raising where the text is present but did not parse."""
+    failure = F.raise_error(F.concat(F.lit(f"not a {what}: '"), text, F.lit("'")))
+    return F.when(text.isNotNull(), F.coalesce(parsed, failure))
 
 
 def report_timestamp(c: Column | str, lenient: bool = False) -> Column:
