@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from tests.oracle import rows_of
 from tickerflow.plans import prices, versions
-from tickerflow.sources.stores import VersionedTable
+from tickerflow.sources.stores import KeyedTable
 from tickerflow.sources.tables import read_table
 
 
@@ -30,11 +30,26 @@ def test_universe_join_broadcasts_the_watch_list(spark, sf001):
 
 def test_merge_is_idempotent_and_split_free(spark, sf001, scratch):
     bars = read_table(spark, sf001, "daily_bars")
-    one = VersionedTable(spark, f"{scratch}/one")
+    one = KeyedTable(spark, f"{scratch}/one", keys=("symbol", "date"), buckets=8)
     one.merge(bars, versions.latest_bars)
-    split = VersionedTable(spark, f"{scratch}/split")
+    split = KeyedTable(spark, f"{scratch}/split", keys=("symbol", "date"), buckets=8)
     a, b = bars.randomSplit([0.5, 0.5], seed=3)
     split.merge(b, versions.latest_bars)
     split.merge(a, versions.latest_bars)
     split.merge(bars, versions.latest_bars)
     assert rows_of(one.current(bars.schema).collect()) == rows_of(split.current(bars.schema).collect())
+
+
+def test_merge_rewrites_only_touched_buckets(spark, sf001, scratch):
+    from pyspark.sql import functions as F
+
+    bars = read_table(spark, sf001, "daily_bars")
+    table = KeyedTable(spark, f"{scratch}/t", keys=("symbol", "date"), buckets=16)
+    table.merge(bars, versions.latest_bars)
+    one_key = bars.filter((F.col("symbol") == "VANTR")).orderBy("date").limit(1)
+    table.merge(one_key, versions.latest_bars)
+    import os
+
+    assert len([n for n in os.listdir(f"{scratch}/t/v=000002") if n.startswith("tf_bucket=")]) == 1
+    expected = versions.latest_bars(bars)
+    assert rows_of(table.current(bars.schema).collect()) == rows_of(expected.collect())

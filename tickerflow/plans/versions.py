@@ -15,7 +15,7 @@ from tickerflow.operators.versions import (
     winners,
 )
 from tickerflow.session import fresh_path
-from tickerflow.sources.stores import FileStore, VersionedTable
+from tickerflow.sources.stores import FileStore, KeyedTable
 from tickerflow.sources.tables import read_table
 
 
@@ -46,8 +46,10 @@ def keyed_reports(reports: DataFrame) -> DataFrame:
                         *[c for c in reports.columns if c != "contract"])
 
 
-def _merge_into_new_table(spark: SparkSession, rows: DataFrame, select_winners, purpose: str) -> DataFrame:
-    table = VersionedTable(spark, fresh_path(spark, purpose))
+def _merge_into_new_table(
+    spark: SparkSession, rows: DataFrame, keys: tuple[str, ...], select_winners, purpose: str
+) -> DataFrame:
+    table = KeyedTable(spark, fresh_path(spark, purpose), keys=keys)
     table.merge(rows, select_winners)
     return table.current(rows.schema)
 
@@ -55,7 +57,7 @@ def _merge_into_new_table(spark: SparkSession, rows: DataFrame, select_winners,
 def upsert_daily_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge all fetched bars into a price table keyed by (symbol, date); returns the table."""
     bars = read_table(spark, data_dir, "daily_bars")
-    return _merge_into_new_table(spark, bars, latest_bars, "daily-prices")
+    return _merge_into_new_table(spark, bars, ("symbol", "date"), latest_bars, "daily-prices")
 
 
 def upsert_cot_reports(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,7 +69,7 @@ def upsert_cot_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     reports = read_table(spark, data_dir, "cot_reports")
     root = fresh_path(spark, "positioning")
     FileStore(spark, root).create(reports.filter(F.col("report_date").isNull()), "cot_undated")
-    table = VersionedTable(spark, f"{root}/reports")
+    table = KeyedTable(spark, f"{root}/reports", keys=("contract", "date"))
     keyed = keyed_reports(reports)
     table.merge(keyed, latest_reports)
     return table.current(keyed.schema)
@@ -76,7 +78,9 @@ def upsert_cot_reports(spark: SparkSession, data_dir: str) -> DataFrame:
 def upsert_income_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge statements and restatements into a table keyed by (symbol, period date)."""
     statements = read_table(spark, data_dir, "income_reports")
-    return _merge_into_new_table(spark, statements, latest_statements, "statements")
+    return _merge_into_new_table(
+        spark, statements, ("symbol", "date"), latest_statements, "statements"
+    )
 
 
 def dedupe_news_items(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,7 +16,7 @@ from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -432,30 +432,31 @@ class LoadManifest:
 
 @dataclass
 class VersionedTable:
-    """A keyed Parquet table updated in place by merges, one version per merge.
+    """A table replaced as a whole by :meth:`publish`, one version folder per replacement.
 
-    A merge writes the next version — the winners of the current rows plus the
-    batch — to its own folder; Spark's commit marker (``_SUCCESS``) makes a
-    version visible, so a merge cut off half-way is never read. Readers see the
-    newest committed version. Merging the same rows again changes nothing, and
-    the result does not depend on how rows are split into batches.
+    Spark's commit marker (``_SUCCESS``) makes a version visible, so readers see
+    the newest complete version and never a half-written one.
     """
 
     spark: SparkSession
     path: str
 
-    def _versions(self) -> list[int]:
-        done = []
-        for name in fs.list_names(self.spark, self.path):
-            if name.startswith("v=") and fs.exists(self.spark, f"{self.path}/{name}/_SUCCESS"):
-                done.append(int(name[2:]))
-        return sorted(done)
+    def _all_versions(self) -> list[int]:
+        return sorted(int(n[2:]) for n in fs.list_names(self.spark, self.path) if n.startswith("v="))
+
+    def _committed(self) -> list[int]:
+        return [v for v in self._all_versions() if fs.exists(self.spark, f"{self._version_path(v)}/_SUCCESS")]
 
     def _version_path(self, v: int) -> str:
         return f"{self.path}/v={v:06d}"
 
+    def _next_version(self) -> int:
+        # Never reuse a number, not even one left by an interrupted write.
+        versions = self._all_versions()
+        return (versions[-1] + 1) if versions else 1
+
     def current(self, schema: StructType | None = None) -> DataFrame | None:
-        versions = self._versions()
+        versions = self._committed()
         if not versions:
             return None
         reader = self.spark.read
@@ -464,15 +465,68 @@ class VersionedTable:
         return reader.parquet(self._version_path(versions[-1]))
 
     def publish(self, rows: DataFrame) -> None:
-        """Replace the whole table by ``rows`` as a new version (readers switch atomically)."""
-        versions = self._versions()
-        nxt = (versions[-1] + 1) if versions else 1
-        rows.write.mode("overwrite").parquet(self._version_path(nxt))
+        """Replace the whole table by ``rows`` as a new version."""
+        rows.write.mode("errorifexists").parquet(self._version_path(self._next_version()))
+
+
+@dataclass
+class KeyedTable(VersionedTable):
+    """A table keyed by ``keys``, updated in place by merges that rewrite only what they touch.
+
+    Rows are spread over ``buckets`` hash buckets of the key. A merge reads the
+    current rows of the buckets its batch touches, keeps the winners of those
+    rows plus the batch, and writes them as a new version holding only those
+    buckets; the table is the newest committed version of every bucket. A merge
+    therefore costs the touched buckets, not the table, and a merge cut off
+    half-way is never read. Merging the same rows again changes nothing, and the
+    result does not depend on how rows are split into batches.
+    """
+
+    keys: tuple[str, ...] = ()
+    buckets: int = 64
+
+    BUCKET = "tf_bucket"
+
+    def _bucket(self) -> Column:
+        return F.pmod(F.xxhash64(*[F.col(k) for k in self.keys]), F.lit(self.buckets))
+
+    def _latest_buckets(self) -> dict[int, str]:
+        """Folder of the newest committed copy of each bucket."""
+        found: dict[int, str] = {}
+        prefix = f"{self.BUCKET}="
+        for v in reversed(self._committed()):
+            folder = self._version_path(v)
+            for name in fs.list_names(self.spark, folder):
+                if name.startswith(prefix):
+                    found.setdefault(int(name[len(prefix):]), f"{folder}/{name}")
+            if len(found) == self.buckets:
+                break
+        return found
+
+    def current(self, schema: StructType | None = None) -> DataFrame | None:
+        folders = self._latest_buckets()
+        if not folders:
+            return None
+        reader = self.spark.read
+        if schema is not None:
+            reader = reader.schema(schema)
+        return reader.parquet(*sorted(folders.values()))
 
     def merge(self, batch: DataFrame, select_winners: Callable[[DataFrame], DataFrame]) -> None:
-        """Replace the table by ``select_winners(current rows + batch)`` as a new version."""
-        versions = self._versions()
-        current = self.current(batch.schema)
-        rows = batch if current is None else current.unionByName(batch)
-        nxt = (versions[-1] + 1) if versions else 1
-        select_winners(rows).write.mode("overwrite").parquet(self._version_path(nxt))
+        """Fold ``batch`` into the table; ``select_winners`` keeps one row per key."""
+        keyed = batch.withColumn(self.BUCKET, self._bucket())
+        touched = sorted(r[0] for r in keyed.select(self.BUCKET).distinct().collect())
+        if not touched:
+            return
+        folders = self._latest_buckets()
+        existing = [folders[b] for b in touched if b in folders]
+        rows = keyed
+        if existing:
+            old = self.spark.read.schema(batch.schema).parquet(*existing)
+            rows = old.withColumn(self.BUCKET, self._bucket()).unionByName(keyed)
+        (
+            select_winners(rows)
+            .write.mode("errorifexists")
+            .partitionBy(self.BUCKET)
+            .parquet(self._version_path(self._next_version()))
+        )

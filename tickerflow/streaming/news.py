@@ -9,20 +9,21 @@ from tickerflow.functions.scoring import FunctionWordScorer, argmax
 from tickerflow.operators.sentiment import scored_rows, with_label
 from tickerflow.plans.versions import first_fetched_articles
 from tickerflow.schemas import NEWS_ITEMS
-from tickerflow.sources.stores import VersionedTable
+from tickerflow.sources.stores import KeyedTable, VersionedTable
 from tickerflow.sources.tables import read_table
 from tickerflow.streaming.common import FileFeed, StreamPaths, run_available, table_feed
 
 
-def ingest_news_stream(spark: SparkSession, feed: FileFeed, paths: StreamPaths) -> VersionedTable:
+def ingest_news_stream(spark: SparkSession, feed: FileFeed, paths: StreamPaths) -> KeyedTable:
     """Store each arriving article once per news_id, keeping the first one fetched.
 
-    Every micro-batch is merged into a keyed table (current rows plus batch, one
-    winner per id). The merge is idempotent and order-free, so a batch replayed
-    after a restart, a repeated article or a late one all leave the same table.
-    Late articles are never dropped: no watermark limits how old a row may be.
+    Every micro-batch is merged into a table keyed by news_id (the batch's rows
+    plus the current rows of the hash buckets it touches, one winner per id). The
+    merge is idempotent and order-free, so a batch replayed after a restart, a
+    repeated article or a late one all leave the same table. Late articles are
+    never dropped: no watermark limits how old a row may be.
     """
-    table = VersionedTable(spark, paths.output)
+    table = KeyedTable(spark, paths.output, keys=("news_id",))
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         table.merge(batch, first_fetched_articles)
