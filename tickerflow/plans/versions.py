@@ -15,8 +15,9 @@ from tickerflow.operators.versions import (
     winners,
 )
 from tickerflow.session import fresh_path
-from tickerflow.sources.stores import FileStore, KeyedTable
-from tickerflow.sources.tables import read_table
+from tickerflow.sources import fs
+from tickerflow.sources.stores import FileStore, KeyedTable, buckets_for
+from tickerflow.sources.tables import read_table, table_path
 
 
 def latest_bars(rows: DataFrame) -> DataFrame:
@@ -46,10 +47,15 @@ def keyed_reports(reports: DataFrame) -> DataFrame:
                         *[c for c in reports.columns if c != "contract"])
 
 
+def _buckets(spark: SparkSession, data_dir: str, name: str) -> int:
+    return buckets_for(fs.size(spark, table_path(data_dir, name)))
+
+
 def _merge_into_new_table(
-    spark: SparkSession, rows: DataFrame, keys: tuple[str, ...], select_winners, purpose: str
+    spark: SparkSession, rows: DataFrame, keys: tuple[str, ...], select_winners, purpose: str,
+    buckets: int,
 ) -> DataFrame:
-    table = KeyedTable(spark, fresh_path(spark, purpose), keys=keys)
+    table = KeyedTable(spark, fresh_path(spark, purpose), keys=keys, buckets=buckets)
     table.merge(rows, select_winners)
     return table.current(rows.schema)
 
@@ -57,7 +63,10 @@ def _merge_into_new_table(
 def upsert_daily_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge all fetched bars into a price table keyed by (symbol, date); returns the table."""
     bars = read_table(spark, data_dir, "daily_bars")
-    return _merge_into_new_table(spark, bars, ("symbol", "date"), latest_bars, "daily-prices")
+    return _merge_into_new_table(
+        spark, bars, ("symbol", "date"), latest_bars, "daily-prices",
+        _buckets(spark, data_dir, "daily_bars"),
+    )
 
 
 def upsert_cot_reports(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,7 +78,10 @@ def upsert_cot_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     reports = read_table(spark, data_dir, "cot_reports")
     root = fresh_path(spark, "positioning")
     FileStore(spark, root).create(reports.filter(F.col("report_date").isNull()), "cot_undated")
-    table = KeyedTable(spark, f"{root}/reports", keys=("contract", "date"))
+    table = KeyedTable(
+        spark, f"{root}/reports", keys=("contract", "date"),
+        buckets=_buckets(spark, data_dir, "cot_reports"),
+    )
     keyed = keyed_reports(reports)
     table.merge(keyed, latest_reports)
     return table.current(keyed.schema)
@@ -79,7 +91,8 @@ def upsert_income_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge statements and restatements into a table keyed by (symbol, period date)."""
     statements = read_table(spark, data_dir, "income_reports")
     return _merge_into_new_table(
-        spark, statements, ("symbol", "date"), latest_statements, "statements"
+        spark, statements, ("symbol", "date"), latest_statements, "statements",
+        _buckets(spark, data_dir, "income_reports"),
     )
 
 

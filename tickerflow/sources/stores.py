@@ -469,6 +469,11 @@ class VersionedTable:
         rows.write.mode("errorifexists").parquet(self._version_path(self._next_version()))
 
 
+def buckets_for(total_bytes: int, bucket_bytes: int = 256 << 20, most: int = 16384) -> int:
+    """A bucket count that gives buckets of about ``bucket_bytes`` each."""
+    return max(1, min(most, -(-total_bytes // bucket_bytes)))
+
+
 @dataclass
 class KeyedTable(VersionedTable):
     """A table keyed by ``keys``, updated in place by merges that rewrite only what they touch.
@@ -483,49 +488,90 @@ class KeyedTable(VersionedTable):
     """
 
     keys: tuple[str, ...] = ()
-    buckets: int = 64
+    buckets: int = 16
 
     BUCKET = "tf_bucket"
 
+    def __post_init__(self) -> None:
+        # The bucket count is fixed when the table is first written and kept in
+        # the table folder: rows are only found again under the same count.
+        layout = f"{self.path}/_layout.json"
+        if fs.exists(self.spark, layout):
+            self.buckets = int(json.loads(fs.read_text(self.spark, layout))["buckets"])
+
+    def _pin_layout(self) -> None:
+        layout = f"{self.path}/_layout.json"
+        if not fs.exists(self.spark, layout):
+            fs.write_text(self.spark, layout, json.dumps({"buckets": self.buckets, "keys": list(self.keys)}))
+
     def _bucket(self) -> Column:
         return F.pmod(F.xxhash64(*[F.col(k) for k in self.keys]), F.lit(self.buckets))
 
-    def _latest_buckets(self) -> dict[int, str]:
-        """Folder of the newest committed copy of each bucket."""
-        found: dict[int, str] = {}
+    def _latest_buckets(self) -> dict[int, tuple[int, str]]:
+        """Version and folder of the newest committed copy of each bucket."""
+        found: dict[int, tuple[int, str]] = {}
         prefix = f"{self.BUCKET}="
         for v in reversed(self._committed()):
             folder = self._version_path(v)
             for name in fs.list_names(self.spark, folder):
                 if name.startswith(prefix):
-                    found.setdefault(int(name[len(prefix):]), f"{folder}/{name}")
+                    found.setdefault(int(name[len(prefix):]), (v, f"{folder}/{name}"))
             if len(found) == self.buckets:
                 break
         return found
 
     def current(self, schema: StructType | None = None) -> DataFrame | None:
-        folders = self._latest_buckets()
-        if not folders:
+        latest = self._latest_buckets()
+        if not latest:
             return None
-        reader = self.spark.read
-        if schema is not None:
-            reader = reader.schema(schema)
-        return reader.parquet(*sorted(folders.values()))
+        # A version none of whose buckets has been superseded is read as one
+        # folder; the remaining buckets are read folder by folder.
+        by_version: dict[int, list[str]] = {}
+        for v, folder in latest.values():
+            by_version.setdefault(v, []).append(folder)
+        whole, single = [], []
+        prefix = f"{self.BUCKET}="
+        for v, folders in by_version.items():
+            present = [n for n in fs.list_names(self.spark, self._version_path(v)) if n.startswith(prefix)]
+            if len(present) == len(folders):
+                whole.append(self._version_path(v))
+            else:
+                single.extend(folders)
+
+        def read(paths: list[str], base: str | None = None) -> DataFrame:
+            reader = self.spark.read
+            if schema is not None:
+                reader = reader.schema(schema)
+            if base is not None:
+                reader = reader.option("basePath", base)
+            df = reader.parquet(*sorted(paths))
+            return df.drop(self.BUCKET)
+
+        parts = [read([p], base=p) for p in whole]
+        if single:
+            parts.append(read(single))
+        out = parts[0]
+        for part in parts[1:]:
+            out = out.unionByName(part)
+        return out
 
     def merge(self, batch: DataFrame, select_winners: Callable[[DataFrame], DataFrame]) -> None:
         """Fold ``batch`` into the table; ``select_winners`` keeps one row per key."""
+        self._pin_layout()
         keyed = batch.withColumn(self.BUCKET, self._bucket())
         touched = sorted(r[0] for r in keyed.select(self.BUCKET).distinct().collect())
         if not touched:
             return
-        folders = self._latest_buckets()
-        existing = [folders[b] for b in touched if b in folders]
+        latest = self._latest_buckets()
+        existing = [latest[b][1] for b in touched if b in latest]
         rows = keyed
         if existing:
             old = self.spark.read.schema(batch.schema).parquet(*existing)
             rows = old.withColumn(self.BUCKET, self._bucket()).unionByName(keyed)
+        # One task per bucket writes it, so each bucket of a version is one file.
         (
             select_winners(rows)
+            .repartition(self.BUCKET)
             .write.mode("errorifexists")
             .partitionBy(self.BUCKET)
             .parquet(self._version_path(self._next_version()))

@@ -9,21 +9,26 @@ from tickerflow.functions.scoring import FunctionWordScorer, argmax
 from tickerflow.operators.sentiment import scored_rows, with_label
 from tickerflow.plans.versions import first_fetched_articles
 from tickerflow.schemas import NEWS_ITEMS
-from tickerflow.sources.stores import KeyedTable, VersionedTable
-from tickerflow.sources.tables import read_table
+from tickerflow.sources import fs
+from tickerflow.sources.stores import KeyedTable, VersionedTable, buckets_for
+from tickerflow.sources.tables import read_table, table_path
 from tickerflow.streaming.common import FileFeed, StreamPaths, run_available, table_feed
 
 
-def ingest_news_stream(spark: SparkSession, feed: FileFeed, paths: StreamPaths) -> KeyedTable:
+def ingest_news_stream(
+    spark: SparkSession, feed: FileFeed, paths: StreamPaths, buckets: int = 16
+) -> KeyedTable:
     """Store each arriving article once per news_id, keeping the first one fetched.
 
     Every micro-batch is merged into a table keyed by news_id (the batch's rows
     plus the current rows of the hash buckets it touches, one winner per id). The
     merge is idempotent and order-free, so a batch replayed after a restart, a
     repeated article or a late one all leave the same table. Late articles are
-    never dropped: no watermark limits how old a row may be.
+    never dropped: no watermark limits how old a row may be. ``buckets`` sizes a
+    new store (aim for a few hundred megabytes per bucket); an existing store
+    keeps its own count.
     """
-    table = KeyedTable(spark, paths.output, keys=("news_id",))
+    table = KeyedTable(spark, paths.output, keys=("news_id",), buckets=buckets)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         table.merge(batch, first_fetched_articles)
@@ -36,7 +41,10 @@ def ingest_news_stream(spark: SparkSession, feed: FileFeed, paths: StreamPaths)
 
 def stream_news_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the news table into the article store; returns the stored articles."""
-    table = ingest_news_stream(spark, table_feed(data_dir, "news_items"), StreamPaths.fresh(spark, "news-stream"))
+    buckets = buckets_for(fs.size(spark, table_path(data_dir, "news_items")))
+    table = ingest_news_stream(
+        spark, table_feed(data_dir, "news_items"), StreamPaths.fresh(spark, "news-stream"), buckets
+    )
     return table.current(NEWS_ITEMS)
 
 
