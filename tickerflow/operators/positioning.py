@@ -153,3 +153,21 @@ def asof_daily_join(
         .join(governed, on="_day", how="left")
         .select(*[c for c in prices.columns], "report_date", name)
     )
+
+
+def position_changes(reports: DataFrame) -> DataFrame:
+    """Net positions of one-per-date reports and their change since the contract's previous report."""
+    previous = Window.partitionBy("contract").orderBy("date")
+    nets = reports.select(
+        "contract",
+        "date",
+        commercial_spread().alias(COMMERCIAL_SPREAD),
+        noncommercial_spread().alias(NONCOMMERCIAL_SPREAD),
+    )
+    return nets.select(
+        "*",
+        (F.col(COMMERCIAL_SPREAD) - F.lag(COMMERCIAL_SPREAD).over(previous)).alias("comm_change"),
+        (F.col(NONCOMMERCIAL_SPREAD) - F.lag(NONCOMMERCIAL_SPREAD).over(previous)).alias(
+            "non_comm_change"
+        ),
+    )
