@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tickerflow.schemas import FEED_RESPONSES
-from tickerflow.sources import feeds
+from tickerflow.sources import feeds, fs
 from tickerflow.streaming.common import FileFeed, StreamPaths, run_available, table_feed
 
 STATES = "response_id bigint, dataset string, request_key string, http_status int, state string, records int"
@@ -14,23 +14,31 @@ STATES = "response_id bigint, dataset string, request_key string, http_status in
 def responses_stream(spark: SparkSession, feed: FileFeed, paths: StreamPaths) -> str:
     """Classify arriving responses, quarantine unusable ones and route typed records.
 
-    Each micro-batch is parsed once (cached for its three outputs) and written to
-    folders named after the batch id, replacing them: a batch replayed after a
-    restart rewrites the same folders, so no response is recorded twice.
+    Each micro-batch is parsed once (cached for its outputs) and written to
+    folders named after the batch id. A batch replayed after a restart finds its
+    committed folders and skips them (and rewrites one an interrupted attempt
+    left uncommitted), so no response is recorded twice.
     Returns the output root: ``states/``, ``quarantine/`` and ``records/<dataset>/``.
     """
     root = paths.output
 
     def route(batch: DataFrame, batch_id: int) -> None:
+        part = f"batch={batch_id:09d}"
+        outputs = {
+            f"{root}/states/{part}": feeds.response_states,
+            f"{root}/quarantine/{part}": feeds.quarantined,
+            **{
+                f"{root}/records/{name}/{part}": (lambda c, spec=spec: feeds.typed_records(c, spec))
+                for name, spec in feeds.RECORD_SPECS.items()
+            },
+        }
+        todo = {p: f for p, f in outputs.items() if not fs.exists(spark, f"{p}/_SUCCESS")}
+        if not todo:
+            return
         classified = feeds.classify(batch).persist()
         try:
-            part = f"batch={batch_id:09d}"
-            feeds.response_states(classified).write.mode("overwrite").parquet(f"{root}/states/{part}")
-            feeds.quarantined(classified).write.mode("overwrite").parquet(f"{root}/quarantine/{part}")
-            for name, spec in feeds.RECORD_SPECS.items():
-                feeds.typed_records(classified, spec).write.mode("overwrite").parquet(
-                    f"{root}/records/{name}/{part}"
-                )
+            for path, output in todo.items():
+                output(classified).write.mode("overwrite").parquet(path)
         finally:
             classified.unpersist()
 
