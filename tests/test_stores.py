@@ -141,3 +141,14 @@ def test_fan_out_reads_only_its_partition(spark, scratch):
     assert {r.target: r.rows for r in status.collect()} == {"A": 5, "B": 1, "C": 0}
     assert store.read("A").columns == ["A"]
     assert store.read("C").count() == 0
+
+
+def test_fingerprint_sees_content_not_order(spark):
+    from tickerflow.plans.publish import multiset_fingerprint
+
+    a = spark.createDataFrame([(1, "x"), (1, "x"), (2, None)], "v int, s string")
+    b = spark.createDataFrame([(2, None), (1, "x"), (1, "x")], "v int, s string").repartition(3)
+    c = spark.createDataFrame([(1, "x"), (2, None), (2, None)], "v int, s string")
+    assert multiset_fingerprint(a) == multiset_fingerprint(b)
+    assert multiset_fingerprint(a)[0] == multiset_fingerprint(c)[0]
+    assert multiset_fingerprint(a) != multiset_fingerprint(c)
