@@ -71,11 +71,13 @@ def test_full_load_raises_after_trying_all(spark, sf001):
 
 
 def test_lenient_load_accounts_for_every_row(spark, sf001):
+    from tickerflow.functions.dates import ntz_literal
     from tickerflow.operators import positioning
 
     reports = read_table(spark, sf001, "cot_reports")
     kept = ingest.ingest_cot_lenient(spark, sf001).count()
     quarantined = positioning.unparseable_reports(reports).count()
     dated = positioning.with_report_time(reports, lenient=True).filter(F.col("date").isNotNull())
-    outside = dated.filter(~F.col("date").between(positioning.REPORT_START, positioning.REPORT_END)).count()
+    in_range = F.col("date").between(ntz_literal(positioning.REPORT_START), ntz_literal(positioning.REPORT_END))
+    outside = dated.filter(~in_range).count()
     assert kept + quarantined + outside == reports.count()

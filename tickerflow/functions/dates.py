@@ -8,6 +8,8 @@ impossible date. Strict parsers raise on bad text; lenient ones give NULL.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -51,3 +53,18 @@ def midnight_timestamp(c: Column | str, lenient: bool = False) -> Column:
     This is the key that lets daily prices join report timestamps exactly.
     """
     return text_date(c, lenient).cast("timestamp_ntz")
+
+
+def ntz_literal(value: dt.datetime) -> Column:
+    """A zone-less timestamp literal.
+
+    ``F.lit`` of a Python datetime makes a session-time-zone timestamp, whose
+    comparison with a zone-less column shifts by the zone offset; going through
+    ISO text keeps the wall-clock value exact in any zone.
+    """
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
+def date_literal(value: dt.date) -> Column:
+    """A date literal, independent of the session and machine time zones."""
+    return F.lit(value.isoformat()).cast("date")

@@ -7,7 +7,13 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickerflow.functions.dates import midnight_timestamp, report_timestamp, text_date
+from tickerflow.functions.dates import (
+    date_literal,
+    midnight_timestamp,
+    ntz_literal,
+    report_timestamp,
+    text_date,
+)
 from tickerflow.functions.missing import normalize_nans
 from tickerflow.functions.positions import (
     COMMERCIAL_SPREAD,
@@ -51,7 +57,7 @@ def positions_in_range(
     revisions are all kept. Bad date text raises unless ``lenient``.
     """
     dated = with_report_time(reports, lenient)
-    return dated.filter(F.col("date").between(F.lit(start), F.lit(end))).select(
+    return dated.filter(F.col("date").between(ntz_literal(start), ntz_literal(end))).select(
         "contract",
         F.col("date").cast("timestamp_ntz").alias("date"),
         *POSITION_COLUMNS,
@@ -70,7 +76,7 @@ def pair_history(bars: DataFrame, pair: str = "BTCUSD", start: dt.date = CRYPTO_
 
     The date text is kept as sent; it is compared as a date.
     """
-    rows = bars.filter((F.col("pair") == pair) & (text_date("date") >= F.lit(start)))
+    rows = bars.filter((F.col("pair") == pair) & (text_date("date") >= date_literal(start)))
     return normalize_nans(rows)
 
 

@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickerflow.functions.dates import text_date
+from tickerflow.functions.dates import date_literal, text_date
 from tickerflow.functions.missing import is_missing
 
 
@@ -24,7 +24,7 @@ def filter_valid(df: DataFrame, column: str = "sentiment") -> DataFrame:
 
 def filter_date_range(df: DataFrame, start: dt.date, end: dt.date, column: str = "date") -> DataFrame:
     """Rows whose 'YYYY-MM-DD' text ``column`` lies in [start, end]; NULL dates are left out."""
-    return df.filter(text_date(column).between(F.lit(start), F.lit(end)))
+    return df.filter(text_date(column).between(date_literal(start), date_literal(end)))
 
 
 def quoted(name: str) -> str:
