@@ -99,3 +99,17 @@ def test_first_fetched_article_is_order_independent(spark, sf001):
     assert sorted(a.collect()) == sorted(b.collect())
     again = winners(a, ["news_id"], first_fetched_order())
     assert sorted(again.collect()) == sorted(a.collect())
+
+
+def test_symbol_series_names_columns_after_the_symbol(spark):
+    long_form = spark.createDataFrame(
+        [("BRK.B", D(2024, 1, 2), 10.0, 5, 0.5), ("AAPL", D(2024, 1, 2), 1.0, 7, None)],
+        "symbol string, date date, close double, volume bigint, sentiment double",
+    )
+    pv = series.price_volume_series(long_form, "BRK.B")
+    assert pv.columns == ["Date", "BRK.B", "BRK.B_vol"]
+    row = pv.select(F.col(series.quoted("BRK.B")), F.col(series.quoted("BRK.B_vol"))).first()
+    assert (row[0], row[1]) == (10.0, 5)
+    ps = series.price_sentiment_series(long_form, "AAPL")
+    assert ps.columns == ["date", "AAPL", "sentiment"]
+    assert ps.first().sentiment is None
