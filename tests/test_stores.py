@@ -152,3 +152,15 @@ def test_fingerprint_sees_content_not_order(spark):
     assert multiset_fingerprint(a) == multiset_fingerprint(b)
     assert multiset_fingerprint(a)[0] == multiset_fingerprint(c)[0]
     assert multiset_fingerprint(a) != multiset_fingerprint(c)
+
+
+def test_filters_reach_the_sql_scan(spark, sf001):
+    from tickerflow.functions.missing import normalize_nans
+    from tickerflow.sources.tables import read_table
+
+    store = _derby(spark)
+    store.create(normalize_nans(read_table(spark, sf001, "daily_bars")), "bars")
+    df = store.read("bars", partition_column="volume").filter(F.col("volume") > 1000)
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    assert "GreaterThan(volume,1000)" in plan
+    assert df.count() == read_table(spark, sf001, "daily_bars").filter(F.col("volume") > 1000).count()
