@@ -53,3 +53,30 @@ def test_merge_rewrites_only_touched_buckets(spark, sf001, scratch):
     assert len([n for n in os.listdir(f"{scratch}/t/v=000002") if n.startswith("tf_bucket=")]) == 1
     expected = versions.latest_bars(bars)
     assert rows_of(table.current(bars.schema).collect()) == rows_of(expected.collect())
+
+
+def _before_shuffle(plan: str, marker: str) -> bool:
+    """True when ``marker`` appears below (is computed before) the first shuffle."""
+    lines = plan.splitlines()
+    shuffles = [i for i, line in enumerate(lines) if "Exchange hashpartitioning" in line]
+    marks = [i for i, line in enumerate(lines) if marker in line]
+    return bool(shuffles) and any(i > shuffles[0] for i in marks)
+
+
+def test_per_symbol_summaries_combine_before_the_shuffle(spark, sf001):
+    from tickerflow.plans import sentiment, summaries
+
+    cases = [
+        (prices.rows_per_symbol(spark, sf001), "partial_count"),
+        (prices.price_coverage_report(spark, sf001), "partial_"),
+        (sentiment.mean_sentiment(spark, sf001), "partial_avg"),
+        (summaries.approx_close_quantiles(spark, sf001), "partial_percentile_approx"),
+        (summaries.approx_distinct_news_symbols(spark, sf001), "partial_approx_count_distinct"),
+    ]
+    for df, marker in cases:
+        assert _before_shuffle(_plan(df), marker), _plan(df)
+
+
+def test_rank_filters_limit_rows_before_the_shuffle(spark, sf001):
+    for df in (prices.row_at_position(spark, sf001), versions.dedupe_news_items(spark, sf001)):
+        assert _before_shuffle(_plan(df), "WindowGroupLimit"), _plan(df)
