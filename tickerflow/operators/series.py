@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickerflow.functions.dates import date_literal, text_date
@@ -77,3 +77,35 @@ def wide_panel(
         .agg(F.first(value))
         .orderBy(key)
     )
+
+
+def next_day_returns(prices: DataFrame) -> DataFrame:
+    """(symbol, date, next_return): close-to-close return to the symbol's next trading day.
+
+    ``prices`` holds one close per (symbol, date). The return is NULL for the last
+    day, or when either close is NULL or the first is zero. The window orders
+    one symbol's days, so its size follows the length of the series, not the
+    number of raw rows.
+    """
+    following = Window.partitionBy("symbol").orderBy("date")
+    nxt = F.lead("close").over(following)
+    ret = F.when(F.col("close") != 0, nxt / F.col("close") - 1)
+    return prices.select("symbol", "date", ret.alias("next_return"))
+
+
+def correlation_by_symbol(pairs: DataFrame, x: str, y: str, min_pairs: int = 3) -> DataFrame:
+    """(symbol, n, correlation): Pearson correlation of ``x`` and ``y`` per symbol.
+
+    Only rows with both values count. The correlation is NULL with fewer than
+    ``min_pairs`` pairs or when either side does not vary. It is a partial
+    aggregate (co-moments merged across partitions).
+    """
+    both = pairs.filter(F.col(x).isNotNull() & F.col(y).isNotNull())
+    stats = both.groupBy("symbol").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.corr(x, y).alias("_corr"),
+        F.stddev_samp(x).alias("_sx"),
+        F.stddev_samp(y).alias("_sy"),
+    )
+    varies = (F.col("n") >= min_pairs) & (F.col("_sx") > 0) & (F.col("_sy") > 0)
+    return stats.select("symbol", "n", F.when(varies, F.col("_corr")).alias("correlation"))

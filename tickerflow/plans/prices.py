@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tickerflow.functions.missing import normalize_nans
 from tickerflow.operators import audit, ranking, series, universe
@@ -253,3 +254,52 @@ NORMALIZE_MISSING_PRICES_SQL = f"""
 SELECT symbol, date, {", ".join(_nan_as_null_sql(c) for c in PRICE_COLUMNS)}, volume, ingested_at
 FROM daily_bars
 """
+
+
+def sentiment_return_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per symbol, how a day's news sentiment relates to the next trading day's return.
+
+    Daily sentiment is the mean of the history's valid (non-NULL, non-NaN)
+    sentiment values for the symbol and day; returns come from the latest version
+    of each daily bar. One row per symbol with at least one day having both:
+    symbol, n (such days) and their Pearson correlation (NULL below three days
+    or without variation).
+    """
+    history = series.filter_valid(_history(spark, data_dir), "sentiment")
+    daily = history.groupBy("symbol", "date").agg(F.avg("sentiment").alias("sentiment"))
+    returns = series.next_day_returns(latest_bars(_bars(spark, data_dir)).select("symbol", "date", "close"))
+    pairs = daily.join(returns, on=["symbol", "date"], how="inner")
+    return series.correlation_by_symbol(pairs, "sentiment", "next_return")
+
+
+SENTIMENT_RETURN_CORRELATION_SQL = f"""
+WITH daily AS (
+  SELECT symbol, date, avg(sentiment) AS sentiment FROM sentiment_history
+  WHERE isfinite(sentiment) OR isinf(sentiment) GROUP BY symbol, date
+), latest AS (
+  SELECT symbol, date, CASE WHEN isfinite(close) OR isinf(close) THEN close END AS close FROM (
+    SELECT *, row_number() OVER (
+      PARTITION BY symbol, date
+      ORDER BY ingested_at DESC NULLS LAST,
+        CASE WHEN isfinite(close) OR isinf(close) THEN close END DESC NULLS LAST,
+        CASE WHEN isfinite(adj_close) OR isinf(adj_close) THEN adj_close END DESC NULLS LAST,
+        CASE WHEN isfinite(open) OR isinf(open) THEN open END DESC NULLS LAST,
+        CASE WHEN isfinite(high) OR isinf(high) THEN high END DESC NULLS LAST,
+        CASE WHEN isfinite(low) OR isinf(low) THEN low END DESC NULLS LAST,
+        volume DESC NULLS LAST) AS rn
+    FROM daily_bars)
+  WHERE rn = 1
+), returns AS (
+  SELECT symbol, date,
+         CASE WHEN close <> 0 THEN lead(close) OVER (PARTITION BY symbol ORDER BY date) / close - 1 END
+           AS next_return
+  FROM latest
+), pairs AS (
+  SELECT d.symbol, d.sentiment, r.next_return FROM daily d JOIN returns r USING (symbol, date)
+  WHERE d.sentiment IS NOT NULL AND r.next_return IS NOT NULL
+)
+SELECT symbol, count(*) AS n,
+       CASE WHEN count(*) >= 3 AND stddev_samp(sentiment) > 0 AND stddev_samp(next_return) > 0
+            THEN corr(sentiment, next_return) END AS correlation
+FROM pairs GROUP BY symbol
+"""
