@@ -190,12 +190,16 @@ class JdbcStore:
             writer = writer.option(k, v)
         return writer
 
+    # How the supported databases report a missing table.
+    _MISSING_TABLE = ("does not exist", "doesn't exist", "not found", "invalid object name")
+
     def exists(self, name: str) -> bool:
+        query = f"SELECT 1 FROM {self._qualified(name)} WHERE 1 = 0"
         try:
-            self._reader().option("query", f"SELECT 1 FROM {self._qualified(name)} WHERE 1 = 0").load()
+            self._reader().option("query", query).load()
             return True
         except Exception as err:
-            if "does not exist" in str(err) or "not found" in str(err).lower() or "doesn't exist" in str(err):
+            if any(text in str(err).lower() for text in self._MISSING_TABLE):
                 return False
             raise
 
