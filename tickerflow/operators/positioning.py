@@ -106,34 +106,42 @@ def asof_daily_join(
     reports: DataFrame,
     value: str = COMMERCIAL_SPREAD,
     name: str = "btc_com_spread",
+    by: str | None = None,
 ) -> DataFrame:
     """Each daily price row with the latest report dated on or before its day.
 
     ``prices`` has a midnight ``date`` timestamp; ``reports`` has ``date``,
-    ``fetched_at`` and ``value``. Reports sharing a timestamp are reduced to one:
-    latest ``fetched_at``, then larger ``value`` (NULL last).
+    ``fetched_at`` and ``value``; with ``by``, both carry that instrument key and
+    rows only match within an instrument. Reports sharing a timestamp are reduced
+    to one: latest ``fetched_at``, then larger ``value`` (NULL last).
 
     Spark has no as-of join, and a range condition would plan as a nested loop.
-    Instead each report is turned into the days it governs — from its own day (the
-    next day when stamped after midnight) up to the day before the next report,
-    the last one running to the latest price day — and prices equi-join that
-    day table. The day table grows with the calendar span, not with the data, and
-    the large price side is never sorted or gathered into one partition.
+    Instead each report is turned into the days it governs — from its own day
+    (the next day when stamped after midnight) up to the day before the next
+    report, the last one running to the instrument's latest price day — and
+    prices equi-join that day table. The day table grows with the calendar span,
+    not with the data, and the large price side is never sorted or gathered.
     """
-    by_time = Window.partitionBy("date").orderBy(
+    keys = [by] if by else []
+    by_time = Window.partitionBy(*keys, "date").orderBy(
         F.col("fetched_at").desc_nulls_last(), F.col(value).desc_nulls_last()
     )
     winners = (
         reports.filter(F.col("date").isNotNull())
         .withColumn("_rank", F.row_number().over(by_time))
         .filter(F.col("_rank") == 1)
-        .select(F.col("date").alias("report_date"), F.col(value).alias(name))
+        .select(*keys, F.col("date").alias("report_date"), F.col(value).alias(name))
     )
-    # The latest price day, as a scalar subquery rather than a joined row.
-    last_day = prices.agg(F.max(F.to_date("date"))).scalar()
-    # One contract's reports are a few per week, so ordering them in one window
+    if by:
+        last_days = prices.groupBy(by).agg(F.max(F.to_date("date")).alias("_last_day"))
+        winners = winners.join(last_days, on=by, how="inner")
+        last_day = F.col("_last_day")
+    else:
+        # The latest price day, as a scalar subquery rather than a joined row.
+        last_day = prices.agg(F.max(F.to_date("date"))).scalar()
+    # An instrument's reports are a few per week, so ordering them in one window
     # partition stays small whatever the size of the price side.
-    following = Window.orderBy("report_date")
+    following = Window.partitionBy(*keys).orderBy("report_date")
     day = F.to_date("report_date")
     first_covered = F.when(F.col("report_date") == day.cast("timestamp_ntz"), day).otherwise(
         F.date_add(day, 1)
@@ -149,6 +157,7 @@ def asof_daily_join(
         .withColumn("_last", last_covered)
         .filter(F.col("_first") <= F.col("_last"))
         .select(
+            *keys,
             F.explode(F.sequence("_first", "_last")).alias("_day"),
             "report_date",
             name,
@@ -156,7 +165,7 @@ def asof_daily_join(
     )
     return (
         prices.withColumn("_day", F.to_date("date"))
-        .join(governed, on="_day", how="left")
+        .join(governed, on=[*keys, "_day"], how="left")
         .select(*[c for c in prices.columns], "report_date", name)
     )
 
