@@ -164,3 +164,14 @@ def test_filters_reach_the_sql_scan(spark, sf001):
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "GreaterThan(volume,1000)" in plan
     assert df.count() == read_table(spark, sf001, "daily_bars").filter(F.col("volume") > 1000).count()
+
+
+def test_full_load_into_sql_databases(spark, data_root):
+    from tickerflow.plans import ingest
+
+    folder = f"{data_root}/sf0.001"
+    status = ingest.run_all(spark, folder, ingest.sql_warehouse(spark))
+    files = ingest.ingest_all(spark, folder)
+    assert sorted((r.dataset, r.target, r.rows, r.status) for r in status.collect()) == sorted(
+        (r.dataset, r.target, r.rows, r.status) for r in files.collect()
+    )
