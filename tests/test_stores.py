@@ -175,3 +175,13 @@ def test_full_load_into_sql_databases(spark, data_root):
     assert sorted((r.dataset, r.target, r.rows, r.status) for r in status.collect()) == sorted(
         (r.dataset, r.target, r.rows, r.status) for r in files.collect()
     )
+
+
+def test_extracts_accept_timestamps_with_fewer_digits(spark, scratch):
+    from tickerflow.schemas import schema
+
+    with open(f"{scratch}/x.csv", "w", encoding="utf-8") as f:
+        f.write("t,s\n2024-01-02 03:04:05,a\n2024-01-02 03:04:05.5,b\n2024-01-02 03:04:05.123456,\"\"\n")
+    got = read_csv_extract(spark, f"{scratch}/x.csv", schema("t timestamp_ntz, s string")).collect()
+    assert [r.t.microsecond for r in got] == [0, 500000, 123456]
+    assert [r.s for r in got] == ["a", "b", ""]

@@ -98,3 +98,12 @@ def test_feed_stream_classifies_each_response_once(spark, sf001, scratch):
     assert rows_of(got.collect()) == rows_of(expected.collect())
     records = spark.read.parquet(f"{root}/records/stock").drop("batch")
     assert rows_of(records.collect()) == rows_of(feed_plans.source_stock_prices(spark, sf001).collect())
+
+
+def test_stream_jobs_take_any_streaming_frame(spark, sf001, scratch):
+    files, land = _staged(f"{sf001}/news_items.parquet", scratch, 2)
+    _land(files, land)
+    stream = spark.readStream.schema(NEWS_ITEMS).parquet(land)
+    table = news.ingest_news_stream(spark, stream, StreamPaths(f"{scratch}/out", f"{scratch}/ckpt"))
+    expected = version_plans.dedupe_news_items(spark, sf001)
+    assert rows_of(table.current(NEWS_ITEMS).collect()) == rows_of(expected.collect())

@@ -27,6 +27,8 @@ CSV_OPTIONS = {
 }
 # Writers quote empty strings so they stay distinct from NULL (an empty unquoted field).
 CSV_WRITE_OPTIONS = {**CSV_OPTIONS, "emptyValue": '""', "quoteAll": "false"}
+# Readers accept zero to six fractional digits of a second.
+_CSV_READ_OPTIONS = {**CSV_OPTIONS, "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss[.SSSSSS]"}
 
 JSON_OPTIONS = {
     "ignoreNullFields": "false",
@@ -34,6 +36,7 @@ JSON_OPTIONS = {
     "dateFormat": "yyyy-MM-dd",
     "encoding": "UTF-8",
 }
+JSON_READ_OPTIONS = {**JSON_OPTIONS, "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]"}
 
 
 # Spark reads a quoted empty field as its ``emptyValue`` and then turns any value
@@ -46,7 +49,7 @@ _EMPTY_MARKER = "\ue000\ue001"
 def read_csv_extract(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """CSV files with a header line, read with ``schema``; malformed rows fail the scan."""
     raw = (
-        spark.read.options(**CSV_OPTIONS)
+        spark.read.options(**_CSV_READ_OPTIONS)
         .option("emptyValue", _EMPTY_MARKER)
         .option("mode", "FAILFAST")
         .schema(schema)
@@ -64,4 +67,4 @@ def read_csv_extract(spark: SparkSession, path: str, schema: StructType) -> Data
 
 def read_json_extract(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """JSON-lines files, one object per row, read with ``schema``; bad lines fail the scan."""
-    return spark.read.options(**JSON_OPTIONS).option("mode", "FAILFAST").schema(schema).json(path)
+    return spark.read.options(**JSON_READ_OPTIONS).option("mode", "FAILFAST").schema(schema).json(path)

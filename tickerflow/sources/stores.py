@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from tickerflow.functions.missing import normalize_nans
-from tickerflow.sources.extracts import JSON_OPTIONS
+from tickerflow.sources.extracts import JSON_OPTIONS, JSON_READ_OPTIONS
 from tickerflow.session import fresh_path
 from tickerflow.sources import fs
 
@@ -322,14 +322,14 @@ class DocumentStore:
         self._write(df, name, "overwrite")
 
     def read(self, name: str, schema: StructType | None = None) -> DataFrame:
-        reader = self.spark.read.options(**self._OPTIONS).option("mode", "FAILFAST")
+        reader = self.spark.read.options(**JSON_READ_OPTIONS).option("mode", "FAILFAST")
         if schema is not None:
             reader = reader.schema(schema)
         return reader.json(self.path(name))
 
     def read_many(self, names: Iterable[str], schema: StructType) -> DataFrame:
         paths = [self.path(n) for n in names]
-        return self.spark.read.options(**self._OPTIONS).schema(schema).json(*paths)
+        return self.spark.read.options(**JSON_READ_OPTIONS).schema(schema).json(*paths)
 
     def count(self, name: str) -> int:
         return self.read(name).count()

@@ -31,6 +31,16 @@ class FileFeed:
         )
 
 
+def stream_of(spark: SparkSession, source: FileFeed | DataFrame, schema) -> DataFrame:
+    """The streaming rows of ``source``: a file feed, or any streaming DataFrame
+    (e.g. a message-bus topic already parsed to ``schema``'s columns)."""
+    if isinstance(source, DataFrame):
+        if not source.isStreaming:
+            raise ValueError("expected a streaming DataFrame")
+        return source.select(*[f.name for f in schema.fields])
+    return source.read(spark, schema)
+
+
 def table_feed(data_dir: str, table: str) -> FileFeed:
     """The feed of one table file in a data folder (``<data_dir>/<table>.parquet``)."""
     return FileFeed(data_dir, f"{table}.parquet")

@@ -6,12 +6,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickerflow.schemas import FEED_RESPONSES
 from tickerflow.sources import feeds, fs
-from tickerflow.streaming.common import FileFeed, StreamPaths, run_available, table_feed
+from tickerflow.streaming.common import (
+    FileFeed,
+    StreamPaths,
+    run_available,
+    stream_of,
+    table_feed,
+)
 
 STATES = "response_id bigint, dataset string, request_key string, http_status int, state string, records int"
 
 
-def responses_stream(spark: SparkSession, feed: FileFeed, paths: StreamPaths) -> str:
+def responses_stream(spark: SparkSession, feed: FileFeed | DataFrame, paths: StreamPaths) -> str:
     """Classify arriving responses, quarantine unusable ones and route typed records.
 
     Each micro-batch is parsed once (cached for its outputs) and written to
@@ -43,7 +49,7 @@ def responses_stream(spark: SparkSession, feed: FileFeed, paths: StreamPaths) ->
             classified.unpersist()
 
     writer = (
-        feed.read(spark, FEED_RESPONSES)
+        stream_of(spark, feed, FEED_RESPONSES)
         .writeStream.foreachBatch(route)
         .option("checkpointLocation", paths.checkpoint)
     )

@@ -12,11 +12,17 @@ from tickerflow.schemas import NEWS_ITEMS
 from tickerflow.sources import fs
 from tickerflow.sources.stores import KeyedTable, VersionedTable, buckets_for
 from tickerflow.sources.tables import read_table, table_path
-from tickerflow.streaming.common import FileFeed, StreamPaths, run_available, table_feed
+from tickerflow.streaming.common import (
+    FileFeed,
+    StreamPaths,
+    run_available,
+    stream_of,
+    table_feed,
+)
 
 
 def ingest_news_stream(
-    spark: SparkSession, feed: FileFeed, paths: StreamPaths, buckets: int = 16
+    spark: SparkSession, feed: FileFeed | DataFrame, paths: StreamPaths, buckets: int = 16
 ) -> KeyedTable:
     """Store each arriving article once per news_id, keeping the first one fetched.
 
@@ -33,7 +39,7 @@ def ingest_news_stream(
     def merge(batch: DataFrame, batch_id: int) -> None:
         table.merge(batch, first_fetched_articles)
 
-    stream = feed.read(spark, NEWS_ITEMS)
+    stream = stream_of(spark, feed, NEWS_ITEMS)
     writer = stream.writeStream.foreachBatch(merge).option("checkpointLocation", paths.checkpoint)
     run_available(writer)
     return table
@@ -50,7 +56,7 @@ def stream_news_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sentiment_stream(
     spark: SparkSession,
-    feed: FileFeed,
+    feed: FileFeed | DataFrame,
     classes: DataFrame,
     paths: StreamPaths,
     scorer=None,
@@ -64,7 +70,7 @@ def sentiment_stream(
     """
     scorer = scorer or FunctionWordScorer()
     k = scorer.num_classes
-    stream = feed.read(spark, NEWS_ITEMS).select("symbol", "text")
+    stream = stream_of(spark, feed, NEWS_ITEMS).select("symbol", "text")
     sums = scored_rows(stream, scorer).groupBy("symbol").agg(
         F.count(F.lit(1)).alias("n"),
         *[F.sum(F.col("probs").getItem(i)).alias(f"s{i}") for i in range(k)],

@@ -7,13 +7,19 @@ from pyspark.sql import DataFrame, SparkSession
 from tickerflow.operators import positioning
 from tickerflow.plans.positioning import price_positioning, stored_reports
 from tickerflow.schemas import CRYPTO_BARS
-from tickerflow.streaming.common import FileFeed, StreamPaths, run_available, table_feed
+from tickerflow.streaming.common import (
+    FileFeed,
+    StreamPaths,
+    run_available,
+    stream_of,
+    table_feed,
+)
 
 JOINED = "date timestamp_ntz, BTC double, btc_com_spread bigint"
 
 
 def price_positioning_stream(
-    spark: SparkSession, feed: FileFeed, reports: DataFrame, paths: StreamPaths
+    spark: SparkSession, feed: FileFeed | DataFrame, reports: DataFrame, paths: StreamPaths
 ) -> str:
     """Append each arriving BTCUSD bar, joined to BT net positions of the same timestamp.
 
@@ -22,7 +28,7 @@ def price_positioning_stream(
     in its own log, so a batch replayed after a restart is not written twice.
     Returns the output folder.
     """
-    bars = feed.read(spark, CRYPTO_BARS)
+    bars = stream_of(spark, feed, CRYPTO_BARS)
     joined = price_positioning(positioning.pair_history(bars), reports)
     writer = (
         joined.writeStream.format("parquet")
