@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tickerflow.functions.missing import normalize_nans
 from tickerflow.operators import audit, ranking, series, universe
 from tickerflow.operators.versions import bar_order, winners
+from tickerflow.plans.sql import nan_as_null
 from tickerflow.sources.tables import read_table
 
 BAR_ORDER_COLUMNS = [
@@ -247,7 +248,7 @@ def normalize_missing_prices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _nan_as_null_sql(c: str) -> str:
-    return f"CASE WHEN isfinite({c}) OR isinf({c}) THEN {c} END AS {c}"
+    return f"{nan_as_null(c)} AS {c}"
 
 
 NORMALIZE_MISSING_PRICES_SQL = f"""

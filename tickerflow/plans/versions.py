@@ -17,6 +17,7 @@ from tickerflow.operators.versions import (
 from tickerflow.session import fresh_path
 from tickerflow.sources import fs
 from tickerflow.sources.stores import FileStore, KeyedTable, buckets_for
+from tickerflow.plans.sql import nan_as_null
 from tickerflow.sources.tables import read_table, table_path
 
 
@@ -101,20 +102,18 @@ def dedupe_news_items(spark: SparkSession, data_dir: str) -> DataFrame:
     return first_fetched_articles(read_table(spark, data_dir, "news_items"))
 
 
-def _nan_as_null(c: str) -> str:
-    return f"CASE WHEN isfinite({c}) OR isinf({c}) THEN {c} END"
 
 
 UPSERT_DAILY_BARS_SQL = f"""
-SELECT symbol, date, {_nan_as_null("open")} AS open, {_nan_as_null("high")} AS high,
-       {_nan_as_null("low")} AS low, {_nan_as_null("close")} AS close,
-       {_nan_as_null("adj_close")} AS adj_close, volume, ingested_at
+SELECT symbol, date, {nan_as_null("open")} AS open, {nan_as_null("high")} AS high,
+       {nan_as_null("low")} AS low, {nan_as_null("close")} AS close,
+       {nan_as_null("adj_close")} AS adj_close, volume, ingested_at
 FROM (
   SELECT *, row_number() OVER (
     PARTITION BY symbol, date
-    ORDER BY ingested_at DESC NULLS LAST, {_nan_as_null("close")} DESC NULLS LAST,
-             {_nan_as_null("adj_close")} DESC NULLS LAST, {_nan_as_null("open")} DESC NULLS LAST,
-             {_nan_as_null("high")} DESC NULLS LAST, {_nan_as_null("low")} DESC NULLS LAST,
+    ORDER BY ingested_at DESC NULLS LAST, {nan_as_null("close")} DESC NULLS LAST,
+             {nan_as_null("adj_close")} DESC NULLS LAST, {nan_as_null("open")} DESC NULLS LAST,
+             {nan_as_null("high")} DESC NULLS LAST, {nan_as_null("low")} DESC NULLS LAST,
              volume DESC NULLS LAST) AS rn
   FROM daily_bars)
 WHERE rn = 1
@@ -139,14 +138,14 @@ WHERE rn = 1
 
 UPSERT_INCOME_REPORTS_SQL = f"""
 SELECT symbol, date, period, calendar_year, reported_currency, filling_date, accepted_date,
-       revenue, cost_of_revenue, operating_income, net_income, {_nan_as_null("eps")} AS eps,
+       revenue, cost_of_revenue, operating_income, net_income, {nan_as_null("eps")} AS eps,
        weighted_average_shs_out, link
 FROM (
   SELECT *, row_number() OVER (
     PARTITION BY symbol, date
     ORDER BY accepted_date DESC NULLS LAST, revenue DESC NULLS LAST, net_income DESC NULLS LAST,
              operating_income DESC NULLS LAST, cost_of_revenue DESC NULLS LAST,
-             {_nan_as_null("eps")} DESC NULLS LAST, link ASC NULLS FIRST) AS rn
+             {nan_as_null("eps")} DESC NULLS LAST, link ASC NULLS FIRST) AS rn
   FROM income_reports)
 WHERE rn = 1
 """
