@@ -88,8 +88,11 @@ class FileStore:
             return result
         wanted = self.spark.createDataFrame([(n,) for n in todo], f"{self.PARTITION} string")
         rows = df.withColumn(self.PARTITION, F.col(key)).join(wanted, self.PARTITION, "left_semi")
+        # Group each target's rows into few tasks so it gets few files; adaptive
+        # execution splits a target too large for one task and merges small ones.
         (
-            rows.write.mode("overwrite")
+            rows.hint("rebalance", self.PARTITION)
+            .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(self.PARTITION)
             .parquet(self.root)
@@ -375,7 +378,7 @@ def write_per_key(
             statuses.append((k, n, "ok"))
         return spark.createDataFrame(statuses, STATUS_SCHEMA)
     stage = fresh_path(spark, "fan-out")
-    df.write.partitionBy(key).parquet(stage)
+    df.hint("rebalance", key).write.partitionBy(key).parquet(stage)
     staged = spark.read.schema(df.schema).parquet(stage)
     counts = {r[key]: r["n"] for r in staged.groupBy(key).agg(F.count(F.lit(1)).alias("n")).collect()}
 
@@ -572,10 +575,10 @@ class KeyedTable(VersionedTable):
         if existing:
             old = self.spark.read.schema(batch.schema).parquet(*existing)
             rows = old.withColumn(self.BUCKET, self._bucket()).unionByName(keyed)
-        # One task per bucket writes it, so each bucket of a version is one file.
+        # Few tasks per bucket write it, so each bucket of a version has few files.
         (
             select_winners(rows)
-            .repartition(self.BUCKET)
+            .hint("rebalance", self.BUCKET)
             .write.mode("errorifexists")
             .partitionBy(self.BUCKET)
             .parquet(self._version_path(self._next_version()))
