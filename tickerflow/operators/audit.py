@@ -58,7 +58,8 @@ def price_coverage(bars: DataFrame, symbols: DataFrame, listings: DataFrame) ->
     """Coverage audit per universe symbol.
 
     rows (repeats counted), days (distinct dates), first and last date, closes
-    missing as NULL or NaN, and whether the symbol is listed.
+    missing as NULL or NaN, and whether the symbol is listed. ``listings`` must
+    hold each symbol at most once.
     """
     stats = (
         restrict_to_universe(bars.select("symbol", "date", "close"), symbols)
@@ -71,7 +72,8 @@ def price_coverage(bars: DataFrame, symbols: DataFrame, listings: DataFrame) ->
             F.count(F.when(is_missing("close"), True)).alias("missing_close"),
         )
     )
-    listed = listings.select("symbol", F.lit(True).alias("_listed")).distinct()
+    # Listings hold each symbol once, so this join cannot repeat universe rows.
+    listed = listings.select("symbol", F.lit(True).alias("_listed"))
     return (
         symbols.join(stats, "symbol", "left")
         .join(listed, "symbol", "left")
