@@ -87,3 +87,34 @@ def price_coverage(bars: DataFrame, symbols: DataFrame, listings: DataFrame) ->
             F.coalesce("_listed", F.lit(False)).alias("listed"),
         )
     )
+
+
+def news_coverage(news: DataFrame, symbols: DataFrame, late_after: str = "1 day") -> DataFrame:
+    """News audit per universe symbol.
+
+    articles (rows, repeats counted), distinct article ids, first and last
+    publication time, articles fetched more than ``late_after`` after publication,
+    and articles with NULL or empty text. Symbols without news get zeros.
+    """
+    late = F.col("fetched_at") > F.col("published_at") + F.expr(f"INTERVAL {late_after}")
+    missing = F.col("text").isNull() | (F.length("text") == 0)
+    stats = (
+        restrict_to_universe(news.select("symbol", "news_id", "published_at", "fetched_at", "text"), symbols)
+        .groupBy("symbol")
+        .agg(
+            F.count(F.lit(1)).alias("articles"),
+            F.count_distinct("news_id").alias("distinct_articles"),
+            F.min("published_at").alias("first_published"),
+            F.max("published_at").alias("last_published"),
+            F.count(F.when(late, True)).alias("late_articles"),
+            F.count(F.when(missing, True)).alias("missing_text"),
+        )
+    )
+    counts = ["articles", "distinct_articles", "late_articles", "missing_text"]
+    return symbols.join(stats, "symbol", "left").select(
+        "symbol",
+        *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in counts[:2]],
+        "first_published",
+        "last_published",
+        *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in counts[2:]],
+    )

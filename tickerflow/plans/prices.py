@@ -304,3 +304,22 @@ SELECT symbol, count(*) AS n,
             THEN corr(sentiment, next_return) END AS correlation
 FROM pairs GROUP BY symbol
 """
+
+
+def news_coverage_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Audit each watch-list symbol's news: volume, span, late arrivals and empty texts."""
+    news = read_table(spark, data_dir, "news_items")
+    return audit.news_coverage(news, _symbols(spark, data_dir))
+
+
+NEWS_COVERAGE_REPORT_SQL = """
+SELECT u.symbol,
+       CAST(count(n.symbol) AS BIGINT) AS articles,
+       CAST(count(DISTINCT n.news_id) AS BIGINT) AS distinct_articles,
+       min(n.published_at) AS first_published, max(n.published_at) AS last_published,
+       CAST(count(n.symbol) FILTER (WHERE n.fetched_at > n.published_at + INTERVAL 1 DAY) AS BIGINT)
+         AS late_articles,
+       CAST(count(n.symbol) FILTER (WHERE n.text IS NULL OR length(n.text) = 0) AS BIGINT) AS missing_text
+FROM (SELECT DISTINCT symbol FROM watchlist) u LEFT JOIN news_items n ON n.symbol = u.symbol
+GROUP BY u.symbol
+"""
