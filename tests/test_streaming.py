@@ -107,3 +107,18 @@ def test_stream_jobs_take_any_streaming_frame(spark, sf001, scratch):
     table = news.ingest_news_stream(spark, stream, StreamPaths(f"{scratch}/out", f"{scratch}/ckpt"))
     expected = version_plans.dedupe_news_items(spark, sf001)
     assert rows_of(table.current(NEWS_ITEMS).collect()) == rows_of(expected.collect())
+
+
+def test_writers_run_on_a_continuous_trigger(spark, sf001, scratch):
+    files, land = _staged(f"{sf001}/feed_responses.parquet", scratch, 2)
+    _land(files, land)
+    paths = StreamPaths(f"{scratch}/out", f"{scratch}/ckpt")
+    query = feeds.responses_writer(spark, FileFeed(land, "*.parquet"), paths).trigger(
+        processingTime="1 second"
+    ).start()
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    got = feeds.read_states(spark, paths.output)
+    assert rows_of(got.collect()) == rows_of(feed_plans.parse_feed_responses(spark, sf001).collect())

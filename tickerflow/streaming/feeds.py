@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamWriter
 
 from tickerflow.schemas import FEED_RESPONSES
 from tickerflow.sources import feeds, fs
@@ -17,15 +18,8 @@ from tickerflow.streaming.common import (
 STATES = "response_id bigint, dataset string, request_key string, http_status int, state string, records int"
 
 
-def responses_stream(spark: SparkSession, feed: FileFeed | DataFrame, paths: StreamPaths) -> str:
-    """Classify arriving responses, quarantine unusable ones and route typed records.
-
-    Each micro-batch is parsed once (cached for its outputs) and written to
-    folders named after the batch id. A batch replayed after a restart finds its
-    committed folders and skips them (and rewrites one an interrupted attempt
-    left uncommitted), so no response is recorded twice.
-    Returns the output root: ``states/``, ``quarantine/`` and ``records/<dataset>/``.
-    """
+def responses_writer(spark: SparkSession, feed: FileFeed | DataFrame, paths: StreamPaths) -> DataStreamWriter:
+    """The response-routing stream, ready to start with any trigger (see below)."""
     root = paths.output
 
     def route(batch: DataFrame, batch_id: int) -> None:
@@ -48,13 +42,25 @@ def responses_stream(spark: SparkSession, feed: FileFeed | DataFrame, paths: Str
         finally:
             classified.unpersist()
 
-    writer = (
+    return (
         stream_of(spark, feed, FEED_RESPONSES)
         .writeStream.foreachBatch(route)
         .option("checkpointLocation", paths.checkpoint)
     )
-    run_available(writer)
-    return root
+
+
+def responses_stream(spark: SparkSession, feed: FileFeed | DataFrame, paths: StreamPaths) -> str:
+    """Classify arriving responses, quarantine unusable ones and route typed records.
+
+    Each micro-batch is parsed once (cached for its outputs) and written to
+    folders named after the batch id. A batch replayed after a restart finds its
+    committed folders and skips them (and rewrites one an interrupted attempt
+    left uncommitted), so no response is recorded twice.
+    Processes what has arrived, then stops. Returns the output root: ``states/``,
+    ``quarantine/`` and ``records/<dataset>/``.
+    """
+    run_available(responses_writer(spark, feed, paths))
+    return paths.output
 
 
 def read_states(spark: SparkSession, root: str) -> DataFrame:

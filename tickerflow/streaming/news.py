@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
 from tickerflow.functions.scoring import FunctionWordScorer, argmax
 from tickerflow.operators.sentiment import scored_rows, with_label
@@ -21,6 +22,24 @@ from tickerflow.streaming.common import (
 )
 
 
+def news_store_writer(
+    spark: SparkSession, feed: FileFeed | DataFrame, paths: StreamPaths, buckets: int = 16
+) -> tuple[DataStreamWriter, KeyedTable]:
+    """The article-store stream, ready to start with any trigger, and its table.
+
+    See :func:`ingest_news_stream` for what it does; start it continuously with
+    e.g. ``writer.trigger(processingTime="1 minute").start()``.
+    """
+    table = KeyedTable(spark, paths.output, keys=("news_id",), buckets=buckets)
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        table.merge(batch, first_fetched_articles)
+
+    stream = stream_of(spark, feed, NEWS_ITEMS)
+    writer = stream.writeStream.foreachBatch(merge).option("checkpointLocation", paths.checkpoint)
+    return writer, table
+
+
 def ingest_news_stream(
     spark: SparkSession, feed: FileFeed | DataFrame, paths: StreamPaths, buckets: int = 16
 ) -> KeyedTable:
@@ -32,15 +51,9 @@ def ingest_news_stream(
     repeated article or a late one all leave the same table. Late articles are
     never dropped: no watermark limits how old a row may be. ``buckets`` sizes a
     new store (aim for a few hundred megabytes per bucket); an existing store
-    keeps its own count.
+    keeps its own count. Processes what has arrived, then stops.
     """
-    table = KeyedTable(spark, paths.output, keys=("news_id",), buckets=buckets)
-
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        table.merge(batch, first_fetched_articles)
-
-    stream = stream_of(spark, feed, NEWS_ITEMS)
-    writer = stream.writeStream.foreachBatch(merge).option("checkpointLocation", paths.checkpoint)
+    writer, table = news_store_writer(spark, feed, paths, buckets)
     run_available(writer)
     return table
 
@@ -54,19 +67,16 @@ def stream_news_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.current(NEWS_ITEMS)
 
 
-def sentiment_stream(
+def sentiment_writer(
     spark: SparkSession,
     feed: FileFeed | DataFrame,
     classes: DataFrame,
     paths: StreamPaths,
     scorer=None,
-) -> VersionedTable:
-    """Keep each symbol's sentiment class current as articles stream in.
+) -> tuple[DataStreamWriter, VersionedTable]:
+    """The live-sentiment stream, ready to start with any trigger, and its result table.
 
-    Running per-symbol sums of class probabilities and row counts are streaming
-    aggregation state, kept in the checkpoint and restored on restart. After
-    every micro-batch the class of every symbol (largest mean probability, ties
-    to the smallest id) replaces the result table.
+    See :func:`sentiment_stream` for what it does.
     """
     scorer = scorer or FunctionWordScorer()
     k = scorer.num_classes
@@ -87,6 +97,25 @@ def sentiment_stream(
         .foreachBatch(publish)
         .option("checkpointLocation", paths.checkpoint)
     )
+    return writer, table
+
+
+def sentiment_stream(
+    spark: SparkSession,
+    feed: FileFeed | DataFrame,
+    classes: DataFrame,
+    paths: StreamPaths,
+    scorer=None,
+) -> VersionedTable:
+    """Keep each symbol's sentiment class current as articles stream in.
+
+    Running per-symbol sums of class probabilities and row counts are streaming
+    aggregation state, kept in the checkpoint and restored on restart. After
+    every micro-batch the class of every symbol (largest mean probability, ties
+    to the smallest id) replaces the result table. Processes what has arrived,
+    then stops.
+    """
+    writer, table = sentiment_writer(spark, feed, classes, paths, scorer)
     run_available(writer)
     return table
 

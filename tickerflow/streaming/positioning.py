@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamWriter
 
 from tickerflow.operators import positioning
 from tickerflow.plans.positioning import price_positioning, stored_reports
@@ -18,6 +19,20 @@ from tickerflow.streaming.common import (
 JOINED = "date timestamp_ntz, BTC double, btc_com_spread bigint"
 
 
+def price_positioning_writer(
+    spark: SparkSession, feed: FileFeed | DataFrame, reports: DataFrame, paths: StreamPaths
+) -> DataStreamWriter:
+    """The flagship-join stream, ready to start with any trigger (see below)."""
+    bars = stream_of(spark, feed, CRYPTO_BARS)
+    joined = price_positioning(positioning.pair_history(bars), reports)
+    return (
+        joined.writeStream.format("parquet")
+        .option("path", paths.output)
+        .option("checkpointLocation", paths.checkpoint)
+        .outputMode("append")
+    )
+
+
 def price_positioning_stream(
     spark: SparkSession, feed: FileFeed | DataFrame, reports: DataFrame, paths: StreamPaths
 ) -> str:
@@ -26,17 +41,9 @@ def price_positioning_stream(
     Reports are a static table joined to every micro-batch (a stream-static left
     join keeps every price row). The Parquet file sink records committed batches
     in its own log, so a batch replayed after a restart is not written twice.
-    Returns the output folder.
+    Processes what has arrived, then stops; returns the output folder.
     """
-    bars = stream_of(spark, feed, CRYPTO_BARS)
-    joined = price_positioning(positioning.pair_history(bars), reports)
-    writer = (
-        joined.writeStream.format("parquet")
-        .option("path", paths.output)
-        .option("checkpointLocation", paths.checkpoint)
-        .outputMode("append")
-    )
-    run_available(writer)
+    run_available(price_positioning_writer(spark, feed, reports, paths))
     return paths.output
 
 
