@@ -18,7 +18,15 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import (
+    DateType,
+    IntegerType,
+    LongType,
+    ShortType,
+    StringType,
+    StructField,
+    StructType,
+)
 
 from tickerflow.functions.missing import normalize_nans
 from tickerflow.sources.extracts import JSON_OPTIONS, JSON_READ_OPTIONS
@@ -249,6 +257,15 @@ class JdbcStore:
             df = df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
         return df
 
+    def range_column(self, name: str) -> str | None:
+        """A column that can split the table into parallel ranges: its first
+        integral or date column (Spark cannot range-split zone-less timestamps)."""
+        columns = self._reader().option("dbtable", self._qualified(name)).load().schema.fields
+        for f in columns:
+            if isinstance(f.dataType, (IntegerType, LongType, ShortType, DateType)):
+                return f.name
+        return None
+
     def read_many(self, names: Iterable[str], schema: StructType) -> DataFrame:
         out = self.spark.createDataFrame([], schema)
         for n in names:
