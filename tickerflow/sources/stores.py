@@ -1,5 +1,6 @@
 """Targets the jobs publish to: a file warehouse, SQL databases over JDBC, and a
-document collection store.
+document collection store; plus versioned tables for results replaced as a
+whole and keyed tables for merges, and the manifest of a multi-target load.
 
 All stores share one small interface — ``exists``, ``create`` (fails if the
 target exists and leaves it unchanged), ``replace``, ``read`` and ``count`` — so
