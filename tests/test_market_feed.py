@@ -37,3 +37,18 @@ def test_recorded_responses_become_typed_records(spark, scratch):
                       "DDD": (404, "error")}
     records = feeds.typed_records(classified, feeds.RECORD_SPECS["stock"]).orderBy("pos").collect()
     assert [(r.symbol, r.pos, r.close, r.volume) for r in records] == [("AAA", 0, 1.5, 10), ("AAA", 1, 2.5, 11)]
+
+
+def test_request_url_fills_the_template(monkeypatch):
+    from tickerflow.sources.market_feed import request_url
+
+    # A made-up key for the test, read from the environment as in production.
+    monkeypatch.setenv("FEED_TEST_KEY", "k&y")
+    options = {
+        "url": "https://feed.example/{key}?from={start}&limit={limit}&key={apikey}",
+        "start": "2004-02-10",
+        "limit": "80",
+        "api_key_env": "FEED_TEST_KEY",
+    }
+    assert request_url(options, "BRK.B") == "https://feed.example/BRK.B?from=2004-02-10&limit=80&key=k%26y"
+    assert request_url(options, "A B,C").startswith("https://feed.example/A%20B,C?")

@@ -56,6 +56,23 @@ def response_id(dataset: str, key: str, requested_at: dt.datetime, attempt: int)
     return int.from_bytes(hashlib.blake2b(text, digest_size=8).digest(), "big") >> 1
 
 
+def request_url(options: dict[str, str], key: str) -> str:
+    """The HTTP request of one key: the ``url`` template with its fields filled in.
+
+    The key is percent-encoded (commas kept, for ticker lists); the API key comes
+    from the environment variable named by ``api_key_env``, never from options.
+    """
+    fields = {
+        "key": urllib.parse.quote(key, safe=","),
+        "start": options.get("start", ""),
+        "end": options.get("end", ""),
+        "limit": options.get("limit", ""),
+        "period": options.get("period", ""),
+        "apikey": urllib.parse.quote(os.environ.get(options.get("api_key_env", ""), ""), safe=""),
+    }
+    return options["url"].format(**fields)
+
+
 def fetch_file(folder: str, dataset: str, key: str) -> tuple[int, str | None]:
     path = os.path.join(folder, dataset, f"{key}.json")
     if not os.path.exists(path):
@@ -92,15 +109,7 @@ class MarketFeedReader(DataSourceReader):
         o = self.options
         if o.get("transport", "files") == "files":
             return fetch_file(o["folder"], self.dataset, key)
-        fields = {
-            "key": urllib.parse.quote(key, safe=","),
-            "start": o.get("start", ""),
-            "end": o.get("end", ""),
-            "limit": o.get("limit", ""),
-            "period": o.get("period", ""),
-            "apikey": os.environ.get(o.get("api_key_env", ""), ""),
-        }
-        return fetch_http(o["url"].format(**fields), float(o.get("timeout_seconds", "30")))
+        return fetch_http(request_url(o, key), float(o.get("timeout_seconds", "30")))
 
     def read(self, partition: FeedRequest):
         attempts = int(self.options.get("max_attempts", "4"))
