@@ -83,3 +83,39 @@ def test_classification_matches_a_strict_json_parser(spark, documents):
         for r in feeds.response_states(feeds.classify(spark.createDataFrame(rows, FEED_RESPONSES))).collect()
     }
     assert got == {i: expected_state(p) for i, p in enumerate(payloads)}
+
+
+@settings(max_examples=5, deadline=None, suppress_health_check=list(HealthCheck))
+@given(
+    rows=st.lists(
+        st.tuples(st.sampled_from(["A", "B"]), st.integers(0, 3), st.integers(0, 2),
+                  st.one_of(st.none(), st.integers(0, 5))),
+        min_size=1, max_size=25,
+    ),
+    cuts=st.lists(st.integers(0, 25), max_size=3),
+    replay=st.booleans(),
+)
+def test_keyed_merges_are_split_and_order_free(spark, tmp_path_factory, rows, cuts, replay):
+    from tickerflow.operators.versions import winners
+    from tickerflow.sources.stores import KeyedTable
+
+    schema = "k string, d int, t int, v int"
+    order = [F.col("t").desc_nulls_last(), F.col("v").desc_nulls_last()]
+
+    def pick(df):
+        return winners(df, ["k", "d"], order)
+
+    bounds = sorted({0, len(rows), *[min(c, len(rows)) for c in cuts]})
+    batches = [rows[a:b] for a, b in zip(bounds, bounds[1:]) if rows[a:b]]
+    table = KeyedTable(spark, str(tmp_path_factory.mktemp("keyed")), keys=("k", "d"), buckets=4)
+    for batch in reversed(batches):
+        table.merge(spark.createDataFrame(batch, schema), pick)
+    if replay:
+        table.merge(spark.createDataFrame(batches[0], schema), pick)
+    got = sorted(tuple(r) for r in table.current().select("k", "d", "t", "v").collect())
+    best = {}
+    for k, d, t, v in rows:
+        rank = (t, v is not None, v if v is not None else 0)
+        if (k, d) not in best or rank > best[(k, d)][0]:
+            best[(k, d)] = (rank, (k, d, t, v))
+    assert [tuple(x[1]) for x in sorted(best.values(), key=lambda x: x[1])] == got
