@@ -11,7 +11,6 @@ from __future__ import annotations
 
 import re
 import zlib
-from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -94,22 +93,20 @@ class FollowTheRegularisedLeader:
         self.n[at] += g * g
 
 
-def _train_shard(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _train_shard(rows: pd.DataFrame) -> pd.DataFrame:
     """Learn from one shard's rows in an order that does not depend on their arrival."""
+    rows = rows.sort_values(["key", "label"], kind="stable")
     examples = []
-    for batch in batches:
-        for key, text, label in zip(batch["key"], batch["text"], batch["label"]):
-            at, count = np.unique(ngram_buckets(text), return_counts=True)
-            values = np.append(count * (SCALE / max(count.sum(), 1)), 1.0)
-            examples.append((key, np.append(at, 1 << BITS), values, label))
-    if examples:
-        examples.sort(key=lambda e: e[0])
-        model = FollowTheRegularisedLeader((1 << BITS) + 1)
-        for _ in range(EPOCHS):
-            for _, at, values, label in examples:
-                model.learn(at, values, label)
-        weights = model.weights().astype(np.float32)
-        yield pd.DataFrame({"n": [len(examples)], "weights": [weights.tobytes()]})
+    for text, label in zip(rows["text"], rows["label"]):
+        at, count = np.unique(ngram_buckets(text), return_counts=True)
+        values = np.append(count * (SCALE / max(count.sum(), 1)), 1.0)
+        examples.append((np.append(at, 1 << BITS), values, label))
+    model = FollowTheRegularisedLeader((1 << BITS) + 1)
+    for _ in range(EPOCHS):
+        for example in examples:
+            model.learn(*example)
+    weights = model.weights().astype(np.float32)
+    return pd.DataFrame({"n": [len(examples)], "weights": [weights.tobytes()]})
 
 
 def train(
@@ -130,8 +127,8 @@ def train(
     examples = documents.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
     shards = stored(
         examples.select(F.xxhash64("doc_id", "text").alias("key"), "text", "label")
-        .repartition(SHARDS, "key")
-        .mapInPandas(_train_shard, "n long, weights binary"),
+        .groupBy(F.pmod("key", F.lit(SHARDS)))
+        .applyInPandas(_train_shard, "n long, weights binary"),
         "classifier",
     ).collect()
     if not shards:
