@@ -7,11 +7,11 @@ candidates, an estimate from the two sketches' union drops the unlikely ones, an
 full sets decide.
 
 Long lists are the danger: thousands of near copies, or a passage that thousands of
-unrelated documents share. Two things keep the work in proportion without losing links.
-Documents are listed under their rarest sketch values only, as many as two similar
-documents need to meet in one list. And as only connected groups are wanted, all members
-of a list are first compared with one pivot; members whose group is still different
-after that are then compared with each other.
+unrelated documents share. Documents are therefore listed under their rarest sketch
+values only, as many as two similar documents need to meet in one list. Lists of the
+same documents are then merged: every list is named after its most typical member, and
+all documents under one name are compared together, in blocks of bounded size. Only the
+links that connect groups leave a block, never all pairs.
 """
 
 from __future__ import annotations
@@ -25,7 +25,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tickerflow.llm.common import corpus_table, free_name, stored, words_of
+from tickerflow.llm.common import corpus_table, stored, words_of
 from tickerflow.llm.components import connected_components
 
 SHINGLE_WORDS = 5
@@ -35,7 +35,8 @@ SKETCH = 64
 #: Two sketches of similar documents share at least this many values; the chance of
 #: fewer is about 1e-8 for a pair at exactly the threshold and less above it.
 SHARED = 26
-PIVOT_ROUNDS = 2
+#: Most documents in a block; blocks of a larger set are compared two by two.
+BLOCK = 1000
 
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 _STIR = np.uint64(0xFF51AFD7ED558CCD)
@@ -82,7 +83,7 @@ def _least_shared(n: Column) -> Column:
 
 
 def _listed(classes: DataFrame) -> DataFrame:
-    """Inverted lists (value, id, n) of the values under which documents can meet."""
+    """Inverted lists (value, id, typical) of the values under which documents can meet."""
     values = classes.select("id", "n", F.explode("sketch").alias("value"))
     common = values.groupBy("value").agg(F.count("*").alias("df")).where("df > 1")
     own = Window.partitionBy("id")
@@ -92,97 +93,96 @@ def _listed(classes: DataFrame) -> DataFrame:
     return (
         values.join(common, "value")
         .withColumn("met", F.count("*").over(own))
+        .withColumn("typical", F.sum("df").over(own))
         .withColumn("place", F.row_number().over(own.orderBy("df", "value")))
         .where((F.col("met") >= least) & (F.col("place") <= places))
-        .select("value", "id", "n")
+        .select("value", "id", "typical")
     )
 
 
-def _similar_sizes(a: str, b: str) -> Column:
-    return F.least(a, b) * 100 >= F.greatest(a, b) * SIMILAR
-
-
-def _pivot_pairs(lists: DataFrame, round_: int) -> DataFrame:
-    """Each member of a list that spans several groups, with the list's pivot."""
-    pivots = (
-        lists.groupBy("value")
-        .agg(
-            F.min(F.struct(F.xxhash64("id", F.lit(round_)), "id", "n", "group")).alias("p"),
-            F.min("group").alias("low"),
-            F.max("group").alias("high"),
-        )
-        .where("low < high")
-        .select("value", "p.id", "p.n", "p.group")
-        .toDF("value", "id_p", "n_p", "group_p")
+def _blocks(lists: DataFrame) -> DataFrame:
+    """(block, id): documents that share a list share a block."""
+    names = lists.groupBy("value").agg(
+        F.max(F.struct("typical", "id"))["id"].alias("name"), F.count("*").alias("n")
     )
-    met = lists.join(pivots, "value").where(
-        (F.col("group") != F.col("group_p")) & _similar_sizes("n", "n_p")
+    members = stored(
+        lists.join(names.where("n > 1"), "value").select("name", "id").distinct(), "members"
     )
-    return met.select(F.least("id", "id_p").alias("a"), F.greatest("id", "id_p").alias("b"))
-
-
-def _remaining_pairs(lists: DataFrame) -> DataFrame:
-    """All pairs of a list whose groups still differ.
-
-    The members of a list's largest group are not paired with each other, so a list
-    costs its few outsiders times its length.
-    """
-    sizes = lists.groupBy("value", "group").agg(F.count("*").alias("size"))
-    main = (
-        sizes.groupBy("value")
-        .agg(F.max(F.struct("size", "group")).alias("top"), F.count("*").alias("groups"))
-        .where("groups > 1")
-        .select("value", F.col("top.group").alias("main"))
+    shares = members.groupBy("name").agg(F.ceil(F.count("*") / BLOCK).alias("parts"))
+    # Small sets share blocks: comparing unrelated documents costs next to nothing.
+    small = max(1, members.count() // (BLOCK // 2))
+    part = F.pmod(F.xxhash64("id"), F.col("parts"))
+    block = F.when(
+        F.col("parts") == 1, F.concat(F.lit("s"), F.pmod(F.xxhash64("name"), F.lit(small)))
+    ).otherwise(
+        F.concat_ws("-", "name", F.least("part", "other"), F.greatest("part", "other"))
     )
-    spanning = lists.join(main, "value")
-    outside = spanning.where("group != main").drop("main").toDF("value", "id_x", "n_x", "group_x")
-    met = outside.join(
-        spanning,
-        (outside["value"] == spanning["value"])
-        & (F.col("group") != F.col("group_x"))
-        & ((F.col("group") == F.col("main")) | (F.col("id") < F.col("id_x")))
-        & _similar_sizes("n", "n_x"),
+    return (
+        members.join(shares, "name")
+        .withColumn("part", part)
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+        .select(block.alias("block"), "id")
+        .distinct()
     )
-    return met.select(F.least("id", "id_x").alias("a"), F.greatest("id", "id_x").alias("b"))
 
 
-def _confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The pairs whose full sets are similar."""
-    a, b = (sets.select(F.col("id").alias(x), F.col("shingles").alias(f"set_{x}")) for x in "ab")
-    both = pairs.distinct().join(a, "a").join(b, "b")
-    sketch_a, sketch_b = F.slice("set_a", 1, SKETCH), F.slice("set_b", 1, SKETCH)
-    union = F.slice(F.sort_array(F.array_union(sketch_a, sketch_b)), 1, SKETCH)
-    met = F.size(F.array_intersect(union, F.array_intersect(sketch_a, sketch_b)))
-    shared = F.size(F.array_intersect("set_a", "set_b"))
-    total = F.size("set_a") + F.size("set_b") - shared
-    likely = met * SKETCH >= F.size(union) * SHARED
-    return both.where(likely).where(shared * 100 >= total * SIMILAR).select("a", "b")
+class _Overlaps:
+    """How many values each set of a block shares with every other."""
+
+    def __init__(self, sets: list[np.ndarray]):
+        self._ends = np.cumsum([0, *map(len, sets)])
+        flat = np.concatenate(sets)
+        owners = np.repeat(np.arange(len(sets)), np.diff(self._ends))
+        order = np.argsort(flat, kind="stable")
+        new = np.append(True, np.diff(flat[order]) != 0)
+        self._owners = owners[order]
+        self._starts = np.flatnonzero(new)
+        self._lengths = np.diff(np.append(self._starts, len(flat)))
+        self._list = np.empty(len(flat), np.int64)
+        self._list[order] = np.cumsum(new) - 1
+        self._n = len(sets)
+
+    def __getitem__(self, i: int) -> np.ndarray:
+        lists = self._list[self._ends[i] : self._ends[i + 1]]
+        lists = lists[self._lengths[lists] > 1]
+        lengths = self._lengths[lists]
+        offsets = np.arange(lengths.sum()) - np.repeat(np.cumsum(lengths) - lengths, lengths)
+        met = self._owners[np.repeat(self._starts[lists], lengths) + offsets]
+        return np.bincount(met, minlength=self._n)
+
+
+def _links(block: pd.DataFrame) -> pd.DataFrame:
+    """Links that connect the block's groups of similar documents."""
+    block = block.sort_values("id")
+    ids, sets = block["id"].to_numpy(), block["shingles"].tolist()
+    sizes = np.array([len(s) for s in sets])
+    sketched, full = _Overlaps([s[:SKETCH] for s in sets]), _Overlaps(sets)
+    least = np.where(sizes * 100 <= SKETCH * SIMILAR, -(-sizes * SIMILAR // 100), SHARED)
+    group, found = np.arange(len(ids)), []
+    for i in range(1, len(ids)):
+        likely = np.flatnonzero(sketched[i][:i] >= np.minimum(least[:i], least[i]))
+        if not len(likely):
+            continue
+        shared = full[i][likely]
+        total = sizes[likely] + sizes[i] - shared
+        for j in likely[shared * 100 >= total * SIMILAR]:
+            if group[j] != group[i]:
+                group[group == group[i]] = group[j]
+                found.append((ids[j], ids[i]))
+    return pd.DataFrame(found, columns=["a", "b"], dtype="int64")
 
 
 def _groups(classes: DataFrame, documents: DataFrame) -> DataFrame:
     """(id, group) of the classes that are linked with others."""
-    found = stored(_listed(classes), "lists")
-    ids = found.select(F.col("id").alias("doc_id")).distinct()
-    sets = stored(
+    blocks = stored(_blocks(stored(_listed(classes), "lists")), "blocks")
+    ids = blocks.select(F.col("id").alias("doc_id")).distinct()
+    sets = (
         documents.select("doc_id", "text")
         .join(ids, "doc_id", "left_semi")
-        .mapInPandas(_full_sets, "id long, shingles array<long>"),
-        "shingles",
+        .mapInPandas(_full_sets, "id long, shingles array<long>")
     )
-    links, groups = None, None
-    for round_ in range(PIVOT_ROUNDS + 1):
-        lists = found.withColumn("group", F.col("id"))
-        if groups is not None:
-            lists = found.join(groups, "id", "left").withColumn(
-                "group", F.coalesce("group", "id")
-            )
-        pairs = (
-            _pivot_pairs(lists, round_) if round_ < PIVOT_ROUNDS else _remaining_pairs(lists)
-        )
-        new = _confirmed(pairs, sets)
-        links = stored(new if links is None else links.union(new), "links")
-        groups = connected_components(links).toDF("id", "group")
-    return groups
+    links = blocks.join(sets, "id").groupBy("block").applyInPandas(_links, "a long, b long")
+    return connected_components(links).toDF("id", "group")
 
 
 def duplicate_groups(documents: DataFrame) -> DataFrame:
