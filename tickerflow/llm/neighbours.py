@@ -19,13 +19,14 @@ from pyspark.sql import functions as F
 
 from tickerflow.llm.common import corpus_table, stored
 
-TREES = 12
+TREES = 16
 #: Most vectors that the trees are grown on, and the vectors aimed at in a leaf.
 SAMPLE = 50_000
-LEAF = 64
-#: Share of all vectors that the leaves of a query hold together, and their least number.
-SEARCH_SHARE = 0.04
-SEARCH_LEAST = 3_000
+LEAF = 512
+#: Vectors in the leaves that a query reaches, as a share of all, and their least number.
+#: Leaves of different trees overlap. Vectors that form clusters need far less.
+SEARCH_SHARE = 0.9
+SEARCH_LEAST = 10_000
 NEAREST = 5
 SEED = 20
 
@@ -73,33 +74,31 @@ class Forest:
             while level < self.depth:
                 gap = heights[tree, level] - self.thresholds[tree, (1 << level) - 1 + node]
                 near, level = 2 * node + (gap >= 0), level + 1
-                heapq.heappush(queue, (max(far, abs(gap)), tree, level, near ^ 1))
+                heapq.heappush(queue, (far + gap * gap, tree, level, near ^ 1))
                 node = near
             found.append((tree, int(node)))
         return found
 
 
-def _matrix(column: pd.Series) -> np.ndarray:
-    return np.stack(column.to_numpy()).astype(np.float64)
+def _units(vectors) -> np.ndarray:
+    """The vectors as rows of length 1, in double precision."""
+    rows = np.stack(list(vectors)).astype(np.float64)
+    return rows / np.linalg.norm(rows, axis=1, keepdims=True)
 
 
-def unit_vectors(table: DataFrame, key: str, vector: str) -> DataFrame:
-    """(id, vector, unit) of the rows that can be compared.
+def sound_vectors(table: DataFrame, key: str, vector: str) -> DataFrame:
+    """(id, vector) of the rows that can be compared.
 
     Left out are vectors that are NULL, empty or zero or hold a NULL or non-finite
-    component, and rows without a key. ``unit`` has length 1.
+    component, and rows without a key.
     """
-    values = F.col(vector).cast("array<double>")
+    values = F.col(vector)
     sound = F.forall(
         values, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))
     )
-    norm = F.sqrt(F.aggregate(values, F.lit(0.0), lambda total, x: total + x * x))
-    return (
-        table.where(F.col(key).isNotNull() & sound)
-        .select(F.col(key).cast("long").alias("id"), values.alias("vector"), norm.alias("norm"))
-        .where("norm > 0")
-        .select("id", "vector", F.transform("vector", lambda x: x / F.col("norm")).alias("unit"))
-    )
+    return table.where(
+        F.col(key).isNotNull() & sound & F.exists(values, lambda x: x != 0)
+    ).select(F.col(key).cast("long").alias("id"), values.alias("vector"))
 
 
 def nearest_neighbours(
@@ -114,7 +113,7 @@ def nearest_neighbours(
     are searched for once.
     """
     spark = table.sparkSession
-    rows = stored(unit_vectors(table, key, vector), "vectors")
+    rows = stored(sound_vectors(table, key, vector), "vectors")
     equal = Window.partitionBy("vector", F.pmod(F.xxhash64("id"), F.lit(64))).orderBy("id")
     again = Window.partitionBy("vector").orderBy("id")
     # Copies are thinned out in 64 parts first, so that no task gets a whole large group.
@@ -124,39 +123,35 @@ def nearest_neighbours(
         .withColumn("copy", F.row_number().over(again))
         .where(F.col("copy") <= nearest + 1)
     )
-    distinct = stored(first.select("id", "vector", "unit"), "vectors")
+    distinct = stored(first.select("id", "vector"), "vectors")
     total = distinct.count()
-    sample = (
-        distinct.select("id", "unit").orderBy(F.xxhash64("id"), "id").limit(SAMPLE).toArrow()
-    )
-    empty = "query_id long, rank int, id long, score double"
     if not total:
-        return spark.createDataFrame([], empty)
-    width = len(sample["unit"][0])
-    units = sample["unit"].combine_chunks().flatten().to_numpy().reshape(-1, width)
-    forest = spark.sparkContext.broadcast(Forest(units, total))
+        return spark.createDataFrame([], "query_id long, rank int, id long, score double")
+    sample = distinct.orderBy(F.xxhash64("id"), "id").limit(SAMPLE).toArrow()["vector"]
+    flat = sample.combine_chunks().flatten().to_numpy()
+    forest = spark.sparkContext.broadcast(
+        Forest(_units(flat.reshape(len(sample), -1)), total)
+    )
     per_leaf = max(1.0, total / (1 << forest.value.depth))
     wanted = int(np.ceil(max(SEARCH_LEAST, SEARCH_SHARE * total) / per_leaf))
 
     def sorted_in(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            leaves = forest.value.leaves(_matrix(batch["unit"]))
+            leaves = forest.value.leaves(_units(batch["vector"]))
             for tree in range(leaves.shape[1]):
                 yield batch.assign(tree=tree, leaf=leaves[:, tree])
 
     def searched(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for row in batch.itertuples():
-                found = pd.DataFrame(
-                    forest.value.search(np.asarray(row.unit), wanted), columns=["tree", "leaf"]
-                )
-                yield found.assign(id=row.id, unit=[row.unit] * len(found))
+            for row, unit in zip(batch.itertuples(), _units(batch["vector"])):
+                found = pd.DataFrame(forest.value.search(unit, wanted), columns=["tree", "leaf"])
+                yield found.assign(id=row.id, vector=[row.vector] * len(found))
 
     def compared(queries: pd.DataFrame, members: pd.DataFrame) -> pd.DataFrame:
         if queries.empty or members.empty:
             return pd.DataFrame(columns=["asked", "id", "score"])
         ids = members["id"].to_numpy()
-        scores = _matrix(queries["unit"]) @ _matrix(members["unit"]).T
+        scores = _units(queries["vector"]) @ _units(members["vector"]).T
         kept = min(nearest + 1, len(ids))
         # One more than wanted, as the query itself may be among them.
         best = np.lexsort((np.broadcast_to(ids, scores.shape), -scores.round(12)))[:, :kept]
@@ -168,16 +163,14 @@ def nearest_neighbours(
             }
         )
 
-    placed = "id long, unit array<double>, tree int, leaf long"
+    placed = f"id long, vector {rows.schema['vector'].dataType.simpleString()}, tree int, leaf long"
     queries = rows.where(is_query)
-    asked = queries.groupBy("vector").agg(
-        F.min("id").alias("id"), F.first("unit").alias("unit")
-    )
+    asked = queries.groupBy("vector").agg(F.min("id").alias("id"))
     candidates = (
-        asked.select("id", "unit")
+        asked.select("id", "vector")
         .mapInPandas(searched, placed)
         .groupBy("tree", "leaf")
-        .cogroup(distinct.select("id", "unit").mapInPandas(sorted_in, placed).groupBy("tree", "leaf"))
+        .cogroup(distinct.mapInPandas(sorted_in, placed).groupBy("tree", "leaf"))
         .applyInPandas(compared, "asked long, id long, score double")
         .groupBy("asked", "id")
         .agg(F.max("score").alias("score"))
