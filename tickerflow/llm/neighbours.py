@@ -26,7 +26,7 @@ LEAF = 512
 #: Vectors in the leaves that a query reaches, as a share of all, and their least number.
 #: Leaves of different trees overlap. Vectors that form clusters need far less.
 SEARCH_SHARE = 0.9
-SEARCH_LEAST = 10_000
+SEARCH_LEAST = 12_000
 NEAREST = 5
 SEED = 20
 
