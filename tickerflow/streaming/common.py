@@ -14,18 +14,23 @@ from tickerflow.session import fresh_path
 class FileFeed:
     """Files of one table arriving in ``folder``; ``pattern`` selects them by name.
 
-    Files are taken oldest first, ``files_per_batch`` per micro-batch.
+    Files are taken oldest first. A micro-batch takes about ``bytes_per_batch``, or
+    ``files_per_batch`` files where that is set.
     """
 
     folder: str
     pattern: str = "*.parquet"
-    files_per_batch: int = 1
+    files_per_batch: int | None = None
+    bytes_per_batch: int = 1 << 30
 
     def read(self, spark: SparkSession, schema) -> DataFrame:
+        limit = ("maxBytesPerTrigger", str(self.bytes_per_batch))
+        if self.files_per_batch is not None:
+            limit = ("maxFilesPerTrigger", str(self.files_per_batch))
         return (
             spark.readStream.schema(schema)
             .option("pathGlobFilter", self.pattern)
-            .option("maxFilesPerTrigger", str(self.files_per_batch))
+            .option(*limit)
             .option("latestFirst", "false")
             .parquet(self.folder)
         )
@@ -42,8 +47,10 @@ def stream_of(spark: SparkSession, source: FileFeed | DataFrame, schema) -> Data
 
 
 def table_feed(data_dir: str, table: str) -> FileFeed:
-    """The feed of one table file in a data folder (``<data_dir>/<table>.parquet``)."""
-    return FileFeed(data_dir, f"{table}.parquet")
+    """The feed of one table in a data folder: ``<data_dir>/<table>.parquet``, which is
+    either a file or a folder of files."""
+    # As a pattern that fits this name alone, the path may be a file as well.
+    return FileFeed(f"{data_dir.rstrip('/')}/{table}.parque[t]")
 
 
 @dataclass(frozen=True)
