@@ -17,8 +17,9 @@ from pyspark.sql.types import ArrayType, MapType, StringType, StructField, Struc
 
 from tickerflow.functions.dates import report_timestamp, text_date
 
-# The payload is wrapped as {"v": <payload>} before parsing, so trailing text
-# after the array makes the whole document invalid instead of being ignored.
+# The payload is wrapped as {"v": <payload>, "<its hash>": 0} before parsing. Only if
+# it is one JSON value are these the keys of the whole: text after the value breaks the
+# document or adds a key.
 _WRAPPED = StructType([StructField("v", ArrayType(MapType(StringType(), StringType())))])
 _STRICT_JSON = {
     "mode": "PERMISSIVE",
@@ -36,9 +37,11 @@ def payload_records(payload: Column | str) -> Column:
     """The payload's array of records as string maps; NULL unless it is a JSON array
     of objects (an element that is not an object makes the array unusable)."""
     text = F.col(payload) if isinstance(payload, str) else payload
-    parsed = F.from_json(F.concat(F.lit('{"v":'), text, F.lit("}")), _WRAPPED, _STRICT_JSON)
-    records = parsed.getField("v")
-    return F.when(~F.exists(records, lambda r: r.isNull()), records)
+    seal = F.md5(text)
+    wrapped = F.concat(F.lit('{"v":'), text, F.lit(',"'), seal, F.lit('":0}'))
+    whole = F.json_object_keys(wrapped) == F.array(F.lit("v"), seal)
+    records = F.from_json(wrapped, _WRAPPED, _STRICT_JSON).getField("v")
+    return F.when(whole & ~F.exists(records, lambda r: r.isNull()), records)
 
 
 def classify(responses: DataFrame) -> DataFrame:
