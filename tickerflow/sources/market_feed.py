@@ -125,7 +125,7 @@ class MarketFeedReader(DataSourceReader):
                 status,
                 payload,
             )
-            if status not in RETRY_STATUSES:
+            if status not in RETRY_STATUSES or attempt == attempts - 1:
                 return
             time.sleep(backoff * (2**attempt))
 

@@ -97,6 +97,13 @@ class FileStore:
             return result
         wanted = self.spark.createDataFrame([(n,) for n in todo], f"{self.PARTITION} string")
         rows = df.withColumn(self.PARTITION, F.col(key)).join(wanted, self.PARTITION, "left_semi")
+        replaced = [n for n in todo if n in present]
+        if replaced:
+            # The partitioned write leaves targets without new rows as they were.
+            filled = {r[0] for r in rows.select(self.PARTITION).distinct().collect()}
+            for name in replaced:
+                if name not in filled:
+                    self.replace(self.spark.createDataFrame([], df.schema), name)
         # Group each target's rows into few tasks so it gets few files; adaptive
         # execution splits a target too large for one task and merges small ones.
         (
