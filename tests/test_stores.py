@@ -154,6 +154,18 @@ def test_fingerprint_sees_content_not_order(spark):
     assert multiset_fingerprint(a) != multiset_fingerprint(c)
 
 
+def test_jdbc_ranges_of_time_are_even_and_keep_nulls(spark):
+    store = _derby(spark)
+    days = [TS(2024, 1, 1) + dt.timedelta(days=i) for i in range(400)]
+    rows = [(None if i % 50 else i, day) for i, day in enumerate(days)] + [(7, None), (7, None)]
+    store.create(spark.createDataFrame(rows, "v int, date timestamp_ntz"), "reports")
+    assert store.range_column("reports") == "date"
+    df = store.read("reports", partition_column="date")
+    sizes = [r["count"] for r in df.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == len(rows) and max(sizes) <= 2 * len(rows) / store.read_partitions
+    assert rows_of(df.collect()) == rows_of(spark.createDataFrame(rows, df.schema).collect())
+
+
 def test_filters_reach_the_sql_scan(spark, sf001):
     from tickerflow.functions.missing import normalize_nans
     from tickerflow.sources.tables import read_table

@@ -10,6 +10,7 @@ long table out into one target per key.
 
 from __future__ import annotations
 
+import datetime as dt
 import json
 import logging
 import urllib.parse
@@ -27,6 +28,7 @@ from pyspark.sql.types import (
     StringType,
     StructField,
     StructType,
+    TimestampNTZType,
 )
 
 from tickerflow.functions.missing import normalize_nans
@@ -170,6 +172,19 @@ def quote_table(url: str, name: str) -> str:
     return '"' + name.replace('"', '""') + '"'
 
 
+def time_ranges(column: str, lo: dt.datetime, hi: dt.datetime, ranges: int) -> list[str]:
+    """Conditions that split a table into equal spans of a quoted timestamp column.
+
+    Every row meets exactly one of them: the first and last span are open, and NULLs
+    have a condition of their own. Spark can't split zone-less timestamps by itself.
+    """
+    cuts = [f"{{ts '{lo + (hi - lo) * k / ranges:%Y-%m-%d %H:%M:%S}'}}" for k in range(1, ranges)]
+    starts = ["", *(f"{column} >= {cut}" for cut in cuts)]
+    ends = [*(f"{column} < {cut}" for cut in cuts), ""]
+    spans = [" AND ".join(filter(None, span)) for span in zip(starts, ends)]
+    return [*(span or f"{column} IS NOT NULL" for span in spans), f"{column} IS NULL"]
+
+
 @dataclass
 class JdbcStore:
     """Tables in a SQL database reached over JDBC.
@@ -177,7 +192,8 @@ class JdbcStore:
     ``properties`` carries the driver and credentials (take secrets from the
     environment, never from code). NaN has no SQL form, so float NaN is written
     as NULL. Reads are split into ``read_partitions`` parallel ranges over a
-    numeric, date or timestamp column.
+    numeric, date or timestamp column; a write opens at most ``write_connections``
+    connections, however large the cluster.
     """
 
     spark: SparkSession
@@ -185,6 +201,7 @@ class JdbcStore:
     properties: dict[str, str] = field(default_factory=dict)
     batch_size: int = 10_000
     read_partitions: int = 8
+    write_connections: int = 32
 
     def _qualified(self, name: str) -> str:
         return quote_table(self.url, name)
@@ -204,6 +221,7 @@ class JdbcStore:
             .option("url", self.url)
             .option("dbtable", self._qualified(name))
             .option("batchsize", str(self.batch_size))
+            .option("numPartitions", str(self.write_connections))
         )
         for k, v in self.properties.items():
             writer = writer.option(k, v)
@@ -237,9 +255,10 @@ class JdbcStore:
         """The whole table, read in parallel ranges of ``partition_column`` when given.
 
         Range bounds come from one MIN/MAX query; rows outside them or with NULL in
-        the column still land in the first or last range, so no row is lost.
+        the column still land in some range, so no row is lost.
         """
         reader = self._reader()
+        predicates = None
         if partition_column is not None:
             column = quote_table(self.url, partition_column)
             bounds = (
@@ -253,25 +272,34 @@ class JdbcStore:
                 .first()
             )
             lo, hi = (bounds[0], bounds[1]) if bounds is not None else (None, None)
-            if lo is not None and hi != lo:
+            if isinstance(lo, dt.datetime) and hi != lo:
+                predicates = time_ranges(column, lo, hi, self.read_partitions)
+            elif lo is not None and hi != lo:
                 reader = (
                     reader.option("partitionColumn", partition_column)
                     .option("lowerBound", str(lo))
                     .option("upperBound", str(hi))
                     .option("numPartitions", str(self.read_partitions))
                 )
-        df = reader.option("dbtable", self._qualified(name)).load()
+        if predicates is not None:
+            df = reader.jdbc(self.url, self._qualified(name), predicates=predicates)
+        else:
+            df = reader.option("dbtable", self._qualified(name)).load()
         if schema is not None:
             df = df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
         return df
 
     def range_column(self, name: str) -> str | None:
-        """A column that can split the table into parallel ranges: its first
-        integral or date column (Spark cannot range-split zone-less timestamps)."""
+        """A column that can split the table into parallel ranges.
+
+        That is its first date or timestamp, as rows spread evenly over time, else
+        its first integral column, which may be mostly NULL or bunched up.
+        """
         columns = self._reader().option("dbtable", self._qualified(name)).load().schema.fields
-        for f in columns:
-            if isinstance(f.dataType, (IntegerType, LongType, ShortType, DateType)):
-                return f.name
+        for types in ((DateType, TimestampNTZType), (IntegerType, LongType, ShortType)):
+            for f in columns:
+                if isinstance(f.dataType, types):
+                    return f.name
         return None
 
     def read_many(self, names: Iterable[str], schema: StructType) -> DataFrame:
