@@ -22,6 +22,7 @@ JOB_MODULES = (
     "tickerflow.plans.ingest",
     "tickerflow.plans.feeds",
     "tickerflow.plans.publish",
+    "tickerflow.plans.dashboard",
     "tickerflow.streaming.news",
     "tickerflow.streaming.positioning",
     "tickerflow.streaming.feeds",

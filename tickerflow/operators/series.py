@@ -109,3 +109,20 @@ def correlation_by_symbol(pairs: DataFrame, x: str, y: str, min_pairs: int = 3)
     )
     varies = (F.col("n") >= min_pairs) & (F.col("_sx") > 0) & (F.col("_sy") > 0)
     return stats.select("symbol", "n", F.when(varies, F.col("_corr")).alias("correlation"))
+
+
+def missing_runs(held: DataFrame, bounds: DataFrame) -> DataFrame:
+    """(key, first, last) of every unbroken run of places that a series does not hold.
+
+    ``held`` has (key, place), places being whole numbers; ``bounds`` has (key, before,
+    after), the places just outside the series. A run lies between two held places, or
+    bounds, that don't follow each other.
+    """
+    key = held.columns[0]
+    ends = bounds.select(key, F.explode(F.array("before", "after")).alias("place"))
+    previous = F.lag("place").over(Window.partitionBy(key).orderBy("place"))
+    return (
+        held.unionByName(ends)
+        .select(key, (previous + 1).alias("first"), (F.col("place") - 1).alias("last"))
+        .where("first <= last")
+    )

@@ -7,6 +7,7 @@ changed upstream type fails at the scan instead of deep inside a plan.
 from __future__ import annotations
 
 from pyspark.sql.types import (
+    BinaryType,
     BooleanType,
     DateType,
     DoubleType,
@@ -19,6 +20,7 @@ from pyspark.sql.types import (
 )
 
 _TYPES = {
+    "binary": BinaryType(),
     "string": StringType(),
     "date": DateType(),
     "double": DoubleType(),
@@ -97,6 +99,8 @@ FEED_RESPONSES = schema(
 
 SENTIMENT_CLASSES = schema("class_id int, label string")
 
+SENTIMENT_MODEL = schema("file_name string, content binary")
+
 TABLES = {
     "listings": LISTINGS,
     "watchlist": WATCHLIST,
@@ -108,4 +112,5 @@ TABLES = {
     "sentiment_history": SENTIMENT_HISTORY,
     "feed_responses": FEED_RESPONSES,
     "sentiment_classes": SENTIMENT_CLASSES,
+    "sentiment_model": SENTIMENT_MODEL,
 }
