@@ -21,6 +21,7 @@ JOB_MODULES = (
     "tickerflow.plans.versions",
     "tickerflow.plans.ingest",
     "tickerflow.plans.feeds",
+    "tickerflow.plans.feed_loads",
     "tickerflow.plans.publish",
     "tickerflow.plans.dashboard",
     "tickerflow.streaming.news",

@@ -4,40 +4,42 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickerflow.session import fresh_path, shared_dir
+from tickerflow.session import fresh_path
 from tickerflow.sources import feeds
 from tickerflow.sources.stores import FileStore
 from tickerflow.sources.tables import read_table
 
 
-def classified_responses(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Responses with their parsed payload and state, parsed once and checkpointed.
+def classified(responses: DataFrame) -> DataFrame:
+    """Responses with their parsed payload and state, parsed once and stored.
 
-    The checkpoint cuts the lineage, so the states, the quarantine and every
-    dataset's records are read from one materialised parse.
+    The stored table is split by dataset and state, so the quarantine and each dataset's
+    records are read from their own part, and the states without any payload.
     """
-    shared_dir(spark)
-    return feeds.classify(read_table(spark, data_dir, "feed_responses")).checkpoint()
+    spark = responses.sparkSession
+    parsed = feeds.classify(responses)
+    path = fresh_path(spark, "classified")
+    parsed.write.partitionBy("dataset", "state").parquet(path)
+    return spark.read.schema(parsed.schema).parquet(path).select(parsed.columns)
 
 
-def route_responses(classified: DataFrame, store) -> DataFrame:
+def route_responses(parsed: DataFrame, store) -> DataFrame:
     """Write the quarantine and each dataset's typed records; returns the states."""
-    store.create(feeds.quarantined(classified), "quarantine")
+    store.create(feeds.quarantined(parsed), "quarantine")
     for name, spec in feeds.RECORD_SPECS.items():
-        store.create(feeds.typed_records(classified, spec), f"{name}_records")
-    return feeds.response_states(classified)
+        store.create(feeds.typed_records(parsed, spec), f"{name}_records")
+    return feeds.response_states(parsed)
 
 
 def parse_feed_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """State and record count of every response; unusable ones quarantined, records routed."""
-    classified = classified_responses(spark, data_dir)
     store = FileStore(spark, fresh_path(spark, "responses"))
-    return route_responses(classified, store)
+    return route_responses(classified(read_table(spark, data_dir, "feed_responses")), store)
 
 
 def _source(spark: SparkSession, data_dir: str, dataset: str) -> DataFrame:
-    classified = feeds.classify(read_table(spark, data_dir, "feed_responses"))
-    return feeds.typed_records(classified, feeds.RECORD_SPECS[dataset])
+    parsed = feeds.classify(read_table(spark, data_dir, "feed_responses"))
+    return feeds.typed_records(parsed, feeds.RECORD_SPECS[dataset])
 
 
 def source_stock_prices(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -90,8 +90,10 @@ class FileStore:
         Existing targets not in ``replace`` are left unchanged and reported as
         None; the others get their rows (an empty table when there are none).
         Dynamic partition overwrite replaces only the targets being written.
+        A ``key`` column called 'target' names the targets and is not stored.
         Returns rows written per name.
         """
+        stored = StructType([f for f in df.schema.fields if f.name != self.PARTITION])
         present = set(self.names())
         todo = [n for n in names if n not in present or n in replace]
         result: dict[str, int | None] = {n: None for n in names if n not in todo}
@@ -105,7 +107,7 @@ class FileStore:
             filled = {r[0] for r in rows.select(self.PARTITION).distinct().collect()}
             for name in replaced:
                 if name not in filled:
-                    self.replace(self.spark.createDataFrame([], df.schema), name)
+                    self.replace(self.spark.createDataFrame([], stored), name)
         # Group each target's rows into few tasks so it gets few files; adaptive
         # execution splits a target too large for one task and merges small ones.
         (
@@ -115,10 +117,10 @@ class FileStore:
             .partitionBy(self.PARTITION)
             .parquet(self.root)
         )
-        counts = self._counts(df.schema, todo)
+        counts = self._counts(stored, todo)
         for name in todo:
             if name not in counts:
-                self.replace(self.spark.createDataFrame([], df.schema), name)
+                self.replace(self.spark.createDataFrame([], stored), name)
             result[name] = counts.get(name, 0)
         return result
 
@@ -437,6 +439,8 @@ def write_per_key(
 
     def one(k: str):
         rows = staged.filter(F.col(key) == k)
+        if key == FileStore.PARTITION:
+            rows = rows.drop(key)
         if shape is not None:
             rows = shape(rows, k)
         try:
