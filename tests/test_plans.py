@@ -30,29 +30,35 @@ def test_universe_join_broadcasts_the_watch_list(spark, sf001):
 
 def test_merge_is_idempotent_and_split_free(spark, sf001, scratch):
     bars = read_table(spark, sf001, "daily_bars")
-    one = KeyedTable(spark, f"{scratch}/one", keys=("symbol", "date"), buckets=8)
-    one.merge(bars, versions.latest_bars)
-    split = KeyedTable(spark, f"{scratch}/split", keys=("symbol", "date"), buckets=8)
+    one = KeyedTable(spark, f"{scratch}/one", versions.latest_bars)
+    one.merge(bars)
+    split = KeyedTable(spark, f"{scratch}/split", versions.latest_bars)
     a, b = bars.randomSplit([0.5, 0.5], seed=3)
-    split.merge(b, versions.latest_bars)
-    split.merge(a, versions.latest_bars)
-    split.merge(bars, versions.latest_bars)
+    split.merge(b)
+    split.merge(a)
+    split.merge(bars)
     assert rows_of(one.current(bars.schema).collect()) == rows_of(split.current(bars.schema).collect())
 
 
-def test_merge_rewrites_only_touched_buckets(spark, sf001, scratch):
+def test_merge_writes_its_batch_and_not_the_table(spark, sf001, scratch):
+    """Twenty merges write each row twice at most: once on arrival, once in a fold."""
     from pyspark.sql import functions as F
 
-    bars = read_table(spark, sf001, "daily_bars")
-    table = KeyedTable(spark, f"{scratch}/t", keys=("symbol", "date"), buckets=16)
-    table.merge(bars, versions.latest_bars)
-    one_key = bars.filter((F.col("symbol") == "VANTR")).orderBy("date").limit(1)
-    table.merge(one_key, versions.latest_bars)
-    import os
-
-    assert len([n for n in os.listdir(f"{scratch}/t/v=000002") if n.startswith("tf_bucket=")]) == 1
+    bars = read_table(spark, sf001, "daily_bars").cache()
+    table = KeyedTable(spark, f"{scratch}/t", versions.latest_bars)
+    part = F.pmod(F.xxhash64("date"), F.lit(20))
+    for k in range(20):
+        table.merge(bars.where(part == k))
     expected = versions.latest_bars(bars)
     assert rows_of(table.current(bars.schema).collect()) == rows_of(expected.collect())
+    written = spark.read.schema(bars.schema).parquet(f"{scratch}/t/*").count()
+    assert written <= 2 * expected.count()
+    assert [f[:3] for f in table.live()] == [
+        (1, 1, 8), (1, 9, 16), (0, 17, 17), (0, 18, 18), (0, 19, 19), (0, 20, 20)
+    ]
+    table.compact(bars.schema)
+    assert len(table.live()) == 1
+    assert rows_of(table.current(bars.schema).collect()) == rows_of(expected.collect())
 
 
 def _before_shuffle(plan: str, marker: str) -> bool:
@@ -80,3 +86,10 @@ def test_per_symbol_summaries_combine_before_the_shuffle(spark, sf001):
 def test_rank_filters_limit_rows_before_the_shuffle(spark, sf001):
     for df in (prices.row_at_position(spark, sf001), versions.dedupe_news_items(spark, sf001)):
         assert _before_shuffle(_plan(df), "WindowGroupLimit"), _plan(df)
+
+
+def test_contract_filter_is_pushed_below_the_date_parser(spark, sf001):
+    from tickerflow.plans import ingest, positioning
+
+    assert "EqualTo(contract,BT)" in _plan(positioning.sum_is_null(spark, sf001))
+    assert "contract,BT" in _plan(ingest.cot_rows(spark, sf001, keys=["BT"]))

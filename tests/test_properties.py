@@ -107,11 +107,11 @@ def test_keyed_merges_are_split_and_order_free(spark, tmp_path_factory, rows, cu
 
     bounds = sorted({0, len(rows), *[min(c, len(rows)) for c in cuts]})
     batches = [rows[a:b] for a, b in zip(bounds, bounds[1:]) if rows[a:b]]
-    table = KeyedTable(spark, str(tmp_path_factory.mktemp("keyed")), keys=("k", "d"), buckets=4)
+    table = KeyedTable(spark, str(tmp_path_factory.mktemp("keyed")), pick)
     for batch in reversed(batches):
-        table.merge(spark.createDataFrame(batch, schema), pick)
+        table.merge(spark.createDataFrame(batch, schema))
     if replay:
-        table.merge(spark.createDataFrame(batches[0], schema), pick)
+        table.merge(spark.createDataFrame(batches[0], schema))
     got = sorted(tuple(r) for r in table.current().select("k", "d", "t", "v").collect())
     best = {}
     for k, d, t, v in rows:

@@ -15,10 +15,9 @@ from tickerflow.operators.versions import (
     winners,
 )
 from tickerflow.session import fresh_path
-from tickerflow.sources import fs
-from tickerflow.sources.stores import FileStore, KeyedTable, buckets_for
+from tickerflow.sources.stores import FileStore, KeyedTable
 from tickerflow.plans.sql import nan_as_null
-from tickerflow.sources.tables import read_table, table_path
+from tickerflow.sources.tables import read_table
 
 
 def latest_bars(rows: DataFrame) -> DataFrame:
@@ -48,26 +47,18 @@ def keyed_reports(reports: DataFrame) -> DataFrame:
                         *[c for c in reports.columns if c != "contract"])
 
 
-def _buckets(spark: SparkSession, data_dir: str, name: str) -> int:
-    return buckets_for(fs.size(spark, table_path(data_dir, name)))
-
-
 def _merge_into_new_table(
-    spark: SparkSession, rows: DataFrame, keys: tuple[str, ...], select_winners, purpose: str,
-    buckets: int,
+    spark: SparkSession, rows: DataFrame, select_winners, purpose: str
 ) -> DataFrame:
-    table = KeyedTable(spark, fresh_path(spark, purpose), keys=keys, buckets=buckets)
-    table.merge(rows, select_winners)
+    table = KeyedTable(spark, fresh_path(spark, purpose), select_winners)
+    table.merge(rows)
     return table.current(rows.schema)
 
 
 def upsert_daily_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge all fetched bars into a price table keyed by (symbol, date); returns the table."""
     bars = read_table(spark, data_dir, "daily_bars")
-    return _merge_into_new_table(
-        spark, bars, ("symbol", "date"), latest_bars, "daily-prices",
-        _buckets(spark, data_dir, "daily_bars"),
-    )
+    return _merge_into_new_table(spark, bars, latest_bars, "daily-prices")
 
 
 def upsert_cot_reports(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,22 +70,16 @@ def upsert_cot_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     reports = read_table(spark, data_dir, "cot_reports")
     root = fresh_path(spark, "positioning")
     FileStore(spark, root).create(reports.filter(F.col("report_date").isNull()), "cot_undated")
-    table = KeyedTable(
-        spark, f"{root}/reports", keys=("contract", "date"),
-        buckets=_buckets(spark, data_dir, "cot_reports"),
-    )
+    table = KeyedTable(spark, f"{root}/reports", latest_reports)
     keyed = keyed_reports(reports)
-    table.merge(keyed, latest_reports)
+    table.merge(keyed)
     return table.current(keyed.schema)
 
 
 def upsert_income_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge statements and restatements into a table keyed by (symbol, period date)."""
     statements = read_table(spark, data_dir, "income_reports")
-    return _merge_into_new_table(
-        spark, statements, ("symbol", "date"), latest_statements, "statements",
-        _buckets(spark, data_dir, "income_reports"),
-    )
+    return _merge_into_new_table(spark, statements, latest_statements, "statements")
 
 
 def dedupe_news_items(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,8 +87,6 @@ def dedupe_news_items(spark: SparkSession, data_dir: str) -> DataFrame:
     return first_fetched_articles(read_table(spark, data_dir, "news_items"))
 
 
-
-
 UPSERT_DAILY_BARS_SQL = f"""
 SELECT symbol, date, {nan_as_null("open")} AS open, {nan_as_null("high")} AS high,
        {nan_as_null("low")} AS low, {nan_as_null("close")} AS close,

@@ -50,9 +50,3 @@ def delete(spark: SparkSession, path: str) -> None:
     """Remove a folder this process created itself (staging output)."""
     p, fs = _path(spark, path)
     fs.delete(p, True)
-
-
-def size(spark: SparkSession, path: str) -> int:
-    """Total bytes under ``path`` (a file or a folder)."""
-    p, fs = _path(spark, path)
-    return int(fs.getContentSummary(p).getLength())

@@ -14,6 +14,7 @@ import datetime as dt
 import json
 import logging
 import urllib.parse
+import uuid
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
@@ -338,8 +339,6 @@ def sql_store(spark: SparkSession, role: str) -> JdbcStore:
     if not url:
         if not spark.sparkContext.master.startswith("local"):
             raise RuntimeError(f"set {JDBC_URL_CONF.format(role=role)} to the {role} database")
-        import uuid
-
         url = embedded_database_url(f"{role}_{uuid.uuid4().hex[:12]}")
     props = {}
     for item in ("user", "password", "driver"):
@@ -533,110 +532,71 @@ class VersionedTable:
         rows.write.mode("errorifexists").parquet(self._version_path(self._next_version()))
 
 
-def buckets_for(total_bytes: int, bucket_bytes: int = 256 << 20, most: int = 16384) -> int:
-    """A bucket count that gives buckets of about ``bucket_bytes`` each."""
-    return max(1, min(most, -(-total_bytes // bucket_bytes)))
-
-
 @dataclass
-class KeyedTable(VersionedTable):
-    """A table keyed by ``keys``, updated in place by merges that rewrite only what they touch.
-
-    Rows are spread over ``buckets`` hash buckets of the key. A merge reads the
-    current rows of the buckets its batch touches, keeps the winners of those
-    rows plus the batch, and writes them as a new version holding only those
-    buckets; the table is the newest committed version of every bucket. A merge
-    therefore costs the touched buckets, not the table, and a merge cut off
-    half-way is never read. Merging the same rows again changes nothing, and the
-    result does not depend on how rows are split into batches.
+class KeyedTable:
+    """A table of one row per key, updated by merges that cost their batch, not the table.
+
+    A merge appends its batch, reduced by ``select_winners`` to one row per key, as a
+    folder of its own. Eight folders of one level are folded into one of the next level,
+    so a row is rewritten only a few times however many batches arrive. Readers get the
+    winners of all folders that count. Merging the same rows again changes nothing, the
+    result does not depend on how rows are split into batches, and a merge or fold that
+    was cut off is never read. Folders that a larger one covers stay until someone
+    removes them, as a reader may still be using them.
     """
 
-    keys: tuple[str, ...] = ()
-    buckets: int = 16
-
-    BUCKET = "tf_bucket"
-
-    def __post_init__(self) -> None:
-        # The bucket count is fixed when the table is first written and kept in
-        # the table folder: rows are only found again under the same count.
-        layout = f"{self.path}/_layout.json"
-        if fs.exists(self.spark, layout):
-            self.buckets = int(json.loads(fs.read_text(self.spark, layout))["buckets"])
-
-    def _pin_layout(self) -> None:
-        layout = f"{self.path}/_layout.json"
-        if not fs.exists(self.spark, layout):
-            fs.write_text(self.spark, layout, json.dumps({"buckets": self.buckets, "keys": list(self.keys)}))
-
-    def _bucket(self) -> Column:
-        return F.pmod(F.xxhash64(*[F.col(k) for k in self.keys]), F.lit(self.buckets))
-
-    def _latest_buckets(self) -> dict[int, tuple[int, str]]:
-        """Version and folder of the newest committed copy of each bucket."""
-        found: dict[int, tuple[int, str]] = {}
-        prefix = f"{self.BUCKET}="
-        for v in reversed(self._committed()):
-            folder = self._version_path(v)
-            for name in fs.list_names(self.spark, folder):
-                if name.startswith(prefix):
-                    found.setdefault(int(name[len(prefix):]), (v, f"{folder}/{name}"))
-            if len(found) == self.buckets:
-                break
-        return found
+    spark: SparkSession
+    path: str
+    select_winners: Callable[[DataFrame], DataFrame]
+
+    FOLDERS_PER_FOLD = 8
+
+    def _folders(self) -> list[tuple[int, int, int, str]]:
+        """(level, first batch, last batch, name) of every folder, also of unfinished ones."""
+        names = [n for n in fs.list_names(self.spark, self.path) if n.startswith("level-")]
+        return [(*map(int, n.split("-")[1:4]), n) for n in names]
+
+    def live(self) -> list[tuple[int, int, int, str]]:
+        """The finished folders that no larger one covers, oldest batches first."""
+        done = [f for f in self._folders() if fs.exists(self.spark, f"{self.path}/{f[3]}/_SUCCESS")]
+        return sorted(
+            (
+                f for f in done
+                if not any(g[0] > f[0] and g[1] <= f[1] and f[2] <= g[2] for g in done)
+            ),
+            key=lambda f: f[1],
+        )
+
+    def _write(self, rows: DataFrame, level: int, first: int, last: int) -> None:
+        name = f"level-{level}-{first}-{last}-{uuid.uuid4().hex[:12]}"
+        self.select_winners(rows).write.parquet(f"{self.path}/{name}")
+
+    def _read(self, folders: list[tuple[int, int, int, str]], schema: StructType | None) -> DataFrame:
+        reader = self.spark.read if schema is None else self.spark.read.schema(schema)
+        return reader.parquet(*(f"{self.path}/{f[3]}" for f in folders))
+
+    def merge(self, batch: DataFrame) -> None:
+        """Add a batch to the table."""
+        number = max((f[2] for f in self._folders()), default=0) + 1
+        self._write(batch, 0, number, number)
+        level, live = 0, self.live()
+        while len(same := [f for f in live if f[0] == level]) >= self.FOLDERS_PER_FOLD:
+            self._fold(same, level + 1, batch.schema)
+            level, live = level + 1, self.live()
+
+    def _fold(self, folders: list[tuple[int, int, int, str]], level: int, schema: StructType) -> None:
+        self._write(self._read(folders, schema), level, folders[0][1], folders[-1][2])
+
+    def compact(self, schema: StructType) -> None:
+        """Fold everything, so that exactly one row per key is stored in the live table."""
+        live = self.live()
+        if len(live) > 1:
+            self._fold(live, max(f[0] for f in live) + 1, schema)
 
     def current(self, schema: StructType | None = None) -> DataFrame | None:
-        latest = self._latest_buckets()
-        if not latest:
+        """The table's rows, or None before the first merge."""
+        live = self.live()
+        if not live:
             return None
-        # A version none of whose buckets has been superseded is read as one
-        # folder; the remaining buckets are read folder by folder.
-        by_version: dict[int, list[str]] = {}
-        for v, folder in latest.values():
-            by_version.setdefault(v, []).append(folder)
-        whole, single = [], []
-        prefix = f"{self.BUCKET}="
-        for v, folders in by_version.items():
-            present = [n for n in fs.list_names(self.spark, self._version_path(v)) if n.startswith(prefix)]
-            if len(present) == len(folders):
-                whole.append(self._version_path(v))
-            else:
-                single.extend(folders)
-
-        def read(paths: list[str], base: str | None = None) -> DataFrame:
-            reader = self.spark.read
-            if schema is not None:
-                reader = reader.schema(schema)
-            if base is not None:
-                reader = reader.option("basePath", base)
-            df = reader.parquet(*sorted(paths))
-            return df.drop(self.BUCKET)
-
-        parts = [read([p], base=p) for p in whole]
-        if single:
-            parts.append(read(single))
-        out = parts[0]
-        for part in parts[1:]:
-            out = out.unionByName(part)
-        return out
-
-    def merge(self, batch: DataFrame, select_winners: Callable[[DataFrame], DataFrame]) -> None:
-        """Fold ``batch`` into the table; ``select_winners`` keeps one row per key."""
-        self._pin_layout()
-        keyed = batch.withColumn(self.BUCKET, self._bucket())
-        touched = sorted(r[0] for r in keyed.select(self.BUCKET).distinct().collect())
-        if not touched:
-            return
-        latest = self._latest_buckets()
-        existing = [latest[b][1] for b in touched if b in latest]
-        rows = keyed
-        if existing:
-            old = self.spark.read.schema(batch.schema).parquet(*existing)
-            rows = old.withColumn(self.BUCKET, self._bucket()).unionByName(keyed)
-        # Few tasks per bucket write it, so each bucket of a version has few files.
-        (
-            select_winners(rows)
-            .hint("rebalance", self.BUCKET)
-            .write.mode("errorifexists")
-            .partitionBy(self.BUCKET)
-            .parquet(self._version_path(self._next_version()))
-        )
+        rows = self._read(live, schema)
+        return rows if len(live) == 1 else self.select_winners(rows)

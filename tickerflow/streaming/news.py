@@ -10,9 +10,8 @@ from tickerflow.functions.scoring import FunctionWordScorer, argmax
 from tickerflow.operators.sentiment import scored_rows, with_label
 from tickerflow.plans.versions import first_fetched_articles
 from tickerflow.schemas import NEWS_ITEMS
-from tickerflow.sources import fs
-from tickerflow.sources.stores import KeyedTable, VersionedTable, buckets_for
-from tickerflow.sources.tables import read_table, table_path
+from tickerflow.sources.stores import KeyedTable, VersionedTable
+from tickerflow.sources.tables import read_table
 from tickerflow.streaming.common import (
     FileFeed,
     StreamPaths,
@@ -23,17 +22,17 @@ from tickerflow.streaming.common import (
 
 
 def news_store_writer(
-    spark: SparkSession, feed: FileFeed | DataFrame, paths: StreamPaths, buckets: int = 16
+    spark: SparkSession, feed: FileFeed | DataFrame, paths: StreamPaths
 ) -> tuple[DataStreamWriter, KeyedTable]:
     """The article-store stream, ready to start with any trigger, and its table.
 
     See :func:`ingest_news_stream` for what it does; start it continuously with
     e.g. ``writer.trigger(processingTime="1 minute").start()``.
     """
-    table = KeyedTable(spark, paths.output, keys=("news_id",), buckets=buckets)
+    table = KeyedTable(spark, paths.output, first_fetched_articles)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        table.merge(batch, first_fetched_articles)
+        table.merge(batch)
 
     stream = stream_of(spark, feed, NEWS_ITEMS)
     writer = stream.writeStream.foreachBatch(merge).option("checkpointLocation", paths.checkpoint)
@@ -41,29 +40,27 @@ def news_store_writer(
 
 
 def ingest_news_stream(
-    spark: SparkSession, feed: FileFeed | DataFrame, paths: StreamPaths, buckets: int = 16
+    spark: SparkSession, feed: FileFeed | DataFrame, paths: StreamPaths
 ) -> KeyedTable:
     """Store each arriving article once per news_id, keeping the first one fetched.
 
-    Every micro-batch is merged into a table keyed by news_id (the batch's rows
-    plus the current rows of the hash buckets it touches, one winner per id). The
-    merge is idempotent and order-free, so a batch replayed after a restart, a
-    repeated article or a late one all leave the same table. Late articles are
-    never dropped: no watermark limits how old a row may be. ``buckets`` sizes a
-    new store (aim for a few hundred megabytes per bucket); an existing store
-    keeps its own count. Processes what has arrived, then stops.
+    Every micro-batch is merged into a table with one row per news_id; the merge writes
+    the batch, not the table. It is idempotent and order-free, so a batch replayed after
+    a restart, a repeated article or a late one all leave the same table. Late articles
+    are never dropped: no watermark limits how old a row may be. Processes what has
+    arrived, then stops.
     """
-    writer, table = news_store_writer(spark, feed, paths, buckets)
+    writer, table = news_store_writer(spark, feed, paths)
     run_available(writer)
     return table
 
 
 def stream_news_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the news table into the article store; returns the stored articles."""
-    buckets = buckets_for(fs.size(spark, table_path(data_dir, "news_items")))
+    """Stream the news table into the article store, in the end one document per article."""
     table = ingest_news_stream(
-        spark, table_feed(data_dir, "news_items"), StreamPaths.fresh(spark, "news-stream"), buckets
+        spark, table_feed(data_dir, "news_items"), StreamPaths.fresh(spark, "news-stream")
     )
+    table.compact(NEWS_ITEMS)
     return table.current(NEWS_ITEMS)
 
 
