@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import math
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -223,6 +224,33 @@ def test_language_model(documents, texts):
         assert r["score"] < 0
 
 
+def rounded(n: int) -> float:
+    return 1.5 * 2 ** (n.bit_length() - 1) - 0.5 if n else 0
+
+
+@pytest.mark.parametrize("copies", [2])
+@pytest.mark.parametrize("most_bits", [0, 1 << 15, 1 << 28])
+def test_scores_do_not_depend_on_the_room_in_the_filter(
+    documents, texts, monkeypatch, most_bits, copies
+):
+    monkeypatch.setattr(language_model, "MOST_BITS", most_bits)
+    train = documents.where("doc_id BETWEEN 2 AND 8")
+    model, counted = language_model.train(train.union(train) if copies == 2 else train)
+    own = {i: [*(t or "").encode().lower().split(), None] for i, t in texts.items()}
+    pairs = {i: list(zip([None, *w[:-1]], w)) for i, w in own.items()}
+    seen = Counter(g for i in range(2, 9) for g in (own[i] + pairs[i]) * copies)
+    space = model.tokens + model.distinct + 1
+    for r in language_model.score_texts(documents, model, counted).collect():
+        expected = 0
+        for before, word in pairs[r["doc_id"]]:
+            p = (rounded(seen[word]) + 1) / space
+            if seen[before]:
+                p = 0.7 * p + 0.3 * rounded(seen[before, word]) / rounded(seen[before])
+            expected += math.log10(p)
+        # A filter takes a few n-grams for others; without one, scores are exact.
+        assert r["score"] == pytest.approx(expected, rel=0.02 if most_bits else 1e-9)
+
+
 def test_neighbours_of_odd_vectors(spark):
     chosen = np.random.default_rng(1)
     rows = [(i, chosen.normal(size=8).tolist()) for i in range(40)]

@@ -3,9 +3,11 @@
 Spark counts the words and word pairs of all training texts. Counts are rounded down to
 powers of two, and the filter holds an n-gram once for each power up to its count
 (Talbot and Osborne, 2007): a count is read by asking for one power after another until
-the answer is no. Workers receive the filter, whose size is bounded. The probability of
-a word mixes the share of the word before it that this pair makes up with the word's own
-smoothed frequency.
+the answer is no. Workers receive the filter, whose size is bounded. It holds the most
+frequent n-grams; the rounded counts of those it has no room for reach their texts by a
+join, so that a text's score does not depend on what fits. The probability of a word
+mixes the share of the word before it that this pair makes up with the word's own smoothed
+frequency.
 
 Beside this score stands a plain one from exact word frequencies. Workers know the most
 frequent words; the counts of all others reach their texts by a join.
@@ -20,7 +22,7 @@ from typing import NamedTuple
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerflow.llm.common import corpus_table, fold, stored, words_of
@@ -31,6 +33,8 @@ FREQUENT = 200_000
 BITS_PER_ENTRY = 10
 MOST_BITS = 1 << 28
 PROBES = 4
+#: N-grams seen less than 2 ** LEAST_POWER times do not count as seen.
+LEAST_POWER = 1
 #: The filter is built in 2 ** PART_BITS parts; all bits of an n-gram lie in one.
 PART_BITS = 6
 #: The pair's part in a word's probability.
@@ -65,6 +69,16 @@ def _places(hashes: np.ndarray, level: int, part_size: int) -> np.ndarray:
     return ((probes ^ (probes >> np.uint64(27))) & np.uint64(part_size - 1)).astype(np.int64)
 
 
+def _power(n: Column) -> Column:
+    """The largest power of two up to a whole number; the half keeps its logarithm clear of it."""
+    return F.floor(F.log2(n + 0.5)).cast("int")
+
+
+def _rounded(n: Column) -> Column:
+    """A count as `CountFilter.counts` gives it."""
+    return 1.5 * F.pow(F.lit(2.0), _power(n)) - 0.5
+
+
 class CountFilter:
     """Rounded counts of n-grams: ``bits`` has a row for each part, bit 0 first."""
 
@@ -81,7 +95,7 @@ class CountFilter:
             held = self.bits[parts[asked][:, None], at >> 3] >> (at & 7) & 1
             asked = asked[held.all(axis=1)]
             # The middle of the range of counts that end at this power.
-            found[asked] = 1.5 * 2.0 ** (self.lowest + level)
+            found[asked] = 1.5 * 2.0 ** (self.lowest + level) - 0.5
             level += 1
         return found
 
@@ -90,15 +104,15 @@ def count_filter(ngrams: DataFrame) -> CountFilter:
     """The filter of a table (hash, n) of n-grams seen at least twice.
 
     Its size follows the number of entries up to `MOST_BITS`. If they need more, n-grams
-    below the next power of two are left out, and so on until the rest fits.
+    below the next power of two are left to a join, and so on until the rest fits.
     """
-    power = F.floor(F.log2("n")).cast("int").alias("power")
+    power = _power(F.col("n")).alias("power")
     powers = {r["power"]: r["count"] for r in ngrams.groupBy(power).count().collect()}
 
     def needed(lowest: int) -> int:
         return BITS_PER_ENTRY * sum((p - lowest + 1) * n for p, n in powers.items() if p >= lowest)
 
-    lowest = 1
+    lowest = LEAST_POWER
     while needed(lowest) > MOST_BITS:
         lowest += 1
     size = 1 << max(16, min(28, math.ceil(math.log2(needed(lowest) + 1))))
@@ -151,31 +165,97 @@ class Model(NamedTuple):
     ngrams: CountFilter
 
 
-def train(documents: DataFrame) -> tuple[Model, DataFrame]:
-    """Count all texts of ``documents``; returns the model and the table of word counts."""
+class Counts(NamedTuple):
+    """Tables (hash, n) of all words and of the word pairs."""
+
+    words: DataFrame
+    pairs: DataFrame
+
+
+def train(documents: DataFrame) -> tuple[Model, Counts]:
+    """Count all texts of ``documents``; returns the model and the tables of counts."""
+    seen = F.col("n") >= 1 << LEAST_POWER
     words = stored(_counted(documents, lambda w: w), "words")
-    pairs = stored(_counted(documents, pair_hashes).where("n > 1"), "pairs")
+    pairs = stored(_counted(documents, pair_hashes).where(seen), "pairs")
     tokens, distinct = words.agg(F.sum("n"), F.count("*")).first()
     top = words.orderBy(F.desc("n"), "hash").limit(FREQUENT).toArrow().to_pandas()
     top = top.sort_values("hash")
-    ngrams = count_filter(words.where("n > 1").union(pairs))
+    ngrams = count_filter(words.where(seen).union(pairs))
     frequent, counts = top["hash"].to_numpy(np.int64), top["n"].to_numpy(np.int64)
-    return Model(tokens or 0, distinct, frequent, counts, ngrams), words
+    return Model(tokens or 0, distinct, frequent, counts, ngrams), Counts(words, pairs)
+
+
+class Scores(NamedTuple):
+    """What the filter tells about the words of some texts, an item for each word.
+
+    ``logs`` has log10 of a word's probability. Where ``late`` is set, the filter does not
+    hold the pair; if it was seen c times, log10(1 + c * ``gain``) is to be added. Where
+    ``unsure`` is set, it does not even hold both words, and ``logs`` is 0. ``own`` and
+    ``before`` are the rounded counts of the word and the one before it.
+    """
+
+    logs: np.ndarray
+    late: np.ndarray
+    gain: np.ndarray
+    unsure: np.ndarray
+    own: np.ndarray
+    before: np.ndarray
 
 
-def log_probabilities(model: Model, words: np.ndarray, pairs: np.ndarray) -> np.ndarray:
-    """log10 probability of every word, given the word before it, from the filter alone."""
+def filter_scores(model: Model, words: np.ndarray, pairs: np.ndarray) -> Scores:
+    """Score every word, given the word before it, as far as the filter goes."""
     unique, back = np.unique(np.append(words, END), return_inverse=True)
     seen = model.ngrams.counts(unique)[back]
-    seen, before = seen[:-1], np.append(seen[-1], seen[:-2])
+    own, before = seen[:-1], np.append(seen[-1], seen[:-2])
     different, back = np.unique(pairs, return_inverse=True)
     together = model.ngrams.counts(different)[back]
-    own = (seen + 1) / (model.tokens + model.distinct + 1)
-    follows = np.minimum(together / np.maximum(before, 1), 1)
-    return np.log10(np.where(before > 0, PAIR_SHARE * follows + (1 - PAIR_SHARE) * own, own))
+    # A pair is never seen more often than its words.
+    some_unseen = (own == 0) | (before == 0)
+    together[some_unseen] = 0
+    complete = model.ngrams.lowest == LEAST_POWER
+    unsure = some_unseen & (not complete)
+    smooth = (own + 1) / (model.tokens + model.distinct + 1)
+    alone = np.where(before > 0, 1 - PAIR_SHARE, 1) * smooth
+    gain = PAIR_SHARE / np.maximum(before, 1) / alone
+    logs = np.log10(alone + PAIR_SHARE * np.minimum(together / np.maximum(before, 1), 1))
+    logs[unsure] = 0
+    late = (together == 0) & ~unsure & (not complete)
+    return Scores(logs, late, gain, unsure, own, before)
+
+
+def _late_scores(rows: DataFrame, model: Model, counts: Counts) -> DataFrame:
+    """(row, late_score): what n-grams that the filter has no room for add to each text."""
+    left_out = F.col("n").between(1 << LEAST_POWER, (1 << model.ngrams.lowest) - 1)
+    words = counts.words.where(left_out).select("hash", _rounded(F.col("n")))
+    pairs = counts.pairs.where(left_out).select("hash", _rounded(F.col("n")))
+    own = F.coalesce("own_late", "own")
+    before = F.coalesce("before_late", "before")
+    smooth = (own + 1) / (model.tokens + model.distinct + 1)
+    alone = F.when(before > 0, (1 - PAIR_SHARE) * smooth).otherwise(smooth)
+    unsure = (
+        rows.select(
+            "row", F.inline(F.arrays_zip("unsure", "own_hash", "before_hash", "own", "before"))
+        )
+        .join(words.toDF("own_hash", "own_late"), "own_hash", "left")
+        .join(words.toDF("before_hash", "before_late"), "before_hash", "left")
+        .select(
+            "row",
+            "unsure",
+            F.when(before > 0, PAIR_SHARE / before / alone).otherwise(0.0).alias("gain"),
+            F.log10(alone).alias("alone"),
+        )
+    )
+    late = rows.select("row", F.inline(F.arrays_zip("pair", "gain"))).withColumn("alone", F.lit(0.0))
+    together = F.coalesce("together", F.lit(0.0))
+    return (
+        late.union(unsure)
+        .join(pairs.toDF("pair", "together"), "pair", "left")
+        .groupBy("row")
+        .agg(F.sum(F.col("alone") + F.log10(1 + together * F.col("gain"))).alias("late_score"))
+    )
 
 
-def score_texts(documents: DataFrame, model: Model, words: DataFrame) -> DataFrame:
+def score_texts(documents: DataFrame, model: Model, counts: Counts) -> DataFrame:
     """(doc_id, n_tokens, n_known, train_tokens, base_score, score) of every row.
 
     ``base_score`` sums log10((c + 1) / (tokens + distinct + 1)) over a text's tokens,
@@ -199,6 +279,15 @@ def score_texts(documents: DataFrame, model: Model, words: DataFrame) -> DataFra
                 found = m.frequent[at] == hashes if len(m.frequent) else np.zeros(len(at), bool)
                 logs = np.zeros(len(hashes))
                 logs[found] = np.log10(m.counts[at[found]] + 1.0)
+                s = filter_scores(m, tokens, pairs)
+                # A pair's hash, which is not in the table of words, stands for a known word.
+                own_hash = np.where(s.own > 0, pairs, tokens).view(np.int64)
+                before_hash = np.where(s.before > 0, pairs, np.append(END, tokens[:-1]))
+                bounds = list(zip(starts, ends))
+
+                def lists(values: np.ndarray, where: np.ndarray) -> list[np.ndarray]:
+                    return [values[a:b][where[a:b]] for a, b in bounds]
+
                 yield pd.DataFrame(
                     {
                         "row": part["row"].array,
@@ -206,8 +295,15 @@ def score_texts(documents: DataFrame, model: Model, words: DataFrame) -> DataFra
                         "n_tokens": ends - starts,
                         "known": np.add.reduceat(found.astype(np.int64), starts),
                         "logs": np.add.reduceat(logs, starts),
-                        "score": np.add.reduceat(log_probabilities(m, tokens, pairs), starts),
-                        "rare": [hashes[a:b][~found[a:b]] for a, b in zip(starts, ends)],
+                        "score": np.add.reduceat(s.logs, starts),
+                        "rare": lists(hashes, ~found),
+                        "pair": lists(pairs.view(np.int64), s.late),
+                        "gain": lists(s.gain, s.late),
+                        "unsure": lists(pairs.view(np.int64), s.unsure),
+                        "own_hash": lists(own_hash, s.unsure),
+                        "before_hash": lists(before_hash.view(np.int64), s.unsure),
+                        "own": lists(s.own, s.unsure),
+                        "before": lists(s.before, s.unsure),
                     }
                 )
 
@@ -219,19 +315,26 @@ def score_texts(documents: DataFrame, model: Model, words: DataFrame) -> DataFra
         ).mapInPandas(
             scored,
             "row long, doc_id long, n_tokens long, known long, logs double, score double, "
-            "rare array<long>",
+            "rare array<long>, pair array<long>, gain array<double>, unsure array<long>, "
+            "own_hash array<long>, before_hash array<long>, own array<double>, before array<double>",
         ),
         "scores",
     )
     rare = (
         rows.select("row", F.explode("rare").alias("hash"))
-        .join(words, "hash")
+        .join(counts.words, "hash")
         .groupBy("row")
         .agg(F.count("*").alias("rare_known"), F.sum(F.log10(F.col("n") + 1)).alias("rare_logs"))
     )
     space = math.log10(model.tokens + model.distinct + 1)
     none = F.lit(0)
-    return rows.drop("rare").join(rare, "row", "left").select(
+    sums = rows.select("row", "doc_id", "n_tokens", "known", "logs", "score")
+    if model.ngrams.lowest > LEAST_POWER:
+        late = _late_scores(rows, model, counts)
+        sums = sums.join(late, "row", "left").withColumn(
+            "score", F.col("score") + F.coalesce("late_score", F.lit(0.0))
+        )
+    return sums.join(rare, "row", "left").select(
         "doc_id",
         "n_tokens",
         (F.col("known") + F.coalesce("rare_known", none)).alias("n_known"),
@@ -245,5 +348,5 @@ def score_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score all documents with a model of those that are not held out, six sevenths."""
     documents = corpus_table(spark, data_dir, "documents").select("doc_id", "text")
     held_out = fold(F.col("doc_id"), 7) == 2
-    model, words = train(documents.where(~held_out))
-    return score_texts(documents, model, words).withColumn("held_out", held_out)
+    model, counts = train(documents.where(~held_out))
+    return score_texts(documents, model, counts).withColumn("held_out", held_out)
