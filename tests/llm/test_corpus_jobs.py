@@ -228,7 +228,7 @@ def rounded(n: int) -> float:
     return 1.5 * 2 ** (n.bit_length() - 1) - 0.5 if n else 0
 
 
-@pytest.mark.parametrize("copies", [2])
+@pytest.mark.parametrize("copies", [1, 2])
 @pytest.mark.parametrize("most_bits", [0, 1 << 15, 1 << 28])
 def test_scores_do_not_depend_on_the_room_in_the_filter(
     documents, texts, monkeypatch, most_bits, copies

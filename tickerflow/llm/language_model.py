@@ -33,8 +33,6 @@ FREQUENT = 200_000
 BITS_PER_ENTRY = 10
 MOST_BITS = 1 << 28
 PROBES = 4
-#: N-grams seen less than 2 ** LEAST_POWER times do not count as seen.
-LEAST_POWER = 1
 #: The filter is built in 2 ** PART_BITS parts; all bits of an n-gram lie in one.
 PART_BITS = 6
 #: The pair's part in a word's probability.
@@ -101,7 +99,7 @@ class CountFilter:
 
 
 def count_filter(ngrams: DataFrame) -> CountFilter:
-    """The filter of a table (hash, n) of n-grams seen at least twice.
+    """The filter of a table (hash, n) of n-grams.
 
     Its size follows the number of entries up to `MOST_BITS`. If they need more, n-grams
     below the next power of two are left to a join, and so on until the rest fits.
@@ -112,7 +110,7 @@ def count_filter(ngrams: DataFrame) -> CountFilter:
     def needed(lowest: int) -> int:
         return BITS_PER_ENTRY * sum((p - lowest + 1) * n for p, n in powers.items() if p >= lowest)
 
-    lowest = LEAST_POWER
+    lowest = 0
     while needed(lowest) > MOST_BITS:
         lowest += 1
     size = 1 << max(16, min(28, math.ceil(math.log2(needed(lowest) + 1))))
@@ -174,13 +172,12 @@ class Counts(NamedTuple):
 
 def train(documents: DataFrame) -> tuple[Model, Counts]:
     """Count all texts of ``documents``; returns the model and the tables of counts."""
-    seen = F.col("n") >= 1 << LEAST_POWER
     words = stored(_counted(documents, lambda w: w), "words")
-    pairs = stored(_counted(documents, pair_hashes).where(seen), "pairs")
+    pairs = stored(_counted(documents, pair_hashes), "pairs")
     tokens, distinct = words.agg(F.sum("n"), F.count("*")).first()
     top = words.orderBy(F.desc("n"), "hash").limit(FREQUENT).toArrow().to_pandas()
     top = top.sort_values("hash")
-    ngrams = count_filter(words.where(seen).union(pairs))
+    ngrams = count_filter(words.union(pairs))
     frequent, counts = top["hash"].to_numpy(np.int64), top["n"].to_numpy(np.int64)
     return Model(tokens or 0, distinct, frequent, counts, ngrams), Counts(words, pairs)
 
@@ -212,7 +209,7 @@ def filter_scores(model: Model, words: np.ndarray, pairs: np.ndarray) -> Scores:
     # A pair is never seen more often than its words.
     some_unseen = (own == 0) | (before == 0)
     together[some_unseen] = 0
-    complete = model.ngrams.lowest == LEAST_POWER
+    complete = model.ngrams.lowest == 0
     unsure = some_unseen & (not complete)
     smooth = (own + 1) / (model.tokens + model.distinct + 1)
     alone = np.where(before > 0, 1 - PAIR_SHARE, 1) * smooth
@@ -225,7 +222,7 @@ def filter_scores(model: Model, words: np.ndarray, pairs: np.ndarray) -> Scores:
 
 def _late_scores(rows: DataFrame, model: Model, counts: Counts) -> DataFrame:
     """(row, late_score): what n-grams that the filter has no room for add to each text."""
-    left_out = F.col("n").between(1 << LEAST_POWER, (1 << model.ngrams.lowest) - 1)
+    left_out = F.col("n") < 1 << model.ngrams.lowest
     words = counts.words.where(left_out).select("hash", _rounded(F.col("n")))
     pairs = counts.pairs.where(left_out).select("hash", _rounded(F.col("n")))
     own = F.coalesce("own_late", "own")
@@ -329,7 +326,7 @@ def score_texts(documents: DataFrame, model: Model, counts: Counts) -> DataFrame
     space = math.log10(model.tokens + model.distinct + 1)
     none = F.lit(0)
     sums = rows.select("row", "doc_id", "n_tokens", "known", "logs", "score")
-    if model.ngrams.lowest > LEAST_POWER:
+    if model.ngrams.lowest:
         late = _late_scores(rows, model, counts)
         sums = sums.join(late, "row", "left").withColumn(
             "score", F.col("score") + F.coalesce("late_score", F.lit(0.0))
