@@ -163,6 +163,17 @@ def test_packing_keeps_all_words_and_avoids_conflicts(documents, nothing, texts)
     assert packing.pack_documents(nothing).count() == 0
 
 
+def test_near_copies_are_packed_apart(spark, tmp_path):
+    base = words(1, 300)
+    near = [base.replace(base.split()[k], "other", 1) for k in (50, 150, 250)]
+    rows = [(1, base, "a"), (2, near[0], "b"), (None, near[1], "c"), (2, near[2], "d")]
+    made = spark.createDataFrame([*rows, (3, words(2, 300), "e")], "doc_id long, text string, source string")
+    made.write.parquet(f"{tmp_path}/documents.parquet")
+    packed = packing.pack_corpus(spark, str(tmp_path)).collect()
+    assert sorted(len(r["doc_ids"]) for r in packed) == [1, 1, 1, 2]
+    assert sum(r["n_words"] for r in packed) == 1500
+
+
 def test_best_fit_takes_the_tightest_compatible_bin():
     assert packing.best_fit([6, 5, 4, 4], [0, 1, 0, 2], [0, 1, 2, 3], 10) == [0, 1, 1, 0]
     assert packing.best_fit([3, 3, 3], [0, 1, 2], [0, 0, 0], 10) == [0, 1, 2]

@@ -16,10 +16,11 @@ from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickerflow.llm.common import SPACES, UPPER, corpus_table, utf8, word_count
+from tickerflow.llm.common import SPACES, UPPER, corpus_table, stored, utf8, word_count
+from tickerflow.llm.near_duplicates import duplicate_groups
 
 #: Words in a sequence, and documents in a shard at most on average.
 CAPACITY = 2048
@@ -115,22 +116,24 @@ def _pack_shard(rows: pd.DataFrame) -> pd.DataFrame:
     )
 
 
-def pack_documents(documents: DataFrame) -> DataFrame:
+def pack_documents(documents: DataFrame, cluster: Column | None = None) -> DataFrame:
     """Pack whole documents (doc_id, source, text) into sequences of up to 2048 words.
 
     Returns one row per sequence: its pieces' doc_id and words in order, and its text.
-    NULL and blank texts yield nothing. Repeated rows and copies of a text, whatever
-    their case and spacing, are all packed, into different sequences. Rows without a
-    source count as one source.
+    NULL and blank texts yield nothing. Repeated rows and copies of a text are all
+    packed, into different sequences. Copies have the same ``cluster``, a long; without
+    it, they are the texts that differ in case and spacing at most. Rows without a source
+    count as one source.
     """
     shards = max(1, -(-documents.count() // SHARD_ROWS))
-    normal = F.translate(F.col("text"), UPPER + SPACES, UPPER.lower())
+    if cluster is None:
+        cluster = F.xxhash64(F.translate(F.col("text"), UPPER + SPACES, UPPER.lower()))
     # Copies are spread over the shards by where they are stored, not by content.
     row = F.monotonically_increasing_id()
     pieces = documents.where(word_count(F.col("text")) > 0).select(
         F.col("doc_id").cast("long").alias("doc_id"),
         F.col("source").cast("string").alias("source"),
-        F.xxhash64(normal).alias("cluster"),
+        cluster.alias("cluster"),
         "text",
         row.alias("copy"),
         F.pmod(F.xxhash64(row), F.lit(shards)).alias("shard"),
@@ -139,5 +142,14 @@ def pack_documents(documents: DataFrame) -> DataFrame:
 
 
 def pack_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pack all documents into training sequences."""
-    return pack_documents(corpus_table(spark, data_dir, "documents"))
+    """Pack all documents into training sequences, near copies into different ones."""
+    # A row is known by its place in the files, as a doc_id can be missing or repeated.
+    place = F.xxhash64("_metadata.file_path", "_metadata.row_index").alias("place")
+    documents = corpus_table(spark, data_dir, "documents").select("doc_id", "source", "text", place)
+    groups = duplicate_groups(documents.select(F.col("place").alias("doc_id"), "text"))
+    copies = stored(
+        groups.where("NOT kept").select(F.col("doc_id").alias("place"), "component_id"), "copies"
+    )
+    return pack_documents(
+        documents.join(copies, "place", "left"), F.coalesce("component_id", "place")
+    )
