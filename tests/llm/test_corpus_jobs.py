@@ -129,6 +129,17 @@ def test_near_duplicates(documents, nothing, texts):
     assert near_duplicates.duplicate_groups(nothing).count() == 0
 
 
+def test_one_row_of_each_group_stays_whatever_its_id(spark):
+    base, other, third = words(1, 300), words(2, 300), words(3, 300)
+    near = base.replace(base.split()[50], "other", 1)
+    rows = [(1, base), (1, base), (None, base), (None, near), (2, other), (2, third), (None, third)]
+    made = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = near_duplicates.keep_one_of_each(made)
+    assert kept.columns == made.columns
+    texts = [r["text"] for r in kept.collect()]
+    assert len(texts) == 3 and {other, third} < set(texts)
+
+
 def test_mix_meets_its_targets(spark, nothing):
     rows = [(i, words(i, 1 + i % 40), None if i % 4 == 3 else f"s{i % 4}") for i in range(800)]
     made = spark.createDataFrame(rows, "doc_id long, text string, source string")

@@ -25,7 +25,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tickerflow.llm.common import corpus_table, stored, words_of
+from tickerflow.llm.common import corpus_table, free_name, stored, words_of
 from tickerflow.llm.components import connected_components
 
 SHINGLE_WORDS = 5
@@ -231,10 +231,12 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def keep_one_of_each(documents: DataFrame) -> DataFrame:
-    """One document of each near-duplicate group, with its columns unchanged."""
-    dropped = (
-        duplicate_groups(documents).where("NOT kept").select("doc_id").distinct()
-    )
-    return documents.join(dropped, "doc_id", "left_anti").select(
-        *(f"`{c}`" for c in documents.columns)
-    )
+    """One row of each near-duplicate group, with its columns unchanged.
+
+    Rows are told apart by a number of their own, as a doc_id can be missing or repeated.
+    """
+    row = free_name(documents.columns, "row")
+    numbered = stored(documents.withColumn(row, F.monotonically_increasing_id()), "numbered")
+    groups = duplicate_groups(numbered.select(F.col(row).alias("doc_id"), "text"))
+    dropped = groups.where("NOT kept").select(F.col("doc_id").alias(row))
+    return numbered.join(dropped, row, "left_anti").select(*(f"`{c}`" for c in documents.columns))
