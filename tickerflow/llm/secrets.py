@@ -152,20 +152,25 @@ def find_secrets(documents: DataFrame) -> DataFrame:
     return scan.join(of_row, "row", "left").select("doc_id", F.coalesce("parts", none).alias("parts"))
 
 
-def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The secrets in every document: how many of each kind, a digest and all places."""
+def secrets_digest(found: DataFrame) -> DataFrame:
+    """(doc_id, n_assign, n_access, n_hex, base_sha256, spans) of `find_secrets` rows."""
 
     def places(parts: Column) -> Column:
-        return F.array_join(F.transform(parts, lambda p: F.concat_ws(":", p["kind"], p["start"], p["end"])), ",")
+        written = F.transform(parts, lambda p: F.concat_ws(":", p["kind"], p["start"], p["end"]))
+        return F.array_join(written, ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("parts", lambda p: p["kind"] == kind)).cast("long").alias(f"n_{kind}")
 
-    found = find_secrets(corpus_table(spark, data_dir, "documents"))
     base = F.filter("parts", lambda p: p["kind"].isin(*BASE))
     return found.select(
         "doc_id",
-        *(
-            F.size(F.filter("parts", lambda p, kind=kind: p["kind"] == kind)).cast("long").alias(f"n_{kind}")
-            for kind in BASE
-        ),
+        *map(count, BASE),
         F.sha2(places(base), 256).alias("base_sha256"),
         places(F.col("parts")).alias("spans"),
     )
+
+
+def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The secrets in every document: how many of each kind, a digest and all places."""
+    return secrets_digest(find_secrets(corpus_table(spark, data_dir, "documents")))
