@@ -85,6 +85,14 @@ class RecordSpec:
     fields: tuple[tuple[str, str, str], ...]
 
 
+def _whole_number(value: Column) -> Column:
+    """The text as a bigint, also if written like 123.0 or 1e3; NULL if it has a fraction."""
+    number = value.try_cast("decimal(38,18)")
+    return F.coalesce(
+        value.try_cast("bigint"), F.when(number == F.floor(number), number.try_cast("bigint"))
+    )
+
+
 def _typed(value: Column, type_name: str) -> Column:
     if type_name == "string":
         return value
@@ -92,6 +100,8 @@ def _typed(value: Column, type_name: str) -> Column:
         return text_date(value, lenient=True)
     if type_name == "timestamp_ntz":
         return report_timestamp(value, lenient=True)
+    if type_name == "bigint":
+        return _whole_number(value)
     return value.try_cast(type_name)
 
 

@@ -50,3 +50,9 @@ def delete(spark: SparkSession, path: str) -> None:
     """Remove a folder this process created itself (staging output)."""
     p, fs = _path(spark, path)
     fs.delete(p, True)
+
+
+def set_modified(spark: SparkSession, path: str, millis: int) -> None:
+    """Set a file's time of modification, by which file streams order what they take."""
+    p, fs = _path(spark, path)
+    fs.setTimes(p, millis, -1)

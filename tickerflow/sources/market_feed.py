@@ -21,6 +21,11 @@ Example::
            .option("dataset", "stock").option("keys", "AAPL,MSFT")
            .option("transport", "files").option("folder", "/shared/recorded")
            .load())
+
+``readStream`` with the same options fetches without end. Its offset is the time up to
+which data has been asked for, from the option ``start`` on, and each batch asks for what
+came since. A request that stays refused fails its batch, which a restart repeats with the
+same span of time, so that no span is skipped.
 """
 
 from __future__ import annotations
@@ -35,7 +40,12 @@ import urllib.parse
 import urllib.request
 from dataclasses import dataclass
 
-from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
+from pyspark.sql.datasource import (
+    DataSource,
+    DataSourceReader,
+    DataSourceStreamReader,
+    InputPartition,
+)
 
 from tickerflow.schemas import FEED_RESPONSES
 
@@ -44,10 +54,15 @@ RETRY_STATUSES = {429, 500, 502, 503, 504}
 
 @dataclass
 class FeedRequest(InputPartition):
-    """One request: the dataset and the key (or comma-joined keys) asked for."""
+    """One request: the dataset and the key (or comma-joined keys) asked for.
+
+    ``start`` and ``end`` bound the time asked for, if the reader divides it.
+    """
 
     dataset: str
     key: str
+    start: str | None = None
+    end: str | None = None
 
 
 def response_id(dataset: str, key: str, requested_at: dt.datetime, attempt: int) -> int:
@@ -105,8 +120,10 @@ class MarketFeedReader(DataSourceReader):
     def partitions(self):
         return [FeedRequest(self.dataset, key) for key in self.requests]
 
-    def _fetch(self, key: str) -> tuple[int, str | None]:
-        o = self.options
+    def _fetch(self, request: FeedRequest) -> tuple[int, str | None]:
+        o, key = dict(self.options), request.key
+        if request.start is not None:
+            o |= {"start": request.start, "end": request.end}
         if o.get("transport", "files") == "files":
             return fetch_file(o["folder"], self.dataset, key)
         return fetch_http(request_url(o, key), float(o.get("timeout_seconds", "30")))
@@ -116,7 +133,7 @@ class MarketFeedReader(DataSourceReader):
         backoff = float(self.options.get("backoff_seconds", "1"))
         for attempt in range(attempts):
             requested_at = dt.datetime.now().replace(tzinfo=None)
-            status, payload = self._fetch(partition.key)
+            status, payload = self._fetch(partition)
             yield (
                 response_id(partition.dataset, partition.key, requested_at, attempt),
                 partition.dataset,
@@ -130,6 +147,38 @@ class MarketFeedReader(DataSourceReader):
             time.sleep(backoff * (2**attempt))
 
 
+class MarketFeedStreamReader(DataSourceStreamReader):
+    """Asks every key for the time since the last batch (see the module docstring)."""
+
+    def __init__(self, options: dict[str, str]):
+        self.options = options
+        self.reader = MarketFeedReader(options)
+
+    def initialOffset(self) -> dict:
+        return {"until": self.options["start"]}
+
+    def latestOffset(self) -> dict:
+        """Now, in whole steps of ``interval_seconds``; or the option ``end``."""
+        if "end" in self.options:
+            return {"until": self.options["end"]}
+        step = int(self.options.get("interval_seconds", "60"))
+        now = int(time.time()) // step * step
+        return {"until": dt.datetime.fromtimestamp(now, dt.timezone.utc).strftime("%Y-%m-%dT%H:%M:%S")}
+
+    def partitions(self, start: dict, end: dict):
+        return [
+            FeedRequest(r.dataset, r.key, start["until"], end["until"]) for r in self.reader.partitions()
+        ]
+
+    def read(self, partition: FeedRequest):
+        status = None
+        for answer in self.reader.read(partition):
+            status = answer[4]
+            yield answer
+        if status in RETRY_STATUSES:
+            raise RuntimeError(f"{partition.dataset} {partition.key}: refused with status {status}")
+
+
 class MarketFeedSource(DataSource):
     """Provider responses, one row per request attempt (see the module docstring)."""
 
@@ -142,3 +191,6 @@ class MarketFeedSource(DataSource):
 
     def reader(self, schema):
         return MarketFeedReader(self.options)
+
+    def streamReader(self, schema):
+        return MarketFeedStreamReader(self.options)

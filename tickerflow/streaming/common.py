@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tickerflow.session import fresh_path
@@ -53,6 +56,16 @@ def table_feed(data_dir: str, table: str) -> FileFeed:
     return FileFeed(f"{data_dir.rstrip('/')}/{table}.parque[t]")
 
 
+def microseconds(time: str) -> Column:
+    """A zone-less time column as microseconds since 1970."""
+    return F.expr(f"timestampdiff(MICROSECOND, TIMESTAMP_NTZ '1970-01-01', {time})")
+
+
+def zoneless_clock(time: str) -> Column:
+    """A zone-less time as the clock of a stream, the same in every session time zone."""
+    return F.timestamp_micros(microseconds(time))
+
+
 @dataclass(frozen=True)
 class StreamPaths:
     """Output and checkpoint folders of one streaming job; reuse them to resume it."""
@@ -74,3 +87,16 @@ def run_available(writer: DataStreamWriter, name: str | None = None) -> None:
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
+
+
+@contextmanager
+def keyed_state(spark: SparkSession) -> Iterator[None]:
+    """Start queries with the state store that timers and several states per key need."""
+    name = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(name)
+    package = "org.apache.spark.sql.execution.streaming.state"
+    spark.conf.set(name, f"{package}.RocksDBStateStoreProvider")
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
