@@ -7,6 +7,8 @@ from __future__ import annotations
 
 import math
 import random
+import struct
+import zlib
 from collections import Counter
 
 import numpy as np
@@ -195,7 +197,6 @@ def test_tokens_match_the_tokenizer(spark, documents, texts, nothing, tmp_path):
 
     content = tokenizer_file()
     whole = Tokenizer.from_str(content)
-    whole.encode_special_tokens = True
     own = {i: whole.encode(t or "", add_special_tokens=False) for i, t in texts.items()}
     encoder = TextEncoder(content)
     for i, text in texts.items():
@@ -208,7 +209,9 @@ def test_tokens_match_the_tokenizer(spark, documents, texts, nothing, tmp_path):
     assert [r["doc_id"] for r in rows] == [None, 1, *range(1, 15)]
     at = 0
     for r in rows:
-        assert (r["start"], r["n_tokens"]) == (at, len(own[r["doc_id"]].ids) + 1)
+        ids = [*own[r["doc_id"]].ids, 0]
+        assert (r["start"], r["n_tokens"]) == (at, len(ids))
+        assert r["ids_crc32"] == zlib.crc32(struct.pack(f"<{len(ids)}I", *ids))
         at += r["n_tokens"]
 
     counts = token_counts.count_line_tokens(documents, content)
@@ -216,6 +219,8 @@ def test_tokens_match_the_tokenizer(spark, documents, texts, nothing, tmp_path):
     assert sums[1] == 2 * len(own[1].ids)  # its row is there twice
     assert all(sums[i] == len(own[i].ids) for i in texts if i != 1)
     assert token_counts.count_line_tokens(nothing, content).count() == 0
+    token_files.write_token_files(nothing, f"{tmp_path}/none", content)
+    assert token_files.write_index(spark, f"{tmp_path}/none", f"{tmp_path}/of-none", content).count() == 0
 
 
 def test_damaged_records_are_noticed():
@@ -246,8 +251,17 @@ def test_language_model(documents, texts):
         assert r["score"] < 0
 
 
-def rounded(n: int) -> float:
-    return 1.5 * 2 ** (n.bit_length() - 1) - 0.5 if n else 0
+def least(n: int) -> int:
+    return 1 << n.bit_length() - 1 if n else 0
+
+
+def next_word(seen: Counter, before, word) -> float:
+    """A word's probability after another, from the counts of words and pairs."""
+    weights = {w: 1.5 * least(n) + 0.5 for w, n in seen.items() if not isinstance(w, tuple)}
+    p = weights.get(word, 1) / (sum(weights.values()) + 1)
+    if not seen[before]:
+        return p
+    return 0.7 * p + 0.3 * least(seen[before, word]) / (2 * least(seen[before]) - 1)
 
 
 @pytest.mark.parametrize("copies", [1, 2])
@@ -261,18 +275,29 @@ def test_scores_do_not_depend_on_the_room_in_the_filter(
     own = {i: [*(t or "").encode().lower().split(), None] for i, t in texts.items()}
     pairs = {i: list(zip([None, *w[:-1]], w)) for i, w in own.items()}
     seen = Counter(g for i in range(2, 9) for g in (own[i] + pairs[i]) * copies)
-    space = model.tokens + model.distinct + 1
     for r in language_model.score_texts(documents, model, counted).collect():
-        expected = 0
-        for before, word in pairs[r["doc_id"]]:
-            p = (rounded(seen[word]) + 1) / space
-            if seen[before]:
-                p = 0.7 * p + 0.3 * rounded(seen[before, word]) / rounded(seen[before])
-            expected += math.log10(p)
+        own_pairs = Counter(pairs[r["doc_id"]])
+        expected = sum(n * math.log10(next_word(seen, *pair)) for pair, n in own_pairs.items())
         # A filter takes a few n-grams for others; without one, scores are exact.
         assert r["score"] == pytest.approx(expected, rel=0.02 if most_bits else 1e-9)
 
 
+def test_next_words_share_a_probability_of_one(spark):
+    chosen = random.Random(7)
+    vocabulary = [f"w{i}" for i in range(30)]
+    texts = [" ".join(chosen.choices(vocabulary, range(1, 31), k=chosen.randint(0, 40))) for _ in range(80)]
+    table = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "doc_id long, text string")
+    model, _ = language_model.train(table)
+    hashes = language_model.word_hashes(" ".join([*vocabulary, "never-seen"]))
+    for before in hashes:
+        total = 0.0
+        for word in hashes:
+            pair = np.array([before, word], np.uint64)
+            found = language_model.filter_scores(model, pair, language_model.pair_hashes(pair))
+            total += 10 ** found.logs[1]
+        assert 0.5 < total <= 1
+
+
 def test_neighbours_of_odd_vectors(spark):
     chosen = np.random.default_rng(1)
     rows = [(i, chosen.normal(size=8).tolist()) for i in range(40)]

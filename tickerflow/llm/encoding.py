@@ -32,19 +32,21 @@ def tokenizer_file(path: str | None = None) -> str:
 
 
 class TextEncoder:
-    """Encodes texts with a tokenizer given as JSON.
+    """Encodes texts with a tokenizer given as JSON, exactly as the tokenizer itself does.
 
-    Special tokens written out in a text are ordinary text. ``remembered`` bounds the
-    number of stretches whose tokens are kept.
+    A special token written out in a text becomes that token. The tokens of up to
+    ``remembered`` stretches, with ``letters`` characters in all, are kept.
     """
 
-    def __init__(self, tokenizer: str, remembered: int = 600_000):
+    def __init__(self, tokenizer: str, remembered: int = 600_000, letters: int = 20_000_000):
         from tokenizers import Tokenizer
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self._tokenizer = Tokenizer.from_str(tokenizer)
-        self._tokenizer.encode_special_tokens = True
-        self._remembered = remembered
+        added = self._tokenizer.get_added_tokens_decoder().values()
+        # These are found wherever they stand, so texts that hold one are encoded whole.
+        self._added = [token.content for token in added]
+        self._remembered, self._letters, self._held = remembered, letters, 0
         self._ids: dict[str, bytes] = {}
         self._spans: dict[str, bytes] = {}
 
@@ -69,9 +71,8 @@ class TextEncoder:
             found.append(spans + starts[:, None])
         return found
 
-    @staticmethod
-    def _stretches(text: str) -> list[str]:
-        if _INSIDE_RUN.search(text):
+    def _stretches(self, text: str) -> list[str]:
+        if _INSIDE_RUN.search(text) or any(token in text for token in self._added):
             return [text]
         first, *rest = text.split(" ")
         stretches = [" " + s for s in rest]
@@ -79,9 +80,11 @@ class TextEncoder:
 
     def _learn(self, stretches, memory, encode) -> None:
         wanted = set().union(*stretches)
-        if len(memory) + len(wanted) > self._remembered:
+        if len(memory) + len(wanted) > self._remembered or self._held > self._letters:
             memory.clear()
+            self._held = 0
         new = list(wanted.difference(memory))
+        self._held += sum(map(len, new))
         memory.update(zip(new, encode(new)))
 
     def _encode_ids(self, texts: list[str]) -> list[bytes]:

@@ -7,7 +7,10 @@ the answer is no. Workers receive the filter, whose size is bounded. It holds th
 frequent n-grams; the rounded counts of those it has no room for reach their texts by a
 join, so that a text's score does not depend on what fits. The probability of a word
 mixes the share of the word before it that this pair makes up with the word's own smoothed
-frequency.
+frequency. Words are weighed against the sum of all rounded counts, and in a pair's share
+the pair is rounded down and the word before it up. So the probabilities of all words that
+can follow another never add up to more than 1, but for the few n-grams that the filter
+takes for others.
 
 Beside this score stands a plain one from exact word frequencies. Workers know the most
 frequent words; the counts of all others reach their texts by a join.
@@ -73,10 +76,15 @@ def _power(n: Column) -> Column:
 
 
 def _rounded(n: Column) -> Column:
-    """A count as `CountFilter.counts` gives it."""
+    """The middle of the counts with the same power, for a word's own frequency."""
     return 1.5 * F.pow(F.lit(2.0), _power(n)) - 0.5
 
 
+def _least(n: Column) -> Column:
+    """The smallest count with the same power, as `CountFilter.counts` gives it."""
+    return F.pow(F.lit(2.0), _power(n))
+
+
 class CountFilter:
     """Rounded counts of n-grams: ``bits`` has a row for each part, bit 0 first."""
 
@@ -84,7 +92,7 @@ class CountFilter:
         self.bits, self.lowest = bits, lowest
 
     def counts(self, hashes: np.ndarray) -> np.ndarray:
-        """About how often each n-gram was seen; 0 if less than 2 ** lowest times."""
+        """How often each n-gram was seen at least, a power of two; 0 if below 2 ** lowest."""
         asked, level = np.arange(len(hashes)), 0
         found = np.zeros(len(hashes))
         parts = (hashes >> np.uint64(64 - PART_BITS)).astype(np.int64)
@@ -92,8 +100,7 @@ class CountFilter:
             at = _places(hashes[asked], level, self.bits.shape[1] * 8)
             held = self.bits[parts[asked][:, None], at >> 3] >> (at & 7) & 1
             asked = asked[held.all(axis=1)]
-            # The middle of the range of counts that end at this power.
-            found[asked] = 1.5 * 2.0 ** (self.lowest + level) - 0.5
+            found[asked] = 2.0 ** (self.lowest + level)
             level += 1
         return found
 
@@ -154,10 +161,15 @@ def _counted(documents: DataFrame, grams: Callable[[np.ndarray], np.ndarray]) ->
 
 
 class Model(NamedTuple):
-    """Number of tokens and of distinct ones, exact counts of frequent words, the filter."""
+    """Number of tokens and of distinct ones, exact counts of frequent words, the filter.
+
+    ``weight`` is what the words' rounded counts, smoothed by 1 each, add up to, with 1 for
+    all words never seen.
+    """
 
     tokens: int
     distinct: int
+    weight: float
     frequent: np.ndarray
     counts: np.ndarray
     ngrams: CountFilter
@@ -174,12 +186,15 @@ def train(documents: DataFrame) -> tuple[Model, Counts]:
     """Count all texts of ``documents``; returns the model and the tables of counts."""
     words = stored(_counted(documents, lambda w: w), "words")
     pairs = stored(_counted(documents, pair_hashes), "pairs")
-    tokens, distinct = words.agg(F.sum("n"), F.count("*")).first()
+    tokens, distinct, weight = words.agg(
+        F.sum("n"), F.count("*"), F.sum(_rounded(F.col("n")) + 1)
+    ).first()
     top = words.orderBy(F.desc("n"), "hash").limit(FREQUENT).toArrow().to_pandas()
     top = top.sort_values("hash")
     ngrams = count_filter(words.union(pairs))
     frequent, counts = top["hash"].to_numpy(np.int64), top["n"].to_numpy(np.int64)
-    return Model(tokens or 0, distinct, frequent, counts, ngrams), Counts(words, pairs)
+    model = Model(tokens or 0, distinct, (weight or 0.0) + 1, frequent, counts, ngrams)
+    return model, Counts(words, pairs)
 
 
 class Scores(NamedTuple):
@@ -188,7 +203,7 @@ class Scores(NamedTuple):
     ``logs`` has log10 of a word's probability. Where ``late`` is set, the filter does not
     hold the pair; if it was seen c times, log10(1 + c * ``gain``) is to be added. Where
     ``unsure`` is set, it does not even hold both words, and ``logs`` is 0. ``own`` and
-    ``before`` are the rounded counts of the word and the one before it.
+    ``before`` are the least counts of the word and the one before it.
     """
 
     logs: np.ndarray
@@ -211,10 +226,11 @@ def filter_scores(model: Model, words: np.ndarray, pairs: np.ndarray) -> Scores:
     together[some_unseen] = 0
     complete = model.ngrams.lowest == 0
     unsure = some_unseen & (not complete)
-    smooth = (own + 1) / (model.tokens + model.distinct + 1)
+    smooth = np.where(own > 0, 1.5 * own + 0.5, 1) / model.weight
     alone = np.where(before > 0, 1 - PAIR_SHARE, 1) * smooth
-    gain = PAIR_SHARE / np.maximum(before, 1) / alone
-    logs = np.log10(alone + PAIR_SHARE * np.minimum(together / np.maximum(before, 1), 1))
+    most = np.maximum(2 * before - 1, 1)
+    gain = PAIR_SHARE / most / alone
+    logs = np.log10(alone + PAIR_SHARE * np.minimum(together / most, 1))
     logs[unsure] = 0
     late = (together == 0) & ~unsure & (not complete)
     return Scores(logs, late, gain, unsure, own, before)
@@ -223,11 +239,11 @@ def filter_scores(model: Model, words: np.ndarray, pairs: np.ndarray) -> Scores:
 def _late_scores(rows: DataFrame, model: Model, counts: Counts) -> DataFrame:
     """(row, late_score): what n-grams that the filter has no room for add to each text."""
     left_out = F.col("n") < 1 << model.ngrams.lowest
-    words = counts.words.where(left_out).select("hash", _rounded(F.col("n")))
-    pairs = counts.pairs.where(left_out).select("hash", _rounded(F.col("n")))
+    words = counts.words.where(left_out).select("hash", _least(F.col("n")))
+    pairs = counts.pairs.where(left_out).select("hash", _least(F.col("n")))
     own = F.coalesce("own_late", "own")
     before = F.coalesce("before_late", "before")
-    smooth = (own + 1) / (model.tokens + model.distinct + 1)
+    smooth = F.when(own > 0, 1.5 * own + 0.5).otherwise(1.0) / model.weight
     alone = F.when(before > 0, (1 - PAIR_SHARE) * smooth).otherwise(smooth)
     unsure = (
         rows.select(
@@ -238,7 +254,7 @@ def _late_scores(rows: DataFrame, model: Model, counts: Counts) -> DataFrame:
         .select(
             "row",
             "unsure",
-            F.when(before > 0, PAIR_SHARE / before / alone).otherwise(0.0).alias("gain"),
+            F.when(before > 0, PAIR_SHARE / (2 * before - 1) / alone).otherwise(0.0).alias("gain"),
             F.log10(alone).alias("alone"),
         )
     )

@@ -157,8 +157,10 @@ def write_index(spark: SparkSession, data: str, path: str, tokenizer: str) -> Da
         "file string, offset long, length long, doc_id long, n_tokens long, ids_crc32 long",
     ).write.parquet(located)
     found = spark.read.parquet(located)
-    # Part files are numbered in the order of their document ids.
-    before = Window.orderBy("file").rowsBetween(Window.unboundedPreceding, -1)
+    # Part files are numbered in the order of their document ids. From 100,000 on the
+    # numbers get longer, so names don't sort like numbers.
+    number = F.regexp_extract("file", r"part-([0-9]+)[^/]*\z", 1).cast("long")
+    before = Window.orderBy(number).rowsBetween(Window.unboundedPreceding, -1)
     files = found.groupBy("file").agg(F.sum("n_tokens").alias("n")).select(
         "file", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("earlier")
     )
