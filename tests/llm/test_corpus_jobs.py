@@ -316,6 +316,24 @@ def test_neighbours_of_odd_vectors(spark):
     assert neighbours.nearest_neighbours(table.limit(0), "key", "v", F.lit(True)).count() == 0
 
 
+@pytest.mark.parametrize("n, per_block", [(2_000, 8192), (20_000, 3_000)])
+def test_recall_of_neighbours_without_structure(spark, monkeypatch, n, per_block):
+    monkeypatch.setattr(neighbours, "VECTORS_PER_BLOCK", per_block)
+    monkeypatch.setattr(neighbours, "QUERIES_PER_BLOCK", 100)
+    vectors = np.random.default_rng(3).normal(size=(n, 48))
+    table = spark.createDataFrame(list(enumerate(vectors.tolist())), "key long, v array<double>")
+    found = neighbours.nearest_neighbours(table, "key", "v", F.col("id") % 100 == 0).collect()
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    queries = range(0, n, 100)
+    scores = unit[queries] @ unit.T
+    scores[np.arange(len(queries)), queries] = -2
+    true = {(q, int(i)) for q, row in zip(queries, np.argsort(-scores, axis=1)[:, :5]) for i in row}
+    assert len(found) == len(true)
+    assert len({(r["query_id"], r["id"]) for r in found} & true) > 0.9 * len(true)
+    for r in found[:50]:
+        assert r["score"] == pytest.approx(unit[r["query_id"]] @ unit[r["id"]], abs=1e-12)
+
+
 @pytest.mark.parametrize(
     "url, expected",
     [

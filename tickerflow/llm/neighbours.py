@@ -5,6 +5,9 @@ random direction. The trees are grown on a bounded sample; then all vectors are
 into the leaves. A query walks all trees at once: one priority queue holds the branches
 not taken, the one nearest to the query first, until enough vectors lie in the leaves
 reached. The leaves' vectors are then compared exactly.
+
+Each vector is stored once, with its leaf in every tree. Queries go to the vectors with a
+bitmap of the leaves they reached, in blocks of bounded size on both sides.
 """
 
 from __future__ import annotations
@@ -22,11 +25,14 @@ from tickerflow.llm.common import corpus_table, stored
 TREES = 16
 #: Most vectors that the trees are grown on, and the vectors aimed at in a leaf.
 SAMPLE = 50_000
-LEAF = 512
-#: Vectors in the leaves that a query reaches, as a share of all, and their least number.
-#: Leaves of different trees overlap. Vectors that form clusters need far less.
-SEARCH_SHARE = 0.9
-SEARCH_LEAST = 12_000
+LEAF = 64
+#: Vectors in the leaves that a query reaches, as a share of all. Leaves of different trees
+#: overlap, so about two thirds of all vectors are compared. That is what a recall above 0.9
+#: takes for vectors without any structure; for vectors in clusters, far less will do.
+SEARCH_SHARE = 1.0
+#: Vectors and queries that are compared in one task.
+VECTORS_PER_BLOCK = 8192
+QUERIES_PER_BLOCK = 4096
 NEAREST = 5
 SEED = 20
 
@@ -54,29 +60,29 @@ class Forest:
                 node = 2 * node + (heights >= self.thresholds[tree, first + node])
 
     def leaves(self, vectors: np.ndarray) -> np.ndarray:
-        """The leaf of every vector in every tree."""
+        """The leaf of every vector in every tree, numbered through all trees."""
         found = np.zeros((len(vectors), len(self.thresholds)), np.int64)
         for tree, thresholds in enumerate(self.thresholds):
             node = found[:, tree]
             for level in range(self.depth):
                 heights = vectors @ self.directions[tree, level]
                 node = 2 * node + (heights >= thresholds[(1 << level) - 1 + node])
-            found[:, tree] = node
+            found[:, tree] = node + (tree << self.depth)
         return found
 
-    def search(self, vector: np.ndarray, leaves: int) -> list[tuple[int, int]]:
-        """The (tree, leaf) pairs nearest to ``vector``, at most ``leaves`` of them."""
+    def search(self, vector: np.ndarray, leaves: int) -> np.ndarray:
+        """Which leaves are the nearest to ``vector``, at most ``leaves`` of them."""
         heights = self.directions @ vector
         queue = [(0.0, tree, 0, 0) for tree in range(len(self.thresholds))]
-        found = []
-        while queue and len(found) < leaves:
+        found = np.zeros(len(self.thresholds) << self.depth, bool)
+        for _ in range(min(leaves, len(found))):
             far, tree, level, node = heapq.heappop(queue)
             while level < self.depth:
                 gap = heights[tree, level] - self.thresholds[tree, (1 << level) - 1 + node]
                 near, level = 2 * node + (gap >= 0), level + 1
                 heapq.heappush(queue, (far + gap * gap, tree, level, near ^ 1))
                 node = near
-            found.append((tree, int(node)))
+            found[(tree << self.depth) + int(node)] = True
         return found
 
 
@@ -133,47 +139,52 @@ def nearest_neighbours(
         Forest(_units(flat.reshape(len(sample), -1)), total)
     )
     per_leaf = max(1.0, total / (1 << forest.value.depth))
-    wanted = int(np.ceil(max(SEARCH_LEAST, SEARCH_SHARE * total) / per_leaf))
+    wanted = int(np.ceil(SEARCH_SHARE * total / per_leaf))
 
     def sorted_in(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            leaves = forest.value.leaves(_units(batch["vector"]))
-            for tree in range(leaves.shape[1]):
-                yield batch.assign(tree=tree, leaf=leaves[:, tree])
+            yield batch.assign(leaves=list(forest.value.leaves(_units(batch["vector"]))))
 
     def searched(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for row, unit in zip(batch.itertuples(), _units(batch["vector"])):
-                found = pd.DataFrame(forest.value.search(unit, wanted), columns=["tree", "leaf"])
-                yield found.assign(id=row.id, vector=[row.vector] * len(found))
+            reached = [forest.value.search(unit, wanted) for unit in _units(batch["vector"])]
+            yield batch.assign(reached=[np.packbits(leaves).tobytes() for leaves in reached])
 
     def compared(queries: pd.DataFrame, members: pd.DataFrame) -> pd.DataFrame:
+        found = [pd.DataFrame(columns=["asked", "id", "score"])]
         if queries.empty or members.empty:
-            return pd.DataFrame(columns=["asked", "id", "score"])
-        ids = members["id"].to_numpy()
-        scores = _units(queries["vector"]) @ _units(members["vector"]).T
-        kept = min(nearest + 1, len(ids))
-        # One more than wanted, as the query itself may be among them.
-        best = np.lexsort((np.broadcast_to(ids, scores.shape), -scores.round(12)))[:, :kept]
-        return pd.DataFrame(
-            {
-                "asked": queries["id"].to_numpy().repeat(kept),
-                "id": ids[best].ravel(),
-                "score": np.take_along_axis(scores, best, 1).ravel(),
-            }
-        )
-
-    placed = f"id long, vector {rows.schema['vector'].dataType.simpleString()}, tree int, leaf long"
+            return found[0]
+        ids, units = members["id"].to_numpy(), _units(members["vector"])
+        leaves = np.stack(members["leaves"].to_numpy())
+        for asked, unit, bits in zip(queries["id"], _units(queries["vector"]), queries["reached"]):
+            near = np.unpackbits(np.frombuffer(bits, np.uint8)).view(bool)[leaves].any(axis=1)
+            scores, candidates = units[near] @ unit, ids[near]
+            # One more than wanted, as the query itself may be among them.
+            best = np.lexsort((candidates, -scores.round(12)))[: nearest + 1]
+            found.append(pd.DataFrame({"asked": asked, "id": candidates[best], "score": scores[best]}))
+        return pd.concat([rows for rows in found if len(rows)] or found)
+
+    kind = rows.schema["vector"].dataType.simpleString()
     queries = rows.where(is_query)
-    asked = queries.groupBy("vector").agg(F.min("id").alias("id"))
+    asked = stored(queries.groupBy("vector").agg(F.min("id").alias("id")), "queries")
+    blocks, parts = total // VECTORS_PER_BLOCK + 1, asked.count() // QUERIES_PER_BLOCK + 1
+
+    def dealt(own: str, n_own: int, others: str, n_others: int) -> list:
+        """Each row's own block, and all blocks of the other side."""
+        every = F.explode(F.sequence(F.lit(0), F.lit(n_others - 1)))
+        return [F.pmod(F.xxhash64("id"), F.lit(n_own)).cast("int").alias(own), every.alias(others)]
+
     candidates = (
         asked.select("id", "vector")
-        .mapInPandas(searched, placed)
-        .groupBy("tree", "leaf")
-        .cogroup(distinct.mapInPandas(sorted_in, placed).groupBy("tree", "leaf"))
+        .mapInPandas(searched, f"id long, vector {kind}, reached binary")
+        .select("*", *dealt("part", parts, "block", blocks))
+        .groupBy("block", "part")
+        .cogroup(
+            distinct.mapInPandas(sorted_in, f"id long, vector {kind}, leaves array<int>")
+            .select("*", *dealt("block", blocks, "part", parts))
+            .groupBy("block", "part")
+        )
         .applyInPandas(compared, "asked long, id long, score double")
-        .groupBy("asked", "id")
-        .agg(F.max("score").alias("score"))
     )
     order = F.round("score", 12).desc(), F.col("id")
     found = candidates.withColumn(
