@@ -158,12 +158,25 @@ def test_mix_meets_its_targets(spark, nothing):
     assert mixing.mixed_documents(nothing).count() == 0
 
 
-def test_rates_meet_overlapping_constraints():
-    tokens = np.array([10.0, 30.0, 20.0, 40.0])
-    member = np.array([[1, 0, 1, 0], [1, 0, 0, 1], [0, 1, 1, 0], [0, 1, 0, 1]], float)
-    targets = np.array([60.0, 40.0, 45.0, 55.0])
-    rates = mixing.balanced_rates(tokens, member, targets)
-    assert np.allclose(member.T @ (tokens * rates), targets)
+def test_targets_and_rates_of_many_sources(spark, nothing):
+    """Water-filling by bisection gives the targets; each source's rate is target / size."""
+    chosen = random.Random(4)
+    sizes = {f"s{i:05d}": chosen.choice([0, 1, 10, 1000]) * chosen.randint(1, 9) for i in range(50_000)}
+    cells = [(s, n // 3) for s, n in sizes.items()] + [(s, n - n // 3) for s, n in sizes.items()]
+    table = spark.createDataFrame(cells, "source string, tokens long")
+    found = {r["source"]: r for r in mixing.source_rates(table).collect()}
+    weights = {s: 1 + i % 3 for i, s in enumerate(sorted(sizes))}
+    low, high = 0.0, float(sum(sizes.values()))
+    for _ in range(200):
+        unit = (low + high) / 2
+        full = sum(min(weights[s] * unit, 3 * n) for s, n in sizes.items())
+        low, high = (unit, high) if full < sum(sizes.values()) else (low, unit)
+    assert len(found) == 50_000
+    for s, n in sizes.items():
+        target = min(weights[s] * unit, 3 * n)
+        assert found[s]["source_size"] == n and found[s]["target"] == pytest.approx(target)
+        assert not n or found[s]["rate"] == pytest.approx(target / n)
+    assert mixing.source_rates(nothing.selectExpr("source", "1L AS tokens")).count() == 0
 
 
 def test_packing_keeps_all_words_and_avoids_conflicts(documents, nothing, texts):

@@ -2,11 +2,12 @@
 
 Every document gets a rate, the expected number of its copies in the mix. Of all
 rates that meet the token constraints, entropy balancing picks those that stray least
-from taking everything once. They are exponentially tilted: the exponential of a sum
-of tilts, one per constraint the document falls under. Spark sums the tokens of each
-combination of constrained values; Newton steps on the convex dual of those sums find
-the tilts. Rates are then rounded into whole copies, the rounding errors of large
-documents being made good by smaller ones of the same source.
+from taking everything once. They are exponentially tilted: the exponential of the tilt
+of the document's source. Newton steps on the convex dual find the tilts. Each step is a
+Spark job that sums gradient and curvature over cells of documents, so neither the number
+of documents nor that of sources is bound to what one machine holds. Rates are then
+rounded into whole copies, the rounding errors of large documents being made good by
+smaller ones of the same source.
 """
 
 from __future__ import annotations
@@ -52,54 +53,46 @@ def weighted_targets(
     return targets
 
 
-def balanced_rates(
-    tokens: np.ndarray, member: np.ndarray, targets: np.ndarray, tolerance: float = 1e-10
-) -> np.ndarray:
-    """Rates of the cells of a token table under constraints on its margins.
+def balanced_rates(cells: DataFrame, tolerance: float = 1e-9) -> DataFrame:
+    """(source, source_size, target, rate) from ``cells`` (source, target, tokens).
 
-    ``tokens[c]`` are the tokens of cell c, ``member[c, k]`` is 1 if it counts towards
-    constraint k, and ``targets[k]`` what the tilted tokens of k shall sum to. The
-    targets must be attainable. Cells without tokens keep the rate 1.
+    The rates of a source's cells make their tokens add up to its target, within
+    ``tolerance`` of it. Sources are tilted apart from each other, as no document counts
+    for two. A source without tokens keeps the rate 1.
     """
-    tilts = np.zeros(len(targets))
-    scale = max(tokens.sum(), 1.0)
-
-    def dual(t: np.ndarray) -> float:
-        return (tokens @ np.exp(np.minimum(member @ t, 700)) - targets @ t) / scale
-
-    for _ in range(200):
-        tilted = tokens * np.exp(member @ tilts)
-        gap = targets - member.T @ tilted
-        if np.abs(gap).max(initial=0.0) <= tolerance * scale:
-            break
-        curvature = member.T @ (member * tilted[:, None])
-        step = np.linalg.lstsq(curvature, gap, rcond=None)[0]
-        share, now = 1.0, dual(tilts)
-        while share > 1e-6 and dual(tilts + share * step) > now:
-            share /= 2
-        tilts = tilts + share * step
-    return np.exp(member @ tilts)
-
-
-def source_rates(sizes: DataFrame) -> DataFrame:
-    """(source, source_size, target, rate) of every source in ``sizes`` (source, size).
-
-    One row per source passes through the driver.
+    tilted = F.sum(F.col("tokens") * F.exp("tilt"))
+    gap, curvature = F.col("target") - F.col("tilted"), F.col("tilted")
+    step = F.when(curvature > 0, gap / curvature).otherwise(0.0)
+    tilts = cells.select("source").distinct().withColumn("tilt", F.lit(0.0))
+    while True:
+        of = tilts.withColumnRenamed("source", "of")
+        sums = stored(
+            cells.join(of, F.col("source").eqNullSafe(F.col("of")))
+            .groupBy("source")
+            .agg(
+                F.sum("tokens").alias("source_size"),
+                F.first("target").alias("target"),
+                F.first("tilt").alias("tilt"),
+                tilted.alias("tilted"),
+            ),
+            "tilts",
+        )
+        if sums.where(curvature > 0).where(F.abs(gap) > tolerance * F.col("target")).isEmpty():
+            return sums.select("source", "source_size", "target", F.exp("tilt").alias("rate"))
+        tilts = sums.select("source", (F.col("tilt") + step).alias("tilt"))
+
+
+def source_rates(cells: DataFrame) -> DataFrame:
+    """(source, source_size, target, rate) of every source in ``cells`` (source, tokens).
+
+    Sharing out the targets takes one row per source to the driver.
     """
-    rows = sizes.groupBy("source").agg(F.sum("size").alias("n")).collect()
-    totals = {r["source"]: r["n"] for r in rows}
-    targets = weighted_targets(totals)
-    wanted = np.array([targets[s] for s in totals])
-    rates = balanced_rates(
-        np.array(list(totals.values()), float), np.eye(len(totals)), wanted
-    )
-    return sizes.sparkSession.createDataFrame(
-        [
-            (s, n, targets[s], min(float(rate), float(MAX_COPIES)))
-            for (s, n), rate in zip(totals.items(), rates)
-        ],
-        "source string, source_size long, target double, rate double",
-    )
+    rows = cells.groupBy("source").agg(F.sum("tokens").alias("n")).collect()
+    targets = weighted_targets({r["source"]: r["n"] for r in rows})
+    shared = cells.sparkSession.createDataFrame(list(targets.items()), "of string, target double")
+    wanted = cells.join(shared, F.col("source").eqNullSafe(F.col("of"))).drop("of")
+    rates = balanced_rates(wanted)
+    return rates.withColumn("rate", F.least("rate", F.lit(float(MAX_COPIES))))
 
 
 def _size_class(size: Column) -> Column:
@@ -139,11 +132,15 @@ def _round_source(cells: pd.DataFrame) -> pd.DataFrame:
 
 def mix_plan(sizes: DataFrame) -> DataFrame:
     """What to take: one row per source and size class of ``sizes`` (key, source, size)."""
-    rates = source_rates(sizes).withColumnRenamed("source", "of")
-    cells = sizes.groupBy(
-        "source", _size_class(F.col("size")).alias("size_class"),
-        _slice(F.col("key"), F.col("size")).alias("slice"),
-    ).agg(F.sum("size").alias("tokens"))
+    cells = stored(
+        sizes.groupBy(
+            "source", _size_class(F.col("size")).alias("size_class"),
+            _slice(F.col("key"), F.col("size")).alias("slice"),
+        ).agg(F.sum("size").alias("tokens")),
+        "cells",
+    )
+    by_class = cells.groupBy("source", "size_class").agg(F.sum("tokens").alias("tokens"))
+    rates = source_rates(stored(by_class, "cells")).withColumnRenamed("source", "of")
     return stored(
         cells.join(rates, F.col("source").eqNullSafe(F.col("of")))
         .drop("of")
@@ -176,7 +173,8 @@ def with_copies(sized: DataFrame, plan: DataFrame, key: str, source: str, size:
 def mix_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words the mix takes of every document, next to its source's target.
 
-    Sizes are words; a NULL text has none. Sources that are NULL form one source.
+    Sizes are words; a NULL text has none. Sources that are NULL form one source. Rows that
+    are there repeatedly are taken alike. An empty table gives an empty mix.
     """
     documents = corpus_table(spark, data_dir, "documents")
     sized = stored(
