@@ -355,6 +355,7 @@ def test_recall_of_neighbours_without_structure(spark, monkeypatch, n, per_block
         ("http://a.org/en/1", ("a.org", "/en/1", "org/", "allow")),
         ("http://badexample.org/es/", ("badexample.org", "/es/", "org/", "allow")),
         ("http://x.com/de/#/fr/", ("x.com", "/de/", "com/de/", "block")),
+        ("http://" + "a." * 20_000 + "x.com/de/", ("a." * 20_000 + "x.com", "/de/", "com/de/", "block")),
         ("http://x.com", ("x.com", "", None, "allow")),
         ("no address", ("", "", None, "allow")),
         (None, ("", "", None, "allow")),

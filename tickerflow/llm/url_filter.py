@@ -66,7 +66,10 @@ def judge_urls(
         host_of(F.col(url)).alias("host"),
         path_of(F.col(url)).alias("path"),
     )
-    labels = F.split("host", r"\.")
+    # No rule fits a suffix with more labels than its own host has.
+    most = rules.agg(F.max(F.size(F.split("host", r"\.")))).first()[0] or 1
+    all_labels = F.split("host", r"\.")
+    labels = F.slice(all_labels, F.greatest(F.lit(1), F.size(all_labels) - most + 1), F.lit(most))
     suffixes = F.transform(
         F.sequence(F.lit(1), F.size(labels)),
         lambda i: F.array_join(F.slice(labels, i, F.size(labels)), "."),
