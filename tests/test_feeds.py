@@ -39,6 +39,13 @@ def test_quarantine_holds_unusable_responses(spark):
     assert {r.response_id for r in q.collect()} == {3, 4, 5, 6, 7, 8, 9, 10, 11}
 
 
+def test_whole_numbers_in_any_notation(spark):
+    texts = ["123", "123.0", "1e3", "-2.50e2", "9223372036854775807", "123.5", "1e30", "n/a", "", None]
+    table = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
+    found = dict(table.select("i", feeds._typed(table["t"], "bigint")).collect())
+    assert list(found.values()) == [123, 123, 1000, -250, 2**63 - 1, None, None, None, None, None]
+
+
 def test_typed_records_cast_each_field_alone(spark):
     rec = feeds.typed_records(feeds.classify(_responses(spark)), feeds.RECORD_SPECS["stock"])
     got = {(r.response_id, r.pos): r for r in rec.collect()}

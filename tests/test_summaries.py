@@ -45,8 +45,8 @@ def test_wide_panel_has_one_column_per_symbol(spark, sf001):
     latest = prices.latest_bars(read_table(spark, sf001, "daily_bars"))
     some = symbols[0]
     want = {(r.date, r.close) for r in latest.filter(F.col("symbol") == some).collect()}
-    have = {(r.date, r[some]) for r in panel.select("date", F.col(f"`{some}`")).collect() if r[some] is not None}
-    assert have <= want
+    have = {(r.date, r[some]) for r in panel.select("date", F.col(f"`{some}`")).collect()}
+    assert {h for h in have if h[1] is not None} == {w for w in want if w[1] is not None} != set()
 
 
 def test_load_into_existing_target_fails_only_that_target(spark, sf001):

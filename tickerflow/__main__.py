@@ -24,9 +24,15 @@ JOB_MODULES = (
     "tickerflow.plans.feed_loads",
     "tickerflow.plans.publish",
     "tickerflow.plans.dashboard",
+    "tickerflow.plans.closes",
+    "tickerflow.plans.history",
+    "tickerflow.plans.coverage",
     "tickerflow.streaming.news",
     "tickerflow.streaming.positioning",
     "tickerflow.streaming.feeds",
+    "tickerflow.streaming.market_feed",
+    "tickerflow.streaming.stale",
+    "tickerflow.streaming.reactions",
 )
 
 

@@ -30,7 +30,6 @@ from tickerflow.plans.ingest import (
     STATEMENT_LIMIT,
     news_order,
 )
-from tickerflow.session import shared_dir
 from tickerflow.sources import fs
 from tickerflow.sources.extracts import JSON_OPTIONS, JSON_READ_OPTIONS
 from tickerflow.sources.tables import read_table
@@ -91,10 +90,16 @@ class LastingWarehouse:
 
     spark: SparkSession
     name: str
+    #: Where warehouses lie; by default the folder that spark.checkpoint.dir names.
+    folder: str | None = None
 
     @property
     def root(self) -> str:
-        return f"{shared_dir(self.spark)}/tickerflow/warehouses/{self.name}"
+        folder = self.folder or self.spark.conf.get("spark.checkpoint.dir", None)
+        if not folder:
+            # A session's own folder would do for this run, but no later one looks there.
+            raise RuntimeError("a lasting warehouse needs a folder or spark.checkpoint.dir")
+        return f"{folder.rstrip('/')}/tickerflow/warehouses/{self.name}"
 
     def _record(self) -> DataFrame:
         """(dataset, target, until, batch) of every finished batch."""
@@ -160,18 +165,21 @@ def _counts(rows: DataFrame) -> dict[str, int]:
     return dict(rows.groupBy("target").agg(F.count("*")).collect())
 
 
-def extend_warehouse(spark: SparkSession, data_dir: str, name: str, until: dt.date) -> DataFrame:
+def extend_warehouse(
+    spark: SparkSession, data_dir: str, name: str, until: dt.date, folder: str | None = None
+) -> DataFrame:
     """Bring the warehouse called ``name`` up to the day ``until``, that day included.
 
     A warehouse that does not exist yet is created and loaded from the first day on.
     Returns (dataset, target, rows_before, rows) of every target. To repeat a run, or to
     name an earlier day, changes nothing.
     """
-    warehouse = LastingWarehouse(spark, name)
+    warehouse = LastingWarehouse(spark, name, folder)
     symbols = universe.universe(read_table(spark, data_dir, "watchlist"))
     status = []
     for dataset in DATASETS:
-        rows = dataset.form(read_table(spark, data_dir, dataset.table), until, symbols)
+        source = read_table(spark, data_dir, dataset.table)
+        rows = dataset.form(source, until, symbols)
         schema = rows.schema
         rows = rows.withColumn("target", F.col(dataset.key) if dataset.key else F.lit(dataset.target))
         before = _counts(warehouse.read(dataset, schema))
@@ -179,9 +187,9 @@ def extend_warehouse(spark: SparkSession, data_dir: str, name: str, until: dt.da
         if dataset.target:
             names = [dataset.target]
         else:
-            in_time = rows.where(dataset.day() < date_literal(until + ONE_DAY)).select("target")
-            wanted = symbols.toDF("target") if dataset.name == "stock_prices" else in_time
-            names = [row[0] for row in wanted.distinct().collect()]
+            # Every name gets a target, also if none of its rows is in time or kept.
+            wanted = symbols if dataset.name == "stock_prices" else source.select(dataset.key)
+            names = [row[0] for row in wanted.distinct().collect() if row[0] is not None]
         due = {n: loaded.get(n) for n in names if n not in loaded or loaded[n] < until}
         if due:
             new = rows.where(missing_days(F.col("target"), dataset.day(), due, until))
