@@ -32,9 +32,9 @@ LEVELS = len(LETTER_GROUPS) + 1
 #: Most words in a branch that one task searches.
 BRANCH = 20_000
 #: Words counted in a task before they are passed on.
-COUNTED = 500_000
+COUNTED = 200_000
 #: Letters compared at once.
-COMPARED = 8_000_000
+COMPARED = 4_000_000
 
 _RUN = re.compile("[a-zÀ-ÿ]+")
 _GROUP_OF = np.full(256, LEVELS - 1, np.int64)
