@@ -35,10 +35,10 @@ class TextEncoder:
     """Encodes texts with a tokenizer given as JSON, exactly as the tokenizer itself does.
 
     A special token written out in a text becomes that token. The tokens of up to
-    ``remembered`` stretches, with ``letters`` characters in all, are kept.
+    ``remembered`` stretches are kept, but of none with more than ``longest`` characters.
     """
 
-    def __init__(self, tokenizer: str, remembered: int = 600_000, letters: int = 20_000_000):
+    def __init__(self, tokenizer: str, remembered: int = 600_000, longest: int = 100):
         from tokenizers import Tokenizer
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
@@ -46,7 +46,8 @@ class TextEncoder:
         added = self._tokenizer.get_added_tokens_decoder().values()
         # These are found wherever they stand, so texts that hold one are encoded whole.
         self._added = [token.content for token in added]
-        self._remembered, self._letters, self._held = remembered, letters, 0
+        self._remembered, self._longest = remembered, longest
+        self._passing: list[tuple[dict, str]] = []
         self._ids: dict[str, bytes] = {}
         self._spans: dict[str, bytes] = {}
 
@@ -80,11 +81,12 @@ class TextEncoder:
 
     def _learn(self, stretches, memory, encode) -> None:
         wanted = set().union(*stretches)
-        if len(memory) + len(wanted) > self._remembered or self._held > self._letters:
+        for held, stretch in self._passing:
+            held.pop(stretch, None)
+        if len(memory) + len(wanted) > self._remembered:
             memory.clear()
-            self._held = 0
         new = list(wanted.difference(memory))
-        self._held += sum(map(len, new))
+        self._passing = [(memory, s) for s in new if len(s) > self._longest]
         memory.update(zip(new, encode(new)))
 
     def _encode_ids(self, texts: list[str]) -> list[bytes]:
