@@ -19,7 +19,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickerflow.llm.common import SPACES, UPPER, corpus_table, stored, utf8, word_count
+from tickerflow.llm.common import SPACES, UPPER, corpus_table, utf8, word_count
 from tickerflow.llm.near_duplicates import duplicate_groups
 
 #: Words in a sequence, and documents in a shard at most on average.
@@ -82,7 +82,7 @@ def _pieces(text: str | None, capacity: int) -> list[tuple[int, str]]:
 
 
 def _pack_shard(rows: pd.DataFrame) -> pd.DataFrame:
-    rows = rows.sort_values(["doc_id", "cluster", "copy"], kind="stable")
+    rows = rows.sort_values(["doc_id", "cluster", "row"], kind="stable")
     full, rest = [], []
     for doc_id, source, cluster, text in zip(
         rows["doc_id"], rows["source"], rows["cluster"], rows["text"]
@@ -116,29 +116,49 @@ def _pack_shard(rows: pd.DataFrame) -> pd.DataFrame:
     )
 
 
-def pack_documents(documents: DataFrame, cluster: Column | None = None) -> DataFrame:
+def _pack_shard_with_copies(rows: pd.DataFrame, copies: pd.DataFrame) -> pd.DataFrame:
+    if rows.empty:
+        return pd.DataFrame(columns=["sequence_id", "n_words", "doc_ids", "piece_words", "text"])
+    clusters = dict(zip(copies["row"], copies["cluster"]))
+    return _pack_shard(rows.assign(cluster=[clusters.get(row, row) for row in rows["row"]]))
+
+
+def pack_documents(
+    documents: DataFrame, row: Column | None = None, copies: DataFrame | None = None
+) -> DataFrame:
     """Pack whole documents (doc_id, source, text) into sequences of up to 2048 words.
 
     Returns one row per sequence: its pieces' doc_id and words in order, and its text.
     NULL and blank texts yield nothing. Repeated rows and copies of a text are all
-    packed, into different sequences. Copies have the same ``cluster``, a long; without
-    it, they are the texts that differ in case and spacing at most. Rows without a source
-    count as one source.
+    packed, into different sequences. Copies are the texts that differ in case and
+    spacing at most, unless ``copies`` (row, cluster) says which rows belong together:
+    ``row`` is then a long that differs in every row, and the number of one member names
+    the cluster. Rows without a source count as one source.
     """
     shards = max(1, -(-documents.count() // SHARD_ROWS))
-    if cluster is None:
-        cluster = F.xxhash64(F.translate(F.col("text"), UPPER + SPACES, UPPER.lower()))
     # Copies are spread over the shards by where they are stored, not by content.
-    row = F.monotonically_increasing_id()
-    pieces = documents.where(word_count(F.col("text")) > 0).select(
-        F.col("doc_id").cast("long").alias("doc_id"),
-        F.col("source").cast("string").alias("source"),
-        cluster.alias("cluster"),
-        "text",
-        row.alias("copy"),
-        F.pmod(F.xxhash64(row), F.lit(shards)).alias("shard"),
+    shard = F.pmod(F.xxhash64("row"), F.lit(shards))
+    same_text = F.xxhash64(F.translate(F.col("text"), UPPER + SPACES, UPPER.lower()))
+    rows = (
+        documents.where(word_count(F.col("text")) > 0)
+        .select(
+            F.col("doc_id").cast("long").alias("doc_id"),
+            F.col("source").cast("string").alias("source"),
+            "text",
+            (F.monotonically_increasing_id() if row is None else row).alias("row"),
+        )
+        .withColumn("shard", shard)
+    )
+    if copies is None:
+        rows = rows.withColumn("cluster", same_text)
+        return rows.groupBy("shard").applyInPandas(_pack_shard, PACKED)
+    # Clusters meet their texts in the shard, so that texts are shuffled once.
+    dealt = copies.select("row", "cluster").withColumn("shard", shard)
+    return (
+        rows.groupBy("shard")
+        .cogroup(dealt.groupBy("shard"))
+        .applyInPandas(_pack_shard_with_copies, PACKED)
     )
-    return pieces.groupBy("shard").applyInPandas(_pack_shard, PACKED)
 
 
 def pack_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -147,9 +167,7 @@ def pack_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
     place = F.xxhash64("_metadata.file_path", "_metadata.row_index").alias("place")
     documents = corpus_table(spark, data_dir, "documents").select("doc_id", "source", "text", place)
     groups = duplicate_groups(documents.select(F.col("place").alias("doc_id"), "text"))
-    copies = stored(
-        groups.where("NOT kept").select(F.col("doc_id").alias("place"), "component_id"), "copies"
-    )
-    return pack_documents(
-        documents.join(copies, "place", "left"), F.coalesce("component_id", "place")
+    copies = groups.where("NOT kept").select(
+        F.col("doc_id").alias("row"), F.col("component_id").alias("cluster")
     )
+    return pack_documents(documents, F.col("place"), copies)
