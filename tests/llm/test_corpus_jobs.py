@@ -131,6 +131,37 @@ def test_near_duplicates(documents, nothing, texts):
     assert near_duplicates.duplicate_groups(nothing).count() == 0
 
 
+def shingles(text: str) -> set[tuple]:
+    split = text.lower().split()
+    return {tuple(split[k : k + 5]) for k in range(max(1, len(split) - 4))} if split else set()
+
+
+@pytest.mark.parametrize("block", [1000, 4])
+def test_near_duplicates_match_a_comparison_of_all_pairs(spark, monkeypatch, block):
+    """One large group, chains that drift away from it, and a passage that many share."""
+    monkeypatch.setattr(near_duplicates, "BLOCK", block)
+    chosen, passage = random.Random(5), words(8, 60)
+    made = [words(7, 120)]
+    for k in range(60):
+        split = made[chosen.choice([0, 0, len(made) - 1])].split()
+        split[chosen.randrange(len(split))] = f"new{k}"
+        made.append(" ".join(split))
+    made += [f"{words(100 + k, 14 + k % 9)} {passage}" for k in range(40)]
+    made += [made[3], "", "few words"]
+    sets = [shingles(text) for text in made]
+    component = list(range(len(made)))
+    for i, a in enumerate(sets):
+        for j, b in enumerate(sets[:i]):
+            if a and 100 * len(a & b) >= 75 * len(a | b):
+                low, high = sorted((component[i], component[j]))
+                component = [low if c == high else c for c in component]
+    assert 5 < len(set(component)) < len(made) - 20
+    table = spark.createDataFrame(list(enumerate(made)), "doc_id long, text string")
+    found = {r["doc_id"]: r for r in near_duplicates.duplicate_groups(table).collect()}
+    assert [found[i]["component_id"] for i in range(len(made))] == component
+    assert [found[i]["n_shingles"] for i in range(len(made))] == [len(s) for s in sets]
+
+
 def test_one_row_of_each_group_stays_whatever_its_id(spark):
     base, other, third = words(1, 300), words(2, 300), words(3, 300)
     near = base.replace(base.split()[50], "other", 1)

@@ -12,6 +12,11 @@ values only, as many as two similar documents need to meet in one list. Lists of
 same documents are then merged: every list is named after its most typical member, and
 all documents under one name are compared together, in blocks of bounded size. Only the
 links that connect groups leave a block, never all pairs.
+
+A set that needs several blocks is first compared within each block and with its most
+typical member. Near copies are then one group already, and only the members outside of
+that group are compared with the other blocks, so that the work for a group of near
+copies grows in proportion to its size.
 """
 
 from __future__ import annotations
@@ -35,7 +40,7 @@ SKETCH = 64
 #: Two sketches of similar documents share at least this many values; the chance of
 #: fewer is about 1e-8 for a pair at exactly the threshold and less above it.
 SHARED = 26
-#: Most documents in a block; blocks of a larger set are compared two by two.
+#: Documents in a block of a large set, on average.
 BLOCK = 1000
 
 _MIX = np.uint64(0x9E3779B97F4A7C15)
@@ -100,29 +105,75 @@ def _listed(classes: DataFrame) -> DataFrame:
     )
 
 
-def _blocks(lists: DataFrame) -> DataFrame:
-    """(block, id): documents that share a list share a block."""
+def _members(lists: DataFrame) -> DataFrame:
+    """(name, id): lists of the same documents merged into one set."""
     names = lists.groupBy("value").agg(
         F.max(F.struct("typical", "id"))["id"].alias("name"), F.count("*").alias("n")
     )
-    members = stored(
-        lists.join(names.where("n > 1"), "value").select("name", "id").distinct(), "members"
-    )
+    return lists.join(names.where("n > 1"), "value").select("name", "id").distinct()
+
+
+def _blocks(members: DataFrame) -> DataFrame:
+    """(block, id, asked): each set in blocks, all of which hold its typical member."""
     shares = members.groupBy("name").agg(F.ceil(F.count("*") / BLOCK).alias("parts"))
     # Small sets share blocks: comparing unrelated documents costs next to nothing.
-    small = max(1, members.count() // (BLOCK // 2))
-    part = F.pmod(F.xxhash64("id"), F.col("parts"))
-    block = F.when(
-        F.col("parts") == 1, F.concat(F.lit("s"), F.pmod(F.xxhash64("name"), F.lit(small)))
-    ).otherwise(
-        F.concat_ws("-", "name", F.least("part", "other"), F.greatest("part", "other"))
+    small = max(1, members.count() // max(1, BLOCK // 2))
+    small_block = F.concat(F.lit("s"), F.pmod(F.xxhash64("name"), F.lit(small)))
+    own_block = F.concat_ws("-", "name", F.pmod(F.xxhash64("id"), F.col("parts")))
+    dealt = members.join(shares, "name").select(
+        F.when(F.col("parts") == 1, small_block).otherwise(own_block).alias("block"), "id"
+    )
+    typical = shares.where("parts > 1").select(
+        F.explode(
+            F.transform(
+                F.sequence(F.lit(0), F.col("parts") - 1), lambda k: F.concat_ws("-", "name", k)
+            )
+        ).alias("block"),
+        F.col("name").alias("id"),
+    )
+    return dealt.union(typical).distinct().withColumn("asked", F.lit(True))
+
+
+def _remaining_blocks(members: DataFrame, groups: DataFrame) -> DataFrame:
+    """(block, id, asked): what is left to compare in sets of several blocks.
+
+    Members outside of the typical member's group are asked: they are compared with each
+    other and with all members of that group.
+    """
+    large = members.groupBy("name").count().where(F.col("count") > BLOCK).select("name")
+    homes = large.join(groups.toDF("name", "home"), "name", "left").select(
+        "name", F.coalesce("home", "name").alias("home")
+    )
+    told = stored(
+        members.join(homes, "name")
+        .join(groups, "id", "left")
+        .select("name", "id", (F.coalesce("group", "id") != F.col("home")).alias("asked")),
+        "large-sets",
     )
+    parts = told.groupBy("name").agg(
+        F.ceil(F.count_if("asked") / BLOCK).alias("outer"),
+        F.ceil(F.count_if(~F.col("asked")) / BLOCK).alias("inner"),
+    )
+    part = F.pmod(F.xxhash64("id"), F.when(F.col("asked"), F.col("outer")).otherwise(F.col("inner")))
+    outer = F.sequence(F.lit(0), F.col("outer") - 1)
+    inner = F.sequence(F.lit(0), F.col("inner") - 1)
+    among_asked = F.transform(
+        outer, lambda k: F.concat_ws("-", "name", F.least("part", k), F.greatest("part", k))
+    )
+    asked_with_group = F.transform(inner, lambda k: F.concat_ws("-", "name", "part", F.lit("g"), k))
+    group_with_asked = F.transform(outer, lambda k: F.concat_ws("-", "name", k, F.lit("g"), "part"))
     return (
-        members.join(shares, "name")
+        told.join(parts.where("outer > 0"), "name")
         .withColumn("part", part)
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-        .select(block.alias("block"), "id")
-        .distinct()
+        .select(
+            F.explode(
+                F.when(F.col("asked"), F.concat(among_asked, asked_with_group)).otherwise(
+                    group_with_asked
+                )
+            ).alias("block"),
+            "id",
+            "asked",
+        )
     )
 
 
@@ -152,14 +203,17 @@ class _Overlaps:
 
 
 def _links(block: pd.DataFrame) -> pd.DataFrame:
-    """Links that connect the block's groups of similar documents."""
-    block = block.sort_values("id")
+    """Links that connect the block's groups of similar documents.
+
+    Rows that are not asked are compared with the asked ones only.
+    """
+    block = block.sort_values(["asked", "id"])
     ids, sets = block["id"].to_numpy(), block["shingles"].tolist()
     sizes = np.array([len(s) for s in sets])
     sketched, full = _Overlaps([s[:SKETCH] for s in sets]), _Overlaps(sets)
     least = np.where(sizes * 100 <= SKETCH * SIMILAR, -(-sizes * SIMILAR // 100), SHARED)
     group, found = np.arange(len(ids)), []
-    for i in range(1, len(ids)):
+    for i in range(np.count_nonzero(~block["asked"].to_numpy(bool)), len(ids)):
         likely = np.flatnonzero(sketched[i][:i] >= np.minimum(least[:i], least[i]))
         if not len(likely):
             continue
@@ -172,16 +226,26 @@ def _links(block: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame(found, columns=["a", "b"], dtype="int64")
 
 
-def _groups(classes: DataFrame, documents: DataFrame) -> DataFrame:
-    """(id, group) of the classes that are linked with others."""
-    blocks = stored(_blocks(stored(_listed(classes), "lists")), "blocks")
+def _compared(blocks: DataFrame, documents: DataFrame) -> DataFrame:
+    """(a, b) links found in ``blocks`` (block, id, asked)."""
     ids = blocks.select(F.col("id").alias("doc_id")).distinct()
     sets = (
         documents.select("doc_id", "text")
         .join(ids, "doc_id", "left_semi")
         .mapInPandas(_full_sets, "id long, shingles array<long>")
     )
-    links = blocks.join(sets, "id").groupBy("block").applyInPandas(_links, "a long, b long")
+    return blocks.join(sets, "id").groupBy("block").applyInPandas(_links, "a long, b long")
+
+
+def _groups(classes: DataFrame, documents: DataFrame) -> DataFrame:
+    """(id, group) of the classes that are linked with others."""
+    members = stored(_members(stored(_listed(classes), "lists")), "members")
+    links = _compared(stored(_blocks(members), "blocks"), documents)
+    groups = connected_components(links).toDF("id", "group")
+    remaining = stored(_remaining_blocks(members, groups), "blocks")
+    if remaining.isEmpty():
+        return groups
+    links = groups.toDF("a", "b").union(_compared(remaining, documents))
     return connected_components(links).toDF("id", "group")
 
 
