@@ -19,7 +19,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickerflow.llm.common import SPACES, UPPER, corpus_table, utf8, word_count
+from tickerflow.llm.common import SPACES, UPPER, corpus_table, utf8
 from tickerflow.llm.near_duplicates import duplicate_groups
 
 #: Words in a sequence, and documents in a shard at most on average.
@@ -27,7 +27,8 @@ CAPACITY = 2048
 SHARD_ROWS = 2000
 SEPARATOR = "\n\n"
 
-_WORD = re.compile(rb"[^\x20\x09-\x0D]+")
+WORD_CHARACTER = r"[^\x20\x09-\x0D]"
+_WORD = re.compile(f"{WORD_CHARACTER}+".encode())
 PACKED = (
     "sequence_id string, n_words long, doc_ids array<long>, "
     "piece_words array<long>, text string"
@@ -140,7 +141,7 @@ def pack_documents(
     shard = F.pmod(F.xxhash64("row"), F.lit(shards))
     same_text = F.xxhash64(F.translate(F.col("text"), UPPER + SPACES, UPPER.lower()))
     rows = (
-        documents.where(word_count(F.col("text")) > 0)
+        documents.where(F.col("text").rlike(WORD_CHARACTER))
         .select(
             F.col("doc_id").cast("long").alias("doc_id"),
             F.col("source").cast("string").alias("source"),
