@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import datetime as dt
 import random
+import tracemalloc
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from tests.oracle import assert_same_rows, rows_of
@@ -62,6 +64,30 @@ def test_closest_symbols_in_any_blocks(spark, monkeypatch):
         assert {(r.symbol, r.rank): (r.other_symbol, r.days, r.correlation) for r in found} == expected
 
 
+def test_comparing_symbols_takes_little_memory():
+    """Batches of returns are kept as small numbers and laid out some days at a time."""
+    chosen, days, symbols = np.random.default_rng(6), 4000, 120
+    names = np.array([f"SYMBOL-{i}" for i in range(symbols)], object)
+
+    def batches():
+        for day in range(0, days, 50):
+            yield pd.DataFrame(
+                {
+                    "symbol": np.tile(names, 50),
+                    "day": np.repeat(np.arange(day, day + 50), symbols),
+                    "ratio": 1 + chosen.normal(size=50 * symbols) / 100,
+                    "other_side": np.tile(np.arange(symbols) % 2 == 1, 50),
+                }
+            )
+
+    tracemalloc.start()
+    found = pd.concat(closes._correlations(60, 10)((0, 1), batches()))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert len(found) == 10 * symbols and set(found["days"]) == {days}
+    assert peak < 80 * days * symbols
+
+
 def test_pruned_cuts_are_the_cheapest():
     chosen = np.random.default_rng(8)
     for n in (20, 39, 40, 41, 150, 300):

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from typing import Any
 
 import numpy as np
 import pandas as pd
@@ -11,6 +12,8 @@ from pyspark.sql import functions as F
 
 #: Symbols per side of one block of the correlation matrix.
 SYMBOLS_PER_BLOCK = 256
+#: Days whose returns are laid out as a matrix at a time.
+DAYS_TOGETHER = 500
 NEIGHBOURS = "symbol string, other_symbol string, correlation double, days bigint"
 PERIODS = "symbol string, from_date date, to_date date, days bigint, volatility double"
 
@@ -72,46 +75,82 @@ def deepest_falls(closes: DataFrame, years_per_block: int = 1) -> DataFrame:
     return found.drop("peak_close").join(recovered, "symbol", "left")
 
 
-def _matrix(rows: pd.DataFrame, days: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Symbols, their returns by day around each one's mean (0 if missing), and which exist."""
-    symbols, column = np.unique(rows["symbol"].to_numpy(str), return_inverse=True)
-    row = np.searchsorted(days, rows["date"].to_numpy("datetime64[D]"))
-    returns, known = np.zeros((2, len(days), len(symbols)))
-    means = np.bincount(column, rows["ratio"]) / np.bincount(column)
-    returns[row, column] = rows["ratio"] - means[column]
-    known[row, column] = 1
-    return symbols, returns, known
+def _gathered(batches: Iterator[pd.DataFrame]) -> tuple[np.ndarray, ...]:
+    """Symbols in order, whether each is on the other side; then of each return, by day,
+    the day, the place of its symbol and its size.
+    """
+    places: dict[str, int] = {}
+    sides: list[bool] = []
+    parts = []
+    for batch in batches:
+        codes, names = pd.factorize(batch["symbol"])
+        for name, side in zip(names, batch["other_side"].to_numpy()[np.unique(codes, return_index=True)[1]]):
+            if name not in places:
+                places[name] = len(places)
+                sides.append(side)
+        own = np.array([places[name] for name in names], np.int32)[codes]
+        parts.append((batch["day"].to_numpy(np.int32), own, batch["ratio"].to_numpy(float)))
+    day, own, ratio = (np.concatenate(column) for column in zip(*parts))
+    del parts
+    symbols = np.array(list(places))
+    order = np.argsort(symbols)
+    by_day = np.argsort(day, kind="stable")
+    place = np.argsort(order).astype(np.int32)[own]
+    return symbols[order], np.array(sides, bool)[order], day[by_day], place[by_day], ratio[by_day]
+
+
+def _best_partners(a: np.ndarray, b: np.ndarray, found: np.ndarray, n: np.ndarray, most: int) -> pd.DataFrame:
+    """The ``most`` symbols of ``b`` with the highest finite correlation for each of ``a``."""
+    best = np.argsort(-found, axis=1, kind="stable")[:, :most]
+    own = np.repeat(np.arange(len(a)), best.shape[1])
+    best = best.ravel()
+    keep = np.isfinite(found[own, best])
+    own, best = own[keep], best[keep]
+    return pd.DataFrame(
+        {
+            "symbol": a[own],
+            "other_symbol": b[best],
+            "correlation": found[own, best].clip(-1, 1),
+            "days": n[own, best].astype(int),
+        }
+    )
 
 
 def _correlations(least_days: int, most: int):
     """The ``most`` best partners of each symbol within one block of the matrix."""
 
-    def compare(block: pd.DataFrame) -> pd.DataFrame:
-        days = np.unique(block["date"].to_numpy("datetime64[D]"))
-        (a, x, in_x), (b, y, in_y) = (_matrix(block[block["side"] == side], days) for side in (0, 1))
-        n = in_x.T @ in_y
+    def compare(block: tuple[Any, ...], batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        symbols, other_side, day, own, returns = _gathered(batches)
+        # Around each symbol's mean, so that sums of squares stay exact.
+        means = np.bincount(own, returns) / np.bincount(own)
+        within = block[0] == block[1]
+        left, right = (slice(None), slice(None)) if within else (~other_side, other_side)
+        a, b = symbols[left], symbols[right]
+        n, sum_x, sum_y, squares_x, squares_y, products = np.zeros((6, len(a), len(b)))
+        starts = np.flatnonzero(np.diff(day, prepend=day[0] - 1))
+        for first in range(0, len(starts), DAYS_TOGETHER):
+            start, end = starts[first], np.append(starts, len(day))[min(first + DAYS_TOGETHER, len(starts))]
+            row = np.searchsorted(day[starts[first : first + DAYS_TOGETHER]], day[start:end])
+            values, known = np.zeros((2, row[-1] + 1, len(symbols)))
+            values[row, own[start:end]] = returns[start:end] - means[own[start:end]]
+            known[row, own[start:end]] = 1
+            x, in_x, y, in_y = values[:, left], known[:, left], values[:, right], known[:, right]
+            n += in_x.T @ in_y
+            sum_x += x.T @ in_y
+            sum_y += in_x.T @ y
+            squares_x += (x * x).T @ in_y
+            squares_y += in_x.T @ (y * y)
+            products += x.T @ y
         with np.errstate(divide="ignore", invalid="ignore"):
-            sum_x, sum_y = x.T @ in_y, in_x.T @ y
-            squares_x, squares_y = (x * x).T @ in_y, in_x.T @ (y * y)
             spread_x, spread_y = squares_x - sum_x**2 / n, squares_y - sum_y**2 / n
-            found = (x.T @ y - sum_x * sum_y / n) / np.sqrt(spread_x * spread_y)
+            found = (products - sum_x * sum_y / n) / np.sqrt(spread_x * spread_y)
         # Rounding leaves a little spread where all returns are equal.
         varied = (spread_x > 1e-12 * squares_x) & (spread_y > 1e-12 * squares_y)
         valid = (n >= least_days) & varied & (a[:, None] != b[None, :])
         found = np.where(valid, found, -np.inf)
-        best = np.argsort(-found, axis=1, kind="stable")[:, :most]
-        own = np.repeat(np.arange(len(a)), best.shape[1])
-        best = best.ravel()
-        keep = np.isfinite(found[own, best])
-        own, best = own[keep], best[keep]
-        return pd.DataFrame(
-            {
-                "symbol": a[own],
-                "other_symbol": b[best],
-                "correlation": found[own, best].clip(-1, 1),
-                "days": n[own, best].astype(int),
-            }
-        )
+        yield _best_partners(a, b, found, n, most)
+        if not within:
+            yield _best_partners(b, a, found.T, n.T, most)
 
     return compare
 
@@ -121,17 +160,25 @@ def closest_symbols(changes: DataFrame, least_days: int = 60, most: int = 10) ->
 
     Correlations of daily returns over the days that both symbols have, at least
     ``least_days``. The matrix of all pairs is computed in blocks of symbols, of which only
-    each symbol's best partners leave; all pairs are never written. Equal correlations go
-    to the smaller symbol.
+    each symbol's best partners leave; all pairs are never written. A block takes its
+    returns in batches and sums up some days at a time, so its memory does not grow with
+    the number of symbols. Equal correlations go to the smaller symbol.
     """
+    changes = changes.where("symbol IS NOT NULL AND date IS NOT NULL")
     n = changes.select("symbol").distinct().count()
     blocks = -(-n // SYMBOLS_PER_BLOCK) or 1
     own = F.pmod(F.xxhash64("symbol"), F.lit(blocks))
     all_blocks = F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
-    rows = changes.withColumn("own", own).withColumn("other", all_blocks)
-    left = rows.select(F.col("own").alias("a"), F.col("other").alias("b"), F.lit(0).alias("side"), *changes.columns)
-    right = rows.select(F.col("other").alias("a"), F.col("own").alias("b"), F.lit(1).alias("side"), *changes.columns)
-    best = left.union(right).groupBy("a", "b").applyInPandas(_correlations(least_days, most), NEIGHBOURS)
+    rows = changes.select("symbol", F.unix_date("date").alias("day"), "ratio", own.alias("own"))
+    pairs = rows.withColumn("other", all_blocks).select(
+        F.least("own", "other").alias("a"),
+        F.greatest("own", "other").alias("b"),
+        (F.col("own") > F.col("other")).alias("other_side"),
+        "symbol",
+        "day",
+        "ratio",
+    )
+    best = pairs.groupBy("a", "b").applyInPandas(_correlations(least_days, most), NEIGHBOURS)
     order = Window.partitionBy("symbol").orderBy(F.desc("correlation"), "other_symbol")
     ranked = best.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= most)
     return ranked.select("symbol", "rank", "other_symbol", "correlation", "days")
