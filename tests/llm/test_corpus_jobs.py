@@ -8,6 +8,7 @@ from __future__ import annotations
 import math
 import random
 import struct
+import tracemalloc
 import zlib
 from collections import Counter
 
@@ -267,6 +268,23 @@ def test_tokens_match_the_tokenizer(spark, documents, texts, nothing, tmp_path):
     assert token_files.write_index(spark, f"{tmp_path}/none", f"{tmp_path}/of-none", content).count() == 0
 
 
+def test_words_encoded_together_take_little_memory_and_keep_their_tokens():
+    from tokenizers import Tokenizer
+
+    content = tokenizer_file()
+    whole, encoder = Tokenizer.from_str(content), TextEncoder(content)
+    odd = " Ġa a\u2003b x\u2003 \u2003y <|endoftext|> \u0120 don't \x00 \x1c z\x1c 1,000.5 \u00a0 \u3000end"
+    for text in (odd, odd.replace("<|endoftext|>", ""), odd.replace(" \u2003", ""), " a <|endoftext|>", " <|endoftext|>"):
+        for part in (text, *text.split("\u2003")):
+            assert encoder.ids([part])[0].tolist() == whole.encode(part, add_special_tokens=False).ids
+    tracemalloc.start()
+    for k in range(8):
+        encoder.ids([" ".join(f"w{i:x}" for i in range(k * 100_000, (k + 1) * 100_000))])
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 80 << 20
+
+
 def test_damaged_records_are_noticed():
     data = token_files.frame(b"payload") + b"\n"
     assert [p for _, p in token_files.records(data)] == [b"payload"]

@@ -18,6 +18,10 @@ VOCABULARY = "byte_bpe_50k.json"
 
 #: A space between white space (or the end) on both sides does not start a token.
 _INSIDE_RUN = re.compile(r"\s (?:\s|\Z)")
+#: A space and a word; any number of these can be encoded as one text.
+_SPACED_WORD = re.compile(r" \S+")
+#: Words that are encoded as one text.
+WORDS_TOGETHER = 2000
 
 
 def default_tokenizer() -> str:
@@ -38,7 +42,7 @@ class TextEncoder:
     ``remembered`` stretches are kept, but of none with more than ``longest`` characters.
     """
 
-    def __init__(self, tokenizer: str, remembered: int = 600_000, longest: int = 100):
+    def __init__(self, tokenizer: str, remembered: int = 300_000, longest: int = 100):
         from tokenizers import Tokenizer
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
@@ -46,8 +50,13 @@ class TextEncoder:
         added = self._tokenizer.get_added_tokens_decoder().values()
         # These are found wherever they stand, so texts that hold one are encoded whole.
         self._added = [token.content for token in added]
+        # In byte-level vocabularies this letter stands for a space.
+        spaced = [i for token, i in self._tokenizer.get_vocab().items() if token.startswith("\u0120")]
+        self._starts_word = np.zeros(self._tokenizer.get_vocab_size() + 1, bool)
+        self._starts_word[spaced] = True
         self._remembered, self._longest = remembered, longest
         self._passing: list[tuple[dict, str]] = []
+        self._forgotten = 0
         self._ids: dict[str, bytes] = {}
         self._spans: dict[str, bytes] = {}
 
@@ -83,15 +92,33 @@ class TextEncoder:
         wanted = set().union(*stretches)
         for held, stretch in self._passing:
             held.pop(stretch, None)
-        if len(memory) + len(wanted) > self._remembered:
+        # The first words learned are mostly the frequent ones, so these stay until many
+        # others have come and gone.
+        if self._forgotten > 10 * self._remembered:
             memory.clear()
+            self._forgotten = 0
         new = list(wanted.difference(memory))
-        self._passing = [(memory, s) for s in new if len(s) > self._longest]
-        memory.update(zip(new, encode(new)))
+        full = len(memory) + len(new) > self._remembered
+        self._passing = [(memory, s) for s in new if full or len(s) > self._longest]
+        self._forgotten += len(self._passing)
+        for k in range(0, len(new), WORDS_TOGETHER):
+            part = new[k : k + WORDS_TOGETHER]
+            memory.update(zip(part, encode(part)))
 
     def _encode_ids(self, texts: list[str]) -> list[bytes]:
-        found = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(e.ids, np.uint32).tobytes() for e in found]
+        words = [t for t in texts if _SPACED_WORD.fullmatch(t)]
+        joined = "".join(words)
+        if any(token in joined for token in self._added):
+            words, joined = [], ""
+        (whole,) = self._tokenizer.encode_batch_fast([joined], add_special_tokens=False)
+        ids = np.array(whole.ids, np.uint32)
+        data = ids.tobytes()
+        bounds = [*(4 * np.flatnonzero(self._starts_word[ids])).tolist(), len(data)]
+        known = {w: data[a:b] for w, a, b in zip(words, bounds, bounds[1:])}
+        rest = [t for t in texts if t not in known]
+        found = self._tokenizer.encode_batch_fast(rest, add_special_tokens=False)
+        known.update(zip(rest, (np.array(e.ids, np.uint32).tobytes() for e in found)))
+        return [known[t] for t in texts]
 
     def _encode_spans(self, texts: list[str]) -> list[bytes]:
         found = self._tokenizer.encode_batch(texts, add_special_tokens=False)

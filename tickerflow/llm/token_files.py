@@ -25,6 +25,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -93,26 +94,26 @@ def write_token_files(documents: DataFrame, path: str, tokenizer: str) -> None:
     id_type = _id_type(tokenizer)
     content = tokenizer
 
-    def framed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def framed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = encoder(content).ids
         for batch in batches:
-            for k in range(0, len(batch), BLOCK):
-                part = batch.iloc[k : k + BLOCK]
+            for k in range(0, batch.num_rows, BLOCK):
+                doc_ids, texts = (column.to_pylist() for column in batch.slice(k, BLOCK).columns)
                 frames = [
                     frame(
-                        struct.pack("<q", NO_ID if pd.isna(doc_id) else int(doc_id))
+                        struct.pack("<q", NO_ID if doc_id is None else doc_id)
                         + np.append(ids, END_ID).astype(id_type).tobytes()
                     )
-                    for doc_id, ids in zip(part["doc_id"], encode(part["text"].tolist()))
+                    for doc_id, ids in zip(doc_ids, encode(texts))
                 ]
-                yield pd.DataFrame({"frame": frames})
+                yield pa.RecordBatch.from_arrays([pa.array(frames, pa.binary())], ["frame"])
 
     size = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     ordered = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     (
         ordered.repartitionByRange(max(1, -(-size // FILE_BYTES)), "doc_id")
         .sortWithinPartitions("doc_id")
-        .mapInPandas(framed, "frame binary")
+        .mapInArrow(framed, "frame binary")
         .select(F.col("frame").cast("string").alias("value"))
         .write.option("lineSep", "\n")
         .text(path)
