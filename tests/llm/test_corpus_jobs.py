@@ -285,6 +285,27 @@ def test_words_encoded_together_take_little_memory_and_keep_their_tokens():
     assert peak < 80 << 20
 
 
+def test_only_words_with_rules_of_their_own_need_the_whole_tokenizer(monkeypatch):
+    from tokenizers import Tokenizer
+
+    content = tokenizer_file()
+    whole, encoder = Tokenizer.from_str(content), TextEncoder(content, remembered=300)
+    # Random mixtures of characters, made up for the test.
+    parts = [*"      abst.,!-_^~$19\n\t\r", "  ", "\x1c", "\x85", "\xa0", "\xad", "\x00", "\u2003"]
+    parts += ["\n\n", "'s", "'ll", "The", "\u00e9", "\u0416", "\u0301", "\u4e2d", "\u00d7", "\u200b"]
+    chosen = random.Random(5)
+    mixed = ["".join(chosen.choices(parts, k=chosen.randint(0, 14))) for _ in range(5000)]
+    for k in range(0, len(mixed), 100):
+        part = mixed[k : k + 100]
+        expected = [e.ids for e in whole.encode_batch(part, add_special_tokens=False)]
+        assert [ids.tolist() for ids in encoder.ids(part)] == expected
+
+    asked, encoded = [], encoder._encoded
+    monkeypatch.setattr(encoder, "_encoded", lambda texts: asked.extend(texts) or encoded(texts))
+    encoder.ids(["One zebra-crossing,\nfar (42)  \n away; isn't it?"])
+    assert sorted(asked) == [" (42)  \n away;", " isn't", "One"]
+
+
 def test_damaged_records_are_noticed():
     data = token_files.frame(b"payload") + b"\n"
     assert [p for _, p in token_files.records(data)] == [b"payload"]

@@ -26,6 +26,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -36,8 +37,8 @@ from tickerflow.session import fresh_path
 END_ID = 0
 #: Documents are dealt to files by about this many bytes of text.
 FILE_BYTES = 24 << 20
-#: Rows that are encoded at a time.
-BLOCK = 500
+#: Bytes of text that are encoded at a time, but for longer texts.
+BLOCK_BYTES = 4 << 20
 #: Written for a NULL document id.
 NO_ID = -(1 << 63)
 
@@ -97,8 +98,12 @@ def write_token_files(documents: DataFrame, path: str, tokenizer: str) -> None:
     def framed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = encoder(content).ids
         for batch in batches:
-            for k in range(0, batch.num_rows, BLOCK):
-                doc_ids, texts = (column.to_pylist() for column in batch.slice(k, BLOCK).columns)
+            sizes = pc.binary_length(batch.column("text")).fill_null(0).to_numpy()
+            block = np.cumsum(sizes, dtype=np.int64) // BLOCK_BYTES
+            starts = [0, *(np.flatnonzero(np.diff(block)) + 1).tolist(), batch.num_rows]
+            for start, end in zip(starts, starts[1:]):
+                part = batch.slice(start, end - start)
+                doc_ids, texts = (column.to_pylist() for column in part.columns)
                 frames = [
                     frame(
                         struct.pack("<q", NO_ID if doc_id is None else doc_id)
