@@ -306,6 +306,14 @@ def test_only_words_with_rules_of_their_own_need_the_whole_tokenizer(monkeypatch
     assert sorted(asked) == [" (42)  \n away;", " isn't", "One"]
 
 
+def test_pieces_of_a_text_hold_all_its_words():
+    for n in (0, 1, 4, 5, 8, 9):
+        text = "\n " + " \t".join(f"w{i}\u00e9\u00a0x" for i in range(n)) + " "
+        pieces = packing._pieces(text, 4)
+        assert [k for k, _ in pieces] == [4] * (n // 4) + [n % 4] * (n % 4 > 0)
+        assert "".join(piece for _, piece in pieces) == (text if n else "")
+
+
 def test_damaged_records_are_noticed():
     data = token_files.frame(b"payload") + b"\n"
     assert [p for _, p in token_files.records(data)] == [b"payload"]

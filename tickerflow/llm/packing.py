@@ -73,12 +73,14 @@ def best_fit(
 def _pieces(text: str | None, capacity: int) -> list[tuple[int, str]]:
     """(words, text) of consecutive pieces of at most ``capacity`` words, none without words."""
     raw = utf8(text)
+    n = len(raw.split())
+    if n <= capacity:
+        return [(n, raw.decode("utf-8", "replace"))] if n else []
     starts = [m.start() for m in _WORD.finditer(raw)]
     cuts = [0, *starts[capacity::capacity], len(raw)]
     return [
         (min(capacity, len(starts) - k * capacity), raw[a:b].decode("utf-8", "replace"))
         for k, (a, b) in enumerate(zip(cuts, cuts[1:]))
-        if starts
     ]
 
 
