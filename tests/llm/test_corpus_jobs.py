@@ -8,9 +8,12 @@ from __future__ import annotations
 import math
 import random
 import struct
+import tempfile
+import time
 import tracemalloc
 import zlib
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -28,6 +31,7 @@ from tickerflow.llm import (
     token_files,
     url_filter,
 )
+from tickerflow.llm.common import stored
 from tickerflow.llm.encoding import TextEncoder, tokenizer_file
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long, score string"
@@ -373,6 +377,37 @@ def test_scores_do_not_depend_on_the_room_in_the_filter(
         assert r["score"] == pytest.approx(expected, rel=0.02 if most_bits else 1e-9)
 
 
+def test_trained_texts_need_no_counts_of_ngrams_seen_once(spark, monkeypatch):
+    monkeypatch.setattr(language_model, "MOST_BITS", 1 << 13)
+    texts = [f"the end of w{i} and of w{i + 1}" for i in range(200)] + ["", None]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    trained = F.col("doc_id") % 3 > 0
+    model, counted = language_model.train(table.where(trained))
+    assert model.ngrams.lowest == 1
+    nothing = language_model.Counts(counted.words, counted.pairs.limit(0))
+    expected = language_model.score_texts(table, model, counted).where(trained)
+    got = language_model.score_texts(table, model, nothing, trained).where(trained)
+    scores = {r["doc_id"]: r["score"] for r in got.collect()}
+    assert scores == pytest.approx({r["doc_id"]: r["score"] for r in expected.collect()})
+
+
+def test_stored_tables_leave_no_shuffle_files(spark, scratch):
+    def shuffled() -> set[Path]:
+        return set(Path(tempfile.gettempdir()).glob("blockmgr-*/*/shuffle_*.data"))
+
+    counts = spark.range(1000).groupBy(F.col("id") % 7).count()
+    before = shuffled()
+    counts.write.parquet(f"{scratch}/plain")
+    kept = shuffled()
+    assert kept - before
+    table = stored(counts, "counts")
+    for _ in range(50):
+        if shuffled() <= kept:
+            break
+        time.sleep(0.1)
+    assert shuffled() <= kept and table.count() == 7
+
+
 def test_next_words_share_a_probability_of_one(spark):
     chosen = random.Random(7)
     vocabulary = [f"w{i}" for i in range(30)]

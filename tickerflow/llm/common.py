@@ -14,6 +14,8 @@ UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 #: The characters that separate words: the space and tab to carriage return.
 SPACES = " \t\n\x0b\f\r"
 SPACE_RUN = r"[\x20\x09-\x0D]+"
+#: Whether Spark removes the shuffle files of a query as soon as it ends.
+FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -24,10 +26,17 @@ def corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def stored(df: DataFrame, purpose: str) -> DataFrame:
     """Write ``df`` once to the shared folder and return the written table.
 
-    Cuts lineage: what follows survives lost executors without recomputing ``df``.
+    Cuts lineage: what follows survives lost executors without recomputing ``df``. Nothing
+    reads the shuffles behind it again, so their files are removed once it is written.
     """
     path = fresh_path(df.sparkSession, purpose)
-    df.write.parquet(path)
+    conf = df.sparkSession.conf
+    before = conf.get(FREE_SHUFFLES, "false")
+    conf.set(FREE_SHUFFLES, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        conf.set(FREE_SHUFFLES, before)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

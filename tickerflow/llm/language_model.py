@@ -51,9 +51,8 @@ END = np.uint64(0x1D8AF066E2B4D5E3)
 
 def word_hashes(text: str | None) -> np.ndarray:
     """64-bit hashes of a text's words in order, then the end."""
-    words = words_of(text)
-    hashes = np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words))
-    return np.append(hashes, END)
+    digests = b"".join(map(xxhash.xxh64_digest, words_of(text)))
+    return np.append(np.frombuffer(digests, ">u8").astype(np.uint64), END)
 
 
 def pair_hashes(words: np.ndarray) -> np.ndarray:
@@ -214,18 +213,26 @@ class Scores(NamedTuple):
     before: np.ndarray
 
 
-def filter_scores(model: Model, words: np.ndarray, pairs: np.ndarray) -> Scores:
-    """Score every word, given the word before it, as far as the filter goes."""
+def filter_scores(
+    model: Model, words: np.ndarray, pairs: np.ndarray, trained: np.ndarray | bool = False
+) -> Scores:
+    """Score every word, given the word before it, as far as the filter goes.
+
+    ``trained`` is set for the words of texts that the model was trained on. Their n-grams
+    were seen at least once, so if the filter holds all that were seen twice, those it does
+    not hold were seen exactly once.
+    """
     unique, back = np.unique(np.append(words, END), return_inverse=True)
     seen = model.ngrams.counts(unique)[back]
     own, before = seen[:-1], np.append(seen[-1], seen[:-2])
     different, back = np.unique(pairs, return_inverse=True)
     together = model.ngrams.counts(different)[back]
     # A pair is never seen more often than its words.
-    some_unseen = (own == 0) | (before == 0)
-    together[some_unseen] = 0
+    together[(own == 0) | (before == 0)] = 0
+    if model.ngrams.lowest == 1:
+        own, before, together = (np.maximum(n, trained) for n in (own, before, together))
     complete = model.ngrams.lowest == 0
-    unsure = some_unseen & (not complete)
+    unsure = ((own == 0) | (before == 0)) & (not complete)
     smooth = np.where(own > 0, 1.5 * own + 0.5, 1) / model.weight
     alone = np.where(before > 0, 1 - PAIR_SHARE, 1) * smooth
     most = np.maximum(2 * before - 1, 1)
@@ -268,13 +275,19 @@ def _late_scores(rows: DataFrame, model: Model, counts: Counts) -> DataFrame:
     )
 
 
-def score_texts(documents: DataFrame, model: Model, counts: Counts) -> DataFrame:
+def score_texts(
+    documents: DataFrame, model: Model, counts: Counts, trained: Column | None = None
+) -> DataFrame:
     """(doc_id, n_tokens, n_known, train_tokens, base_score, score) of every row.
 
     ``base_score`` sums log10((c + 1) / (tokens + distinct + 1)) over a text's tokens,
     c being the exact count of each in training; ``n_known`` tokens have one. NULL and
     empty texts consist of their end alone. Repeated rows are scored each.
+
+    ``trained`` tells which rows the model was trained on. Scores are the same without it,
+    but more n-grams have to be looked up in the tables of counts.
     """
+    trained = F.lit(False) if trained is None else F.coalesce(trained, F.lit(False))
     shared = documents.sparkSession.sparkContext.broadcast(model)
 
     def scored(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -292,7 +305,8 @@ def score_texts(documents: DataFrame, model: Model, counts: Counts) -> DataFrame
                 found = m.frequent[at] == hashes if len(m.frequent) else np.zeros(len(at), bool)
                 logs = np.zeros(len(hashes))
                 logs[found] = np.log10(m.counts[at[found]] + 1.0)
-                s = filter_scores(m, tokens, pairs)
+                trained_on = np.repeat(part["trained"].to_numpy(bool), ends - starts)
+                s = filter_scores(m, tokens, pairs, trained_on)
                 # A pair's hash, which is not in the table of words, stands for a known word.
                 own_hash = np.where(s.own > 0, pairs, tokens).view(np.int64)
                 before_hash = np.where(s.before > 0, pairs, np.append(END, tokens[:-1]))
@@ -325,6 +339,7 @@ def score_texts(documents: DataFrame, model: Model, counts: Counts) -> DataFrame
             F.monotonically_increasing_id().alias("row"),
             F.col("doc_id").cast("long").alias("doc_id"),
             "text",
+            trained.alias("trained"),
         ).mapInPandas(
             scored,
             "row long, doc_id long, n_tokens long, known long, logs double, score double, "
@@ -362,4 +377,4 @@ def score_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     documents = corpus_table(spark, data_dir, "documents").select("doc_id", "text")
     held_out = fold(F.col("doc_id"), 7) == 2
     model, counts = train(documents.where(~held_out))
-    return score_texts(documents, model, counts).withColumn("held_out", held_out)
+    return score_texts(documents, model, counts, ~held_out).withColumn("held_out", held_out)
