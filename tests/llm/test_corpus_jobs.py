@@ -8,12 +8,10 @@ from __future__ import annotations
 import math
 import random
 import struct
-import tempfile
 import time
 import tracemalloc
 import zlib
 from collections import Counter
-from pathlib import Path
 
 import numpy as np
 import pytest
@@ -392,8 +390,11 @@ def test_trained_texts_need_no_counts_of_ngrams_seen_once(spark, monkeypatch):
 
 
 def test_stored_tables_leave_no_shuffle_files(spark, scratch):
-    def shuffled() -> set[Path]:
-        return set(Path(tempfile.gettempdir()).glob("blockmgr-*/*/shuffle_*.data"))
+    blocks = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager()
+
+    def shuffled() -> set[str]:
+        files = blocks.diskBlockManager().getAllFiles().mkString("\n").split("\n")
+        return {f for f in files if f.endswith(".data")}
 
     counts = spark.range(1000).groupBy(F.col("id") % 7).count()
     before = shuffled()
