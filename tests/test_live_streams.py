@@ -12,6 +12,7 @@ import pytest
 
 from tests.oracle import assert_same_rows, rows_of
 from tickerflow.sources.market_feed import MarketFeedSource, MarketFeedStreamReader
+from tickerflow.sources.stores import KeyedTable
 from tickerflow.sources.tables import read_table
 from tickerflow.streaming import market_feed, reactions, stale
 from tickerflow.streaming.common import FileFeed, StreamPaths, run_available
@@ -159,3 +160,35 @@ def test_news_reactions_whichever_stream_is_ahead(spark, sf001, scratch):
     assert states[-1] < arrived / 2
     late = spark.read.parquet(*(f"{paths.output}/late/{n}" for n in os.listdir(f"{paths.output}/late")))
     assert late.count() > 0
+
+
+def test_news_reactions_shuffle_the_stored_prices_once(spark, sf001):
+    found = reactions.stream_news_reaction(spark, sf001)
+    assert found._jdf.queryExecution().executedPlan().toString().count("Exchange ") == 1
+
+
+def test_reactions_to_odd_and_repeated_rows(spark, scratch):
+    # Made-up articles: one without an id, one whose close is corrected and one without a bar.
+    def batch(*rows):
+        made = spark.createDataFrame(rows, "news_id long, day string, close double, ingested string")
+        return made.selectExpr(
+            "news_id", "'A' AS symbol", "TIMESTAMP_NTZ '2024-01-02 10:00:00' AS published_at",
+            "CAST(day AS date) AS date", "close AS open", "close AS high", "close AS low", "close",
+            "close AS adj_close", "1L AS volume", "CAST(ingested AS timestamp_ntz) AS ingested_at",
+        )
+
+    table = KeyedTable(spark, f"{scratch}/t", reactions.latest_prices)
+    first = [(None, "2024-01-02", 2.0, "2024-01-02"), (None, "2024-01-03", 3.0, "2024-01-03")]
+    first += [(1, "2024-01-01", 1.0, "2024-01-01"), (1, "2024-01-02", 4.0, "2024-01-02"), (2, None, None, None)]
+    table.merge(batch(*first, *first))
+    again = [(1, "2024-01-02", float("nan"), "2024-01-05"), (1, "2024-01-04", 1.5, "2024-01-05")]
+    table.merge(batch(*again, *first[:1], (2, None, None, None)))
+    table.merge(batch(first[0]).limit(0))
+    found = reactions.reactions(table.current(group_by=reactions.ARTICLE))
+    got = found.selectExpr("news_id", "string(before_date)", "string(after_date)", "reaction")
+    assert rows_of(got.collect()) == rows_of([
+        (None, "2024-01-02", "2024-01-03", 0.5),
+        (1, "2024-01-01", "2024-01-04", 0.5),
+        (2, None, None, None),
+    ])
+    assert rows_of(found.collect()) == rows_of(reactions.reactions(table.current()).collect())

@@ -15,7 +15,7 @@ import json
 import logging
 import urllib.parse
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
@@ -593,10 +593,18 @@ class KeyedTable:
         if len(live) > 1:
             self._fold(live, max(f[0] for f in live) + 1, schema)
 
-    def current(self, schema: StructType | None = None) -> DataFrame | None:
-        """The table's rows, or None before the first merge."""
+    def current(
+        self, schema: StructType | None = None, group_by: Sequence[str] = ()
+    ) -> DataFrame | None:
+        """The table's rows, or None before the first merge.
+
+        A reader that groups the rows by some of the key's columns can name them in
+        ``group_by``: then the shuffle that brings versions together also does for the groups.
+        """
         live = self.live()
         if not live:
             return None
         rows = self._read(live, schema)
-        return rows if len(live) == 1 else self.select_winners(rows)
+        if len(live) == 1:
+            return rows
+        return self.select_winners(rows.repartition(*group_by) if group_by else rows)

@@ -127,7 +127,7 @@ def stream_news_reaction(spark: SparkSession, data_dir: str) -> DataFrame:
     prices = replayed(read_table(spark, data_dir, "daily_bars"), "ingested_at")
     writer, table = reaction_writer(spark, news, prices, StreamPaths.fresh(spark, "reactions"))
     run_available(writer)
-    return reactions(table.current())
+    return reactions(table.current(group_by=ARTICLE))
 
 
 STREAM_NEWS_REACTION_SQL = f"""
