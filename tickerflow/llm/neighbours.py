op6_nearest_neighbours: sort vectors by a hash when looking for copies

Symptom: The neighbour search spent more CPU on looking for copies of vectors than on reading, storing and shuffling them.
Evidence: Three of its stages sort by the whole vector, array against array. They took 15.5 of the query's 24.3 seconds of JVM CPU in an event log. the profiler gave 1529 CPU seconds a GB on 0.02 GB, of which 538 were JVM CPU.
Fix: The windows group by a hash of the vector before the vector itself, so sorts compare numbers and look at whole vectors only where the hashes are equal. Copies, zeros of either sign included, are found as before.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 184 -> 151 s, shuffle 0.10 -> 0.08 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.12 GB, longest task 6 -> 3 s, peak JVM execution memory of a task 101 -> 101 MB; at 6 GB of input CPU 4596 -> 2038 s, shuffle 7.12 -> 6.93 GB, spill 0.00 -> 0.00 GB, read 1.24 -> 1.24 GB, longest task 122 -> 106 s, peak JVM execution memory of a task 582 -> 582 MB; with hot keys, at 0.6 GB of input CPU 169 -> 131 s, shuffle 0.08 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 0.11 -> 0.11 GB, longest task 4 -> 2 s, peak JVM execution memory of a task 101 -> 101 MB.

@@ -107,6 +107,22 @@ def sound_vectors(table: DataFrame, key: str, vector: str) -> DataFrame:
     ).select(F.col(key).cast("long").alias("id"), values.alias("vector"))
 
 
+def few_copies(rows: DataFrame, most: int) -> DataFrame:
+    """(id, vector) of the rows, of equal vectors only those with the ``most`` smallest ids."""
+    # With a hash in front, sorts compare whole vectors only where their hashes are equal.
+    vectors = [F.xxhash64("vector"), F.col("vector")]
+    equal = Window.partitionBy(*vectors, F.pmod(F.xxhash64("id"), F.lit(64))).orderBy("id")
+    again = Window.partitionBy(*vectors).orderBy("id")
+    # Copies are thinned out in 64 parts first, so that no task gets a whole large group.
+    return (
+        rows.withColumn("copy", F.row_number().over(equal))
+        .where(F.col("copy") <= most)
+        .withColumn("copy", F.row_number().over(again))
+        .where(F.col("copy") <= most)
+        .select("id", "vector")
+    )
+
+
 def nearest_neighbours(
     table: DataFrame, key: str, vector: str, is_query, nearest: int = NEAREST
 ) -> DataFrame:
@@ -120,16 +136,7 @@ def nearest_neighbours(
     """
     spark = table.sparkSession
     rows = stored(sound_vectors(table, key, vector), "vectors")
-    equal = Window.partitionBy("vector", F.pmod(F.xxhash64("id"), F.lit(64))).orderBy("id")
-    again = Window.partitionBy("vector").orderBy("id")
-    # Copies are thinned out in 64 parts first, so that no task gets a whole large group.
-    first = (
-        rows.withColumn("copy", F.row_number().over(equal))
-        .where(F.col("copy") <= nearest + 1)
-        .withColumn("copy", F.row_number().over(again))
-        .where(F.col("copy") <= nearest + 1)
-    )
-    distinct = stored(first.select("id", "vector"), "vectors")
+    distinct = stored(few_copies(rows, nearest + 1), "vectors")
     total = distinct.count()
     if not total:
         return spark.createDataFrame([], "query_id long, rank int, id long, score double")
