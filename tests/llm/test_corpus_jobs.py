@@ -443,6 +443,15 @@ def test_neighbours_of_odd_vectors(spark):
     assert neighbours.nearest_neighbours(table.limit(0), "key", "v", F.lit(True)).count() == 0
 
 
+def test_best_places_are_those_of_a_full_sort():
+    chosen = np.random.default_rng(5)
+    for n in [*range(20), 500]:
+        scores, ids = chosen.integers(0, 4, n) / 3, chosen.integers(0, 9, n)
+        scores[chosen.random(n) < 0.2] = np.nan
+        expected = np.lexsort((ids, -scores.round(12)))[:6]
+        assert neighbours.best_places(scores, ids, 6).tolist() == expected.tolist()
+
+
 def test_copies_of_a_vector_are_sorted_by_hash(spark):
     vectors = [[0.0, 1.0], [-0.0, 1.0], [0.5, 2.0]]
     rows = [(i, vectors[i % 2]) for i in range(100, 0, -1)] + [(7, vectors[2]), (7, vectors[2]), (2, vectors[0])]

op6_nearest_neighbours: sort only the best of the vectors compared

Symptom: Python used most of the neighbour search's CPU, nearly all of it where queries are compared with the vectors in the leaves they reached.
Evidence: the profiler gave 750 seconds of Python CPU a GB on 0.02 GB. The comparing stage took 13 s. For each query it sorted all scores to keep six, and made a table of its own for them.
Fix: Only the best scores and their ties are sorted, and a task makes one table for all its queries. The walk through the trees takes its single values from plain lists. It reaches the same leaves, and the same vectors are compared.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 184 -> 151 s, shuffle 0.10 -> 0.08 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.12 GB, longest task 6 -> 3 s, peak JVM execution memory of a task 101 -> 101 MB; at 6 GB of input CPU 4596 -> 2038 s, shuffle 7.12 -> 6.93 GB, spill 0.00 -> 0.00 GB, read 1.24 -> 1.24 GB, longest task 122 -> 106 s, peak JVM execution memory of a task 582 -> 582 MB; with hot keys, at 0.6 GB of input CPU 169 -> 131 s, shuffle 0.08 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 0.11 -> 0.11 GB, longest task 4 -> 2 s, peak JVM execution memory of a task 101 -> 101 MB.

@@ -72,17 +72,18 @@ class Forest:
 
     def search(self, vector: np.ndarray, leaves: int) -> np.ndarray:
         """Which leaves are the nearest to ``vector``, at most ``leaves`` of them."""
-        heights = self.directions @ vector
-        queue = [(0.0, tree, 0, 0) for tree in range(len(self.thresholds))]
-        found = np.zeros(len(self.thresholds) << self.depth, bool)
+        # Plain lists and floats, as the loop takes single values.
+        heights, thresholds = (self.directions @ vector).tolist(), self.thresholds.tolist()
+        queue = [(0.0, tree, 0, 0) for tree in range(len(thresholds))]
+        found = np.zeros(len(thresholds) << self.depth, bool)
         for _ in range(min(leaves, len(found))):
             far, tree, level, node = heapq.heappop(queue)
             while level < self.depth:
-                gap = heights[tree, level] - self.thresholds[tree, (1 << level) - 1 + node]
+                gap = heights[tree][level] - thresholds[tree][(1 << level) - 1 + node]
                 near, level = 2 * node + (gap >= 0), level + 1
                 heapq.heappush(queue, (far + gap * gap, tree, level, near ^ 1))
                 node = near
-            found[(tree << self.depth) + int(node)] = True
+            found[(tree << self.depth) + node] = True
         return found
 
 
@@ -92,6 +93,16 @@ def _units(vectors) -> np.ndarray:
     return rows / np.linalg.norm(rows, axis=1, keepdims=True)
 
 
+def best_places(scores: np.ndarray, ids: np.ndarray, most: int) -> np.ndarray:
+    """Places of the ``most`` highest scores, best first; ties go to the smaller id."""
+    far = -scores.round(12)
+    places = np.arange(len(far))
+    if len(far) > most:
+        # Only the best and their ties need sorting. NaN is never beyond the limit.
+        places = np.flatnonzero(~(far > np.partition(far, most - 1)[most - 1]))
+    return places[np.lexsort((ids[places], far[places]))[:most]]
+
+
 def sound_vectors(table: DataFrame, key: str, vector: str) -> DataFrame:
     """(id, vector) of the rows that can be compared.
 
@@ -158,18 +169,19 @@ def nearest_neighbours(
             yield batch.assign(reached=[np.packbits(leaves).tobytes() for leaves in reached])
 
     def compared(queries: pd.DataFrame, members: pd.DataFrame) -> pd.DataFrame:
-        found = [pd.DataFrame(columns=["asked", "id", "score"])]
-        if queries.empty or members.empty:
-            return found[0]
-        ids, units = members["id"].to_numpy(), _units(members["vector"])
-        leaves = np.stack(members["leaves"].to_numpy())
-        for asked, unit, bits in zip(queries["id"], _units(queries["vector"]), queries["reached"]):
-            near = np.unpackbits(np.frombuffer(bits, np.uint8)).view(bool)[leaves].any(axis=1)
-            scores, candidates = units[near] @ unit, ids[near]
-            # One more than wanted, as the query itself may be among them.
-            best = np.lexsort((candidates, -scores.round(12)))[: nearest + 1]
-            found.append(pd.DataFrame({"asked": asked, "id": candidates[best], "score": scores[best]}))
-        return pd.concat([rows for rows in found if len(rows)] or found)
+        found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
+        if not queries.empty and not members.empty:
+            ids, units = members["id"].to_numpy(), _units(members["vector"])
+            leaves = np.stack(members["leaves"].to_numpy(), axis=1).astype(np.intp)
+            for asked, unit, bits in zip(queries["id"], _units(queries["vector"]), queries["reached"]):
+                reached = np.unpackbits(np.frombuffer(bits, np.uint8)).view(bool)
+                near = np.flatnonzero(reached[leaves].any(axis=0))
+                scores = units[near] @ unit
+                # One more than wanted, as the query itself may be among them.
+                best = best_places(scores, ids[near], nearest + 1)
+                found.append((np.full(len(best), asked), ids[near[best]], scores[best]))
+        columns = zip(["asked", "id", "score"], zip(*found))
+        return pd.DataFrame({name: np.concatenate(parts) for name, parts in columns})
 
     kind = rows.schema["vector"].dataType.simpleString()
     queries = rows.where(is_query)
