@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import math
 import random
+import re
 import struct
 import time
 import tracemalloc
@@ -108,6 +109,21 @@ def test_rules_keep_prose_and_drop_junk(documents, nothing):
     assert quality_rules.keep_good_documents(nothing).count() == 0
 
 
+def test_word_shapes_shorten_runs_of_letters_and_digits():
+    chosen = np.random.default_rng(7)
+    texts = ["", " \n", "x" * 100_001, "Hello WORLD!! 2024-01-02 aAa1100b", "Größe  ÀÀ ..  \x00\x00"]
+    texts += ["".join(chosen.choice([*"abAB01. \té"], 300)) for _ in range(50)]
+    for text in texts:
+        raw = text.encode()
+        kinds = "".join(
+            "a" if b > 127 or chr(b).islower() else "A" if chr(b).isupper() else "0" if chr(b).isdigit() else chr(b)
+            for b in raw
+        )
+        expected = re.sub(r"(a|A|0)\1+", r"\1", kinds).encode().split()
+        assert quality_classifier.word_shapes(raw) == expected
+    assert len(quality_classifier.ngram_buckets(None)) == len(quality_classifier.ngram_buckets(" ")) == 0
+
+
 def test_classifier_separates_held_out_texts(spark, documents, nothing):
     junk = [(2 * i, " ".join(f"{w}!!" for w in words(i, 60).upper().split())) for i in range(60)]
     good = [(2 * i + 1, words(1000 + i, 60) + ".") for i in range(60)]

@@ -9,7 +9,6 @@ averaged. A score is the sparse dot product of features and weights.
 
 from __future__ import annotations
 
-import re
 import zlib
 
 import numpy as np
@@ -35,7 +34,6 @@ _SHAPE = bytes(
     else b
     for b in range(256)
 )
-_RUNS = re.compile(rb"(a|A|0)\1+")
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 _REPEATED = np.uint64(0xA5A5A5A5)
 
@@ -48,11 +46,21 @@ def _buckets(grams: np.ndarray, salt: int) -> np.ndarray:
     return ((grams + np.uint64(salt)) * _MIX) >> np.uint64(64 - BITS)
 
 
+def word_shapes(raw: bytes) -> list[bytes]:
+    """The words with letters as ``a`` or ``A`` and digits as ``0``, runs of these as one."""
+    shapes = raw.translate(_SHAPE)
+    for kind in (b"a", b"A", b"0"):
+        # Each pass halves the runs, so even a very long one takes few.
+        while kind * 2 in shapes:
+            shapes = shapes.replace(kind * 2, kind)
+    return shapes.split()
+
+
 def ngram_buckets(text: str | None) -> np.ndarray:
     """Weight-table positions of a text's n-grams, repeats included; none for no words."""
     raw = utf8(text)
     words = _hashes(raw.lower().split())
-    shapes = _hashes(_RUNS.sub(rb"\1", raw.translate(_SHAPE)).split())
+    shapes = _hashes(word_shapes(raw))
     again = np.zeros(len(words), bool)
     again[1:] = words[1:] == words[:-1]
     shapes = np.where(again, shapes ^ _REPEATED, shapes)
