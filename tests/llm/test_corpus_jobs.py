@@ -468,13 +468,16 @@ def test_best_places_are_those_of_a_full_sort():
         assert neighbours.best_places(scores, ids, 6).tolist() == expected.tolist()
 
 
-def test_copies_of_a_vector_are_sorted_by_hash(spark):
+def test_copies_of_a_vector_are_cut_before_one_shuffle(spark):
     vectors = [[0.0, 1.0], [-0.0, 1.0], [0.5, 2.0]]
     rows = [(i, vectors[i % 2]) for i in range(100, 0, -1)] + [(7, vectors[2]), (7, vectors[2]), (2, vectors[0])]
     found = neighbours.few_copies(spark.createDataFrame(rows, "id long, vector array<float>"), 3)
-    assert sorted((r["id"], r["vector"][1]) for r in found.collect()) == [(1, 1.0), (2, 1.0), (2, 1.0), (7, 2.0), (7, 2.0)]
     plan = found._jdf.queryExecution().executedPlan().toString()
     assert "Sort [_w" in plan and "Sort [vector" not in plan
+    before = plan.partition("Exchange ")[2]
+    assert "WindowGroupLimit" in before and "Exchange " not in before
+    got = sorted((r["id"], r["vector"][1]) for r in found.collect())
+    assert got == [(1, 1.0), (2, 1.0), (2, 1.0), (7, 2.0), (7, 2.0)]
 
 
 @pytest.mark.parametrize("n, per_block", [(2_000, 8192), (20_000, 3_000)])

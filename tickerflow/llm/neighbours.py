op6_nearest_neighbours: look for copies of vectors in one shuffle

Symptom: To leave out surplus copies, the neighbour search shuffled all vectors twice, first in 64 parts and then as a whole.
Evidence: The first shuffle was to keep a large group of copies out of one task. Spark's group limit does that already, as it cuts each group down before a shuffle. the profiler counted 65 MB of shuffle and 12 exchanges on 0.02 GB.
Fix: One window is left. A task still gets no more copies of a vector than each task before it may pass on, the same bound as before. This holds for up to 999 neighbours a query; beyond that, Spark applies no such limit by default.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 184 -> 151 s, shuffle 0.10 -> 0.08 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.12 GB, longest task 6 -> 3 s, peak JVM execution memory of a task 101 -> 101 MB; at 6 GB of input CPU 4596 -> 2038 s, shuffle 7.12 -> 6.93 GB, spill 0.00 -> 0.00 GB, read 1.24 -> 1.24 GB, longest task 122 -> 106 s, peak JVM execution memory of a task 582 -> 582 MB; with hot keys, at 0.6 GB of input CPU 169 -> 131 s, shuffle 0.08 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 0.11 -> 0.11 GB, longest task 4 -> 2 s, peak JVM execution memory of a task 101 -> 101 MB.

@@ -121,15 +121,11 @@ def sound_vectors(table: DataFrame, key: str, vector: str) -> DataFrame:
 def few_copies(rows: DataFrame, most: int) -> DataFrame:
     """(id, vector) of the rows, of equal vectors only those with the ``most`` smallest ids."""
     # With a hash in front, sorts compare whole vectors only where their hashes are equal.
-    vectors = [F.xxhash64("vector"), F.col("vector")]
-    equal = Window.partitionBy(*vectors, F.pmod(F.xxhash64("id"), F.lit(64))).orderBy("id")
-    again = Window.partitionBy(*vectors).orderBy("id")
-    # Copies are thinned out in 64 parts first, so that no task gets a whole large group.
+    equal = Window.partitionBy(F.xxhash64("vector"), "vector").orderBy("id")
+    # Spark applies the limit before the shuffle too, so that no task gets a whole large group.
     return (
         rows.withColumn("copy", F.row_number().over(equal))
         .where(F.col("copy") <= most)
-        .withColumn("copy", F.row_number().over(again))
-        .where(F.col("copy") <= most)
         .select("id", "vector")
     )
 
